@@ -114,14 +114,17 @@ def _needs_row_id(rules: Sequence[Rule]) -> bool:
 
 def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskSettings,
                shuffles: ShuffleSource | None = None, unmatched: str = "leave_out",
-               row_key: Sequence[str] | None = None) -> MaskedTable | None:
+               row_key: Sequence[str] | None = None,
+               carry: Sequence[str] = ()) -> MaskedTable | None:
     """Mask ``df`` (table ``table``) under ``rules``; None when every column is omitted.
 
     ``row_key`` names the columns a Random draw is keyed by; by default the whole
     row, so identical rows delivered twice are masked identically. ``unmatched``
     says what happens to a row whose shuffled key is missing from its domain:
     ``leave_out`` (the row is left out and counted in ``left_out``), ``null``,
-    ``drop`` (NULL keys are dropped too) or ``error``.
+    ``drop`` (NULL keys are dropped too) or ``error``. ``carry`` names original
+    columns to bring along as ``__src_<name>`` for quarantines and audits; they
+    are not part of the masked output.
     """
     if unmatched not in UNMATCHED_MODES:
         raise ValueError(f"unmatched must be one of {UNMATCHED_MODES}")
@@ -199,15 +202,58 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
                     keep = keep & F.col(quote(r.column)).isNotNull() & ~flags[r.column]
             left_out = F.sum((~keep).cast("long"))
             base = base.withColumn("__pallium_orphan", ~keep)
-    frame = base.select(*outputs, *([F.col("__pallium_orphan")] if left_out is not None else []))
+    extra = [F.col(quote(c)).alias(f"__src_{c}") for c in carry]
+    if flags:
+        names = list(flags)
+        reason = F.concat_ws(",", *[F.when(flags[n], F.lit(n)) for n in names])
+        if len(names) == 2:
+            reason = F.when(flags[names[0]] & flags[names[1]], F.lit("both")).otherwise(reason)
+        extra.append(F.when(reason != "", reason).alias("__pallium_reason"))
+    frame = base.select(*outputs, *([F.col("__pallium_orphan")] if left_out is not None else []), *extra)
     return MaskedTable(table, frame, [r.column for r in kept], left_out, flags)
 
 
-def finish(masked: MaskedTable, observation=None) -> DataFrame:
+def finish(masked: MaskedTable, observation=None, keep_carried: bool = False) -> DataFrame:
     """Rows of a masked table with left-out rows removed, counting them into ``observation``."""
     frame = masked.frame
-    if masked.left_out is None:
-        return frame
-    if observation is not None:
-        frame = frame.observe(observation, F.sum(F.col("__pallium_orphan").cast("long")).alias("left_out"))
-    return frame.where(~F.col("__pallium_orphan")).drop("__pallium_orphan")
+    if masked.left_out is not None:
+        if observation is not None:
+            frame = frame.observe(observation,
+                                  F.sum(F.col("__pallium_orphan").cast("long")).alias("left_out"))
+        frame = frame.where(~F.col("__pallium_orphan"))
+    keep = [c for c in frame.columns if c in masked.columns
+            or (keep_carried and c.startswith("__src_"))]
+    return frame.select(*[F.col(quote(c)) for c in keep])
+
+
+def unmatched_rows(masked: MaskedTable, columns: Sequence[str]) -> DataFrame:
+    """Original ``columns`` (carried) and ``reason`` of rows whose key missed its map.
+
+    ``reason`` names the column whose value has no map entry, or ``both`` when
+    both of two looked-up columns miss.
+    """
+    if not masked.unmatched_flags:
+        return masked.frame.where(F.lit(False)).select(
+            *[F.col(f"__src_{c}").alias(c) for c in columns], F.lit(None).cast("string").alias("reason"))
+    return masked.frame.where(F.col("__pallium_reason").isNotNull()).select(
+        *[F.col(quote(f"__src_{c}")).alias(c) for c in columns], F.col("__pallium_reason").alias("reason"))
+
+
+def project_policy_columns(df: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
+    """The columns a policy does not omit, in rule order, unchanged."""
+    names = [r.column for r in sorted(rules, key=lambda r: r.rule_no) if r.table == table and r.kept]
+    return df.select(*[F.col(quote(n)) for n in names])
+
+
+def not_null_violations(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
+    """NULL counts of the output columns a policy declares NOT NULL, in one pass."""
+    names = [r.column for r in rules if r.table == table and r.kept and r.not_null
+             and r.column in df.columns]
+    spark = df.sparkSession
+    if not names:
+        return spark.createDataFrame([], "table_name string, column_name string, null_count bigint")
+    counts = df.agg(*[F.count_if(F.col(quote(n)).isNull()).alias(f"c{i}") for i, n in enumerate(names)])
+    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"c{i}").alias("null_count"))
+                      for i, n in enumerate(names)])
+    return counts.select(F.inline(pairs)).select(F.lit(table).alias("table_name"), "column_name",
+                                                 F.col("null_count").cast("long"))

@@ -146,10 +146,11 @@ class DatabaseMasker:
         return Lookup(permutation_map(domain(self.tables[dom[0]], dom[1]), salt), None)
 
     # -- masking and publishing -----------------------------------------------------
-    def mask(self, table: str, df: DataFrame | None = None) -> MaskedTable | None:
+    def mask(self, table: str, df: DataFrame | None = None,
+             carry: Sequence[str] = ()) -> MaskedTable | None:
         source = self.tables[table] if df is None else df
         return mask_table(source, table, self.rules_of(table), self.settings, self, self.unmatched,
-                          self.row_keys.get(table))
+                          self.row_keys.get(table), carry)
 
     def masked_frame(self, table: str) -> DataFrame | None:
         m = self.mask(table)
