@@ -48,6 +48,26 @@ def _timestamp(d: Column) -> Column:
     return F.timestamp_add("SECOND", _seconds(d), F.to_timestamp_ntz(F.lit(EPOCH_TEXT)))
 
 
+def _random_text(d: Column, n: int) -> Column:
+    """``n`` characters of :data:`STRING_ALPHABET`, four hex digits of the keyed stream per character.
+
+    Each SHA-256 block of the stream is computed once and split into its sixteen
+    4-digit groups, so the work per row grows with ``n``, not with ``n`` squared.
+    """
+    blocks = math.ceil(n / 16)
+    if blocks == 1:
+        groups = F.regexp_extract_all(d, F.lit("(....)"), 1)
+    else:
+        groups = F.flatten(F.transform(
+            F.sequence(F.lit(0), F.lit(blocks - 1)),
+            lambda j: F.regexp_extract_all(F.sha2(F.concat(d, F.lit(":"), j.cast("string")), 256),
+                                           F.lit("(....)"), 1)))
+    chars = F.transform(F.slice(groups, 1, n),
+                        lambda g: F.substring(F.lit(STRING_ALPHABET),
+                                              (F.conv(g, 16, 10).cast("int") % F.lit(len(STRING_ALPHABET))) + 1, 1))
+    return F.array_join(chars, "")
+
+
 def replacement(declared: DeclaredType, d: Column) -> Column:
     """A value of ``declared`` drawn from digest ``d``, typed as its Spark type; NULL for a NULL digest."""
     return F.when(d.isNotNull(), _value(declared, d))
@@ -84,14 +104,7 @@ def _value(declared: DeclaredType, d: Column) -> Column:
     if f == "bit":
         return (draw(d) % F.lit(2)) == F.lit(1)
     if f == "string":
-        n = declared.length
-        stream = hex_stream(d, 4 * n)
-        chars = F.transform(
-            F.sequence(F.lit(0), F.lit(n - 1)),
-            lambda i: F.substring(F.lit(STRING_ALPHABET),
-                                  (F.conv(F.substring(stream, i * 4 + 1, 4), 16, 10).cast("int")
-                                   % F.lit(len(STRING_ALPHABET))) + 1, 1))
-        return F.array_join(chars, "")
+        return _random_text(d, declared.length)
     if f == "binary":
         return F.unhex(F.substring(hex_stream(d, 2 * declared.length), 1, 2 * declared.length))
     if f == "uuid":

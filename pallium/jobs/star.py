@@ -66,3 +66,81 @@ def masked_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("c_mktsegment")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum(F.col("o_totalprice").cast("decimal(18,2)")).alias("revenue")))
+
+
+STAR_JOINS = (
+    ("lineitem_orders", "lineitem", "l_orderkey", "orders", "o_orderkey"),
+    ("orders_customer", "orders", "o_custkey", "customer", "c_custkey"),
+    ("lineitem_part", "lineitem", "l_partkey", "part", "p_partkey"),
+    ("lineitem_supplier", "lineitem", "l_suppkey", "supplier", "s_suppkey"),
+    ("customer_nation", "customer", "c_nationkey", "nation", "n_nationkey"),
+)
+
+
+def _join_parity(spark: SparkSession, raw: dict[str, DataFrame], masked: dict[str, DataFrame],
+                 joins) -> DataFrame:
+    from pallium.jobs.reports import join_rows, union_all
+    frames = []
+    for name, lt, lc, rt, rc in joins:
+        r = join_rows(raw[lt], lc, raw[rt], rc).select(F.lit(name).alias("join_name"),
+                                                       F.col("rows").alias("raw_rows"), F.lit(0).cast("long").alias("masked_rows"))
+        m = join_rows(masked[lt], lc, masked[rt], rc).select(F.lit(name).alias("join_name"),
+                                                             F.lit(0).cast("long").alias("raw_rows"), F.col("rows").alias("masked_rows"))
+        frames += [r, m]
+    return union_all(frames).groupBy("join_name").agg(F.sum("raw_rows").alias("raw_rows"),
+                                                      F.sum("masked_rows").alias("masked_rows"))
+
+
+def masked_star_join_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask every key of the star schema with stable shuffles; each join keeps its row count."""
+    names = ["customer", "orders", "lineitem", "part", "supplier", "nation"]
+    raw = {n: read_table(spark, data_dir, n) for n in names}
+    keys = {"customer": ["c_custkey", "c_nationkey"], "orders": ["o_orderkey", "o_custkey"],
+            "lineitem": ["l_orderkey", "l_partkey", "l_suppkey"], "part": ["p_partkey"],
+            "supplier": ["s_suppkey"], "nation": ["n_nationkey"]}
+    shuffled = {"c_custkey", "o_orderkey", "o_custkey", "l_orderkey", "l_partkey", "l_suppkey",
+                "p_partkey", "s_suppkey"}
+    rules = numbered([rule(t, c, "bigint" if c in shuffled else "int",
+                           STABLE_SHUFFLE if c in shuffled else KEEP) for t in names for c in keys[t]])
+    links = [ForeignKey(1, "orders", "o_custkey", "customer", "c_custkey"),
+             ForeignKey(2, "lineitem", "l_orderkey", "orders", "o_orderkey"),
+             ForeignKey(3, "lineitem", "l_partkey", "part", "p_partkey"),
+             ForeignKey(4, "lineitem", "l_suppkey", "supplier", "s_suppkey"),
+             ForeignKey(5, "customer", "c_nationkey", "nation", "n_nationkey")]
+    store, _ = map_store_for(spark, "masked_star_join_parity")
+    masker = DatabaseMasker(spark, raw, rules, links, settings_from_session(spark), store,
+                            unmatched="null")
+    masked = {n: masker.masked_frame(n) for n in names}
+    return _join_parity(spark, raw, masked, STAR_JOINS)
+
+
+CHAIN_JOINS = (
+    ("employee_business_entity", "employee", "business_entity_id", "business_entity", "business_entity_id"),
+    ("sales_person_employee", "sales_person", "business_entity_id", "employee", "business_entity_id"),
+    ("retail_store_sales_person", "retail_store", "sales_person_id", "sales_person", "business_entity_id"),
+    ("history_employee", "employee_department_history", "business_entity_id", "employee", "business_entity_id"),
+    ("sales_order_sales_person", "sales_order", "sales_person_id", "sales_person", "business_entity_id"),
+)
+
+
+def mask_fk_chain_root(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask a chain of keys through its root key's one map; every join along the chain survives.
+
+    Each key is resolved through fk_links to business_entity.business_entity_id
+    and shuffled by that one stored map; keys missing from it become NULL.
+    Cyclic link chains are refused.
+    """
+    from pallium.sources.links import links_from_table
+    names = ["business_entity", "employee", "sales_person", "retail_store",
+             "employee_department_history", "sales_order"]
+    raw = {n: read_table(spark, data_dir, n) for n in names}
+    links = links_from_table(read_table(spark, data_dir, "fk_links"))
+    columns = [("business_entity", "business_entity_id"), ("employee", "business_entity_id"),
+               ("sales_person", "business_entity_id"), ("retail_store", "sales_person_id"),
+               ("employee_department_history", "business_entity_id"), ("sales_order", "sales_person_id")]
+    rules = numbered([rule(t, c, "bigint", STABLE_SHUFFLE) for t, c in columns])
+    store, _ = map_store_for(spark, "mask_fk_chain_root")
+    masker = DatabaseMasker(spark, raw, rules, links, settings_from_session(spark), store,
+                            resolve="root", unmatched="null")
+    masked = {n: masker.masked_frame(n) for n in names}
+    return _join_parity(spark, raw, masked, CHAIN_JOINS)

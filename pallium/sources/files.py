@@ -34,6 +34,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def remove_tree(spark: SparkSession, path: str) -> bool:
+    """Delete a folder the calling job created in this run."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.delete(p, True))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or manifest)."""
     fs, p = _fs_path(spark, path)

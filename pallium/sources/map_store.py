@@ -104,6 +104,21 @@ class MapStore:
          .write.mode("errorifexists").parquet(target))
         return target
 
+    def read_scoped(self) -> DataFrame | None:
+        """Every scoped map at once, with ``tablename`` and ``columnname`` from the partition folders."""
+        attempts = [a for n in self.names() if n.startswith("scoped:") for a in self.attempts(n)]
+        if not attempts:
+            return None
+        return (self.spark.read.option("basePath", f"{self.root}/scoped").parquet(*attempts)
+                .select("tablename", "columnname", *PAIR_COLUMNS))
+
+    def write_once(self, name: str, pairs: DataFrame) -> bool:
+        """Write a map only if the store has none of that name; True when written."""
+        if self.has(name):
+            return False
+        self.append(name, pairs, 1)
+        return True
+
     def names(self) -> list[str]:
         """Every map in the store that has a committed attempt."""
         out = []
