@@ -372,3 +372,56 @@ def referential_integrity_after_masking(spark: SparkSession, data_dir: str) -> D
                                  F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("child_rows"),
                                  F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("preserved_rows")))
     return union_all(frames)
+
+
+HOT_VALUE_SQL = """
+WITH vals AS (
+  SELECT 'employee' AS table_name, 'business_entity_id' AS column_name, CAST(business_entity_id AS VARCHAR) AS v FROM employee
+  UNION ALL SELECT 'business_entity', 'business_entity_id', CAST(business_entity_id AS VARCHAR) FROM business_entity
+  UNION ALL SELECT 'employee', 'marital_status', marital_status FROM employee
+  UNION ALL SELECT 'employee', 'gender', gender FROM employee
+  UNION ALL SELECT 'sales_person', 'business_entity_id', CAST(business_entity_id AS VARCHAR) FROM sales_person
+  UNION ALL SELECT 'sales_person', 'commission_pct', CAST(commission_pct AS VARCHAR) FROM sales_person
+  UNION ALL SELECT 'retail_store', 'business_entity_id', CAST(business_entity_id AS VARCHAR) FROM retail_store
+  UNION ALL SELECT 'retail_store', 'sales_person_id', CAST(sales_person_id AS VARCHAR) FROM retail_store
+  UNION ALL SELECT 'work_shift', 'shift_id', CAST(shift_id AS VARCHAR) FROM work_shift
+  UNION ALL SELECT 'work_shift', 'name', name FROM work_shift
+  UNION ALL SELECT 'employee_department_history', 'business_entity_id', CAST(business_entity_id AS VARCHAR) FROM employee_department_history
+  UNION ALL SELECT 'employee_department_history', 'shift_id', CAST(shift_id AS VARCHAR) FROM employee_department_history
+  UNION ALL SELECT 'special_offer', 'category', category FROM special_offer
+  UNION ALL SELECT 'special_offer', 'min_qty', CAST(min_qty AS VARCHAR) FROM special_offer
+  UNION ALL SELECT 'sales_order', 'sales_order_id', CAST(sales_order_id AS VARCHAR) FROM sales_order
+  UNION ALL SELECT 'sales_order', 'customer_store_id', CAST(customer_store_id AS VARCHAR) FROM sales_order
+  UNION ALL SELECT 'sales_order', 'sales_person_id', CAST(sales_person_id AS VARCHAR) FROM sales_order
+), counts AS (
+  SELECT table_name, column_name, v, count(*) AS n,
+         sum(count(*)) OVER (PARTITION BY table_name, column_name) AS total
+  FROM vals WHERE v IS NOT NULL GROUP BY table_name, column_name, v
+)
+SELECT table_name, column_name, v AS value, n / total AS share FROM counts WHERE n / total >= 0.02
+"""
+
+POLICY_COVERAGE_SQL = """
+WITH cols AS (
+  SELECT table_name, column_name FROM information_schema.columns
+  WHERE table_name IN ('business_entity', 'employee', 'sales_person', 'retail_store',
+                       'employee_department_history', 'work_shift', 'special_offer', 'sales_order')
+), rules AS (
+  SELECT policy_name, table_name, column_name, count(*) AS n FROM mask_rules
+  WHERE table_name IN ('business_entity', 'employee', 'sales_person', 'retail_store',
+                       'employee_department_history', 'work_shift', 'special_offer', 'sales_order')
+  GROUP BY ALL
+), named AS (SELECT DISTINCT policy_name, table_name FROM rules),
+everything AS (
+  SELECT n.policy_name, c.table_name, c.column_name FROM named n JOIN cols c USING (table_name)
+  UNION SELECT policy_name, table_name, column_name FROM rules
+)
+SELECT a.policy_name, a.table_name, a.column_name,
+       CASE WHEN c.column_name IS NULL THEN 'no_such_column'
+            WHEN coalesce(r.n, 0) = 0 THEN 'unlisted'
+            WHEN r.n = 1 THEN 'covered' ELSE 'duplicate' END AS status,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS rules
+FROM everything a
+LEFT JOIN rules r USING (policy_name, table_name, column_name)
+LEFT JOIN cols c USING (table_name, column_name)
+"""

@@ -144,3 +144,26 @@ def mask_fk_chain_root(spark: SparkSession, data_dir: str) -> DataFrame:
                             resolve="root", unmatched="null")
     masked = {n: masker.masked_frame(n) for n in names}
     return _join_parity(spark, raw, masked, CHAIN_JOINS)
+
+
+STAR_JOIN_COUNTS_SQL = """
+SELECT 'lineitem_orders' AS join_name, count(*) AS raw_rows, count(*) AS masked_rows
+FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey
+UNION ALL SELECT 'orders_customer', count(*), count(*) FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
+UNION ALL SELECT 'lineitem_part', count(*), count(*) FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey
+UNION ALL SELECT 'lineitem_supplier', count(*), count(*) FROM lineitem l JOIN supplier s ON l.l_suppkey = s.s_suppkey
+UNION ALL SELECT 'customer_nation', count(*), count(*) FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey
+"""
+
+CHAIN_JOIN_COUNTS_SQL = """
+SELECT 'employee_business_entity' AS join_name, count(*) AS raw_rows, count(*) AS masked_rows
+FROM employee e JOIN business_entity b ON e.business_entity_id = b.business_entity_id
+UNION ALL SELECT 'sales_person_employee', count(*), count(*)
+FROM sales_person p JOIN employee e ON p.business_entity_id = e.business_entity_id
+UNION ALL SELECT 'retail_store_sales_person', count(*), count(*)
+FROM retail_store s JOIN sales_person p ON s.sales_person_id = p.business_entity_id
+UNION ALL SELECT 'history_employee', count(*), count(*)
+FROM employee_department_history h JOIN employee e ON h.business_entity_id = e.business_entity_id
+UNION ALL SELECT 'sales_order_sales_person', count(*), count(*)
+FROM sales_order o JOIN sales_person p ON o.sales_person_id = p.business_entity_id
+"""
