@@ -32,13 +32,15 @@ def derive_salt(key: str, purpose: str, *scope: object) -> str:
 
 
 def canonical_text(c: Column, dtype: T.DataType) -> Column:
-    """Text that identifies a value within its type; NULL stays NULL."""
+    """Text that identifies a value within its type, independent of session settings; NULL stays NULL.
+
+    Timestamps with a time zone are written as microseconds since the epoch, so the
+    session time zone cannot change a draw; every other type uses its plain cast.
+    """
     if isinstance(dtype, T.BinaryType):
         return F.hex(c)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("string")
     if isinstance(dtype, T.StringType):
         return c
     return c.cast("string")

@@ -48,12 +48,32 @@ def _timestamp(d: Column) -> Column:
     return F.timestamp_add("SECOND", _seconds(d), F.to_timestamp_ntz(F.lit(EPOCH_TEXT)))
 
 
+# Texts up to this length are built from plain arithmetic on the draws; longer
+# ones by a higher-order function over the hex stream.
+SHORT_TEXT = 36
+
+
+def _short_text(d: Column, n: int) -> Column:
+    """``n`` characters, three per 60-bit draw (20 bits each), twelve per SHA-256 block."""
+    blocks = [d] + [F.sha2(F.concat(d, F.lit(f":{j}")), 256) for j in range(1, math.ceil(n / 12))]
+    alphabet = F.lit(STRING_ALPHABET)
+    chars = []
+    for i in range(n):
+        b, within = divmod(i, 12)
+        value = F.shiftright(draw(blocks[b], within // 3), 20 * (within % 3)) % F.lit(1 << 20)
+        chars.append(F.substring(alphabet, (value % F.lit(len(STRING_ALPHABET)) + 1).cast("int"), 1))
+    return F.concat(*chars)
+
+
 def _random_text(d: Column, n: int) -> Column:
-    """``n`` characters of :data:`STRING_ALPHABET`, four hex digits of the keyed stream per character.
+    """``n`` characters of :data:`STRING_ALPHABET` drawn from the keyed stream.
 
-    Each SHA-256 block of the stream is computed once and split into its sixteen
+    Short texts use plain arithmetic, which stays inside generated code. Long ones
+    compute each SHA-256 block of the stream once and split it into sixteen
     4-digit groups, so the work per row grows with ``n``, not with ``n`` squared.
     """
+    if n <= SHORT_TEXT:
+        return _short_text(d, n)
     blocks = math.ceil(n / 16)
     if blocks == 1:
         groups = F.regexp_extract_all(d, F.lit("(....)"), 1)

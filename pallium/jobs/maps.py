@@ -121,7 +121,7 @@ def map_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         links, settings_from_session(spark), store)
     lookup = masker.stable_shuffle("sales_order", "sales_person_id")
     orders = tables["sales_order"].select("sales_order_id", "revision_number", "sales_person_id")
-    return apply_map(orders, "sales_person_id", lookup.pairs, unmatched="null", rows=lookup.rows)
+    return apply_map(orders, "sales_person_id", lookup.pairs, unmatched="null", small=lookup.small)
 
 
 def map_bulk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -320,7 +320,7 @@ def masked_group_size_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = masker.stable_shuffle("sales_order", "sales_person_id")
     known = lookup.pairs.select(F.col("fromvalue").alias("sales_person_id"))
     raw = orders.join(known, "sales_person_id", "left_semi")
-    masked = apply_map(orders, "sales_person_id", lookup.pairs, unmatched="drop", rows=lookup.rows)
+    masked = apply_map(orders, "sales_person_id", lookup.pairs, unmatched="drop", small=lookup.small)
 
     def sizes(df: DataFrame, name: str) -> DataFrame:
         return (df.groupBy("sales_person_id").agg(F.count(F.lit(1)).alias("orders_per_person"))

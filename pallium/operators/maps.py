@@ -27,9 +27,10 @@ from pallium.sources.map_store import MapStore
 
 UNMATCHED_MODES = ("error", "null", "drop", "leave_out")
 
-# Maps with at most this many pairs are broadcast to every task; larger ones are
-# joined by shuffle, where adaptive execution splits hot keys.
-DEFAULT_BROADCAST_MAX_PAIRS = 2_000_000
+# Stored maps of at most this many bytes are broadcast to every task; larger ones
+# are joined by shuffle, where adaptive execution splits hot keys. The session
+# option spark.pallium.broadcastMaxBytes overrides it.
+DEFAULT_BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType,
             T.DoubleType)
@@ -124,18 +125,12 @@ def extend_map(store: MapStore, name: str, values: DataFrame, declared: Declared
     return batch
 
 
-def lookup_side(pairs: DataFrame, rows: int | None, spark: SparkSession | None = None) -> DataFrame:
-    """The map side of a lookup join, broadcast only when its size is known to be small."""
-    limit = DEFAULT_BROADCAST_MAX_PAIRS
-    if spark is not None:
-        limit = int(spark.conf.get("spark.pallium.broadcastMaxPairs", str(limit)))
-    if rows is not None and rows <= limit:
-        return F.broadcast(pairs)
-    return pairs
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.pallium.broadcastMaxBytes", str(DEFAULT_BROADCAST_MAX_BYTES)))
 
 
 def apply_map(df: DataFrame, column: str, pairs: DataFrame, unmatched: str = "error",
-              rows: int | None = None) -> DataFrame:
+              small: bool | None = None) -> DataFrame:
     """Replace ``column`` by its ``tovalue`` in ``pairs``, keeping column order.
 
     NULL stays NULL. A non-null value the map lacks: ``"error"`` fails the job
@@ -146,8 +141,9 @@ def apply_map(df: DataFrame, column: str, pairs: DataFrame, unmatched: str = "er
     if unmatched not in UNMATCHED_MODES:
         raise ValueError(f"unmatched must be one of {UNMATCHED_MODES}")
     c = F.col(quote(column))
-    side = lookup_side(pairs.select(F.col("fromvalue").alias("__pallium_from"), F.col("tovalue").alias("__pallium_to")),
-                       rows, df.sparkSession)
+    side = pairs.select(F.col("fromvalue").alias("__pallium_from"), F.col("tovalue").alias("__pallium_to"))
+    if small:
+        side = F.broadcast(side)
     joined = df.join(side, c == F.col("__pallium_from"), "left")
     orphan = c.isNotNull() & F.col("__pallium_to").isNull()
     out = F.col("__pallium_to")

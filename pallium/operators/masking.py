@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 from pallium.config import MaskSettings
 from pallium.functions.keyed import derive_salt, digest, quote, row_text
 from pallium.functions.replace import replacement
-from pallium.operators.maps import UNMATCHED_MODES, lookup_side, pseudonym
+from pallium.operators.maps import UNMATCHED_MODES, pseudonym
 from pallium.sources.policy import (DEFAULT, KEEP, PSEUDONYM, PSEUDONYM_PER_TABLE, RANDOM,
                                     SET_NULL, SHUFFLE, STABLE_SHUFFLE, Rule)
 from pallium.functions.declared import parse_declared
@@ -59,10 +59,14 @@ class MissingDefault(ValueError):
 
 @dataclass
 class Lookup:
-    """A map used for a lookup: ``fromvalue, tovalue`` and its pair count when known."""
+    """A map used for a lookup: ``fromvalue, tovalue``, and whether its size is known to be small.
+
+    ``small`` is True when the map was measured below the broadcast limit; when
+    False or unknown, Spark's own size checks choose the join.
+    """
 
     pairs: DataFrame
-    rows: int | None = None
+    small: bool | None = None
 
 
 class ShuffleSource(Protocol):
@@ -103,6 +107,21 @@ def default_value(text: str, target: T.DataType, family: str, settings: MaskSett
     return F.expr(expr).cast(target)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over every core when it arrives in fewer partitions.
+
+    Masking is CPU work per row (hashing, text generation); an input read as one
+    large file would otherwise be masked by one task. Inputs that already have at
+    least as many partitions as the cluster has cores are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _needs_row_id(rules: Sequence[Rule]) -> bool:
     for r in rules:
         if r.anonymization == RANDOM:
@@ -138,7 +157,7 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
         if r.anonymization == DEFAULT and r.default is None and catalog_default(fields[r.column]) is None:
             raise MissingDefault(f"rule {r.rule_no}: {table}.{r.column} has no default to apply")
 
-    base = df
+    base = spread(df)
     row_id = F.col("__pallium_row")
     if _needs_row_id(kept):
         key_cols = list(row_key) if row_key else [f.name for f in df.schema.fields]
@@ -173,9 +192,9 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
             lookup = (shuffles.stable_shuffle(table, r.column) if kind == STABLE_SHUFFLE
                       else shuffles.fresh_shuffle(table, r.column))
             f_name, t_name = f"__pallium_from_{i}", f"__pallium_to_{i}"
-            side = lookup_side(lookup.pairs.select(F.col("fromvalue").alias(f_name),
-                                                   F.col("tovalue").alias(t_name)),
-                               lookup.rows, df.sparkSession)
+            side = lookup.pairs.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
+            if lookup.small:
+                side = F.broadcast(side)
             base = base.join(side, c == F.col(f_name), "left")
             orphan = c.isNotNull() & F.col(t_name).isNull()
             flags[r.column] = orphan
@@ -214,12 +233,17 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
 
 
 def finish(masked: MaskedTable, observation=None, keep_carried: bool = False) -> DataFrame:
-    """Rows of a masked table with left-out rows removed, counting them into ``observation``."""
+    """Rows of a masked table with left-out rows removed.
+
+    With an ``observation``, the same pass counts the input rows (``rows``) and the
+    rows left out (``left_out``).
+    """
     frame = masked.frame
+    if observation is not None:
+        left = (F.sum(F.col("__pallium_orphan").cast("long")) if masked.left_out is not None
+                else F.lit(0).cast("long"))
+        frame = frame.observe(observation, F.count(F.lit(1)).alias("rows"), left.alias("left_out"))
     if masked.left_out is not None:
-        if observation is not None:
-            frame = frame.observe(observation,
-                                  F.sum(F.col("__pallium_orphan").cast("long")).alias("left_out"))
         frame = frame.where(~F.col("__pallium_orphan"))
     keep = [c for c in frame.columns if c in masked.columns
             or (keep_carried and c.startswith("__src_"))]

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pallium.config import MaskSettings
 from pallium.functions.declared import DeclaredType, parse_declared
 from pallium.functions.keyed import derive_salt
-from pallium.operators.maps import (as_text_pairs, bulk_values, extend_map, typed_pairs)
+from pallium.operators.maps import as_text_pairs, broadcast_limit, bulk_values, extend_map, typed_pairs
 from pallium.operators.masking import Lookup, MaskedTable, finish, mask_table
 from pallium.operators.permute import domain, permutation_map
 from pallium.plans.validate import check_policy
@@ -133,7 +133,8 @@ class DatabaseMasker:
             pairs = permutation_map(domain(self.tables[dom[0]], dom[1]), perm_salt(self.settings.key, dom))
             self.store.append(name, as_text_pairs(pairs), 1)
         stored = self.store.read(name)
-        lookup = Lookup(typed_pairs(stored, dtype).select("fromvalue", "tovalue"), stored.count())
+        small = self.store.size_bytes(name) <= broadcast_limit(self.spark)
+        lookup = Lookup(typed_pairs(stored, dtype).select("fromvalue", "tovalue"), small)
         self._stable[dom] = lookup
         return lookup
 
@@ -164,8 +165,9 @@ class DatabaseMasker:
         out = finish(m, obs)
         path = f"{out_root.rstrip('/')}/{table}_masked"
         out.write.mode("errorifexists").parquet(path)
-        left = int((obs.get or {}).get("left_out") or 0) if m.left_out is not None else 0
-        rows = self.spark.read.parquet(path).count()
+        seen = obs.get or {}
+        left = int(seen.get("left_out") or 0)
+        rows = int(seen.get("rows") or 0) - left
         if left:
             log.info("%s: %d rows left out for keys missing from their maps", table, left)
         return PublishResult(table, f"{table}_masked", path, rows, left, list(m.columns))

@@ -34,6 +34,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def remove_tree(spark: SparkSession, path: str) -> bool:
     """Delete a folder the calling job created in this run."""
     fs, p = _fs_path(spark, path)

@@ -104,6 +104,13 @@ class MapStore:
          .write.mode("errorifexists").parquet(target))
         return target
 
+    def size_bytes(self, name: str) -> int:
+        """Bytes the committed pairs of a map take in the store."""
+        attempts = self.attempts(name)
+        if name.startswith("perm:"):
+            attempts = attempts[:1]
+        return sum(files.size_bytes(self.spark, a) for a in attempts)
+
     def read_scoped(self) -> DataFrame | None:
         """Every scoped map at once, with ``tablename`` and ``columnname`` from the partition folders."""
         attempts = [a for n in self.names() if n.startswith("scoped:") for a in self.attempts(n)]
