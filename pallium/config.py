@@ -61,6 +61,12 @@ def redaction_regex() -> str:
     return SALT_PREFIX + "[0-9a-f]+:"
 
 
+def protect_salts(spark: SparkSession) -> None:
+    """Hide salts in plans, logs and the SQL tab unless the session already redacts something."""
+    if not spark.conf.get("spark.sql.redaction.string.regex", None):
+        spark.conf.set("spark.sql.redaction.string.regex", redaction_regex())
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for files jobs write: the session's checkpoint folder.
 

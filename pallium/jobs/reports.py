@@ -20,6 +20,7 @@ from pallium.functions.keyed import quote
 from pallium.jobs.common import DATA_TABLES, STANDARD_POLICY, database_masker, read_table, read_tables
 from pallium.operators.maps import apply_map
 from pallium.operators.masking import finish
+from pallium.plans.database import run_concurrently
 from pallium.plans.validate import policy_problems
 from pallium.sources.links import (CyclicLinks, classify_links, links_from_table, parents,
                                    resolve_root, OK)
@@ -290,23 +291,40 @@ CANDIDATE_SUPPORT = 0.01
 def hot_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values holding at least 2% of a shuffled column's non-null rows, with their share.
 
-    A frequent-items sketch proposes at most 1/support candidates per column in
-    one pass; their shares are then counted exactly.
+    Three passes per table, whatever its number of columns: non-null counts; a
+    frequent-items sketch that proposes, without false negatives, at most
+    1/support candidates per column; exact counts of the candidates only.
     """
     tables, rules = _rules_of_kind(spark, data_dir, (SHUFFLE, STABLE_SHUFFLE))
-    frames = []
+    by_table: dict[str, list[str]] = {}
     for r in rules:
-        c = F.col(quote(r.column))
-        present = tables[r.table].where(c.isNotNull()).select(c.alias("v"))
-        candidates = [v for v in present.stat.freqItems(["v"], CANDIDATE_SUPPORT).first()[0]
-                      if v is not None]
-        if not candidates:
+        if r.column not in by_table.setdefault(r.table, []):
+            by_table[r.table].append(r.column)
+    frames = []
+    for t, cols in by_table.items():
+        df = tables[t]
+        counts = df.agg(F.count(F.lit(1)).alias("total"),
+                        *[F.count(F.col(quote(c))).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+        present = {c: counts[f"n{i}"] for i, c in enumerate(cols)}
+        if not counts.total or not any(present.values()):
+            continue
+        support = max(1e-4, CANDIDATE_SUPPORT * min(n for n in present.values() if n) / counts.total)
+        sketch = df.select(*[F.col(quote(c)).alias(f"v{i}") for i, c in enumerate(cols)]) \
+            .stat.freqItems([f"v{i}" for i in range(len(cols))], support).first()
+        picks = []
+        for i, c in enumerate(cols):
+            candidates = [v for v in sketch[f"v{i}_freqItems"] if v is not None]
+            if candidates and present[c]:
+                picks.append(F.when(F.col(quote(c)).isin(candidates),
+                                    F.struct(F.lit(c).alias("column_name"),
+                                             F.col(quote(c)).cast("string").alias("value"),
+                                             F.lit(present[c]).alias("present"))))
+        if not picks:
             continue
-        total = present.count()
-        hits = present.where(F.col("v").isin(candidates)).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        frames.append(hits.select(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                                  F.col("v").cast("string").alias("value"),
-                                  (F.col("n") / F.lit(total)).alias("share"))
+        hits = (df.select(F.explode(F.array(*picks)).alias("h")).where(F.col("h").isNotNull())
+                .groupBy("h.column_name", "h.value", "h.present").agg(F.count(F.lit(1)).alias("n")))
+        frames.append(hits.select(F.lit(t).alias("table_name"), "column_name", "value",
+                                  (F.col("n") / F.col("present")).alias("share"))
                       .where(F.col("share") >= HOT_SHARE))
     if not frames:
         return spark.createDataFrame([], "table_name string, column_name string, value string, share double")
@@ -349,18 +367,35 @@ def masked_quasi_identifier_uniqueness(spark: SparkSession, data_dir: str) -> Da
 
 
 def referential_integrity_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per usable foreign key: masked child rows, and those still pointing at their own parent's masked key."""
-    masker, _ = database_masker(spark, data_dir, "referential_integrity_after_masking")
+    """Per usable foreign key: masked child rows, and those still pointing at their own parent's masked key.
+
+    Each table is masked once, keeping its original key columns beside the masked
+    ones in an audit copy written to the run folder (apart from published output);
+    every link is then measured from those copies.
+    """
+    masker, folder = database_masker(spark, data_dir, "referential_integrity_after_masking")
     kept = {(r.table, r.column) for r in masker.rules if r.kept}
+    links = [x for x in masker.usable if x.child in kept and x.parent in kept]
+    keys: dict[str, list[str]] = {}
+    for link in links:
+        for t, c in (link.child, link.parent):
+            if c not in keys.setdefault(t, []):
+                keys[t].append(c)
+    masker.prepare(list(keys))
+
+    def audit_copy(table: str) -> tuple[str, str]:
+        path = f"{folder}/audit/{table}"
+        masked = finish(masker.mask(table, carry=keys[table]), keep_carried=True)
+        masked.select(*[F.col(quote(c)) for c in keys[table]],
+                      *[F.col(quote(f"__src_{c}")) for c in keys[table]]).write.parquet(path)
+        return table, path
+
+    copies = dict(run_concurrently([lambda t=t: audit_copy(t) for t in keys]))
     frames = []
-    for link in masker.usable:
-        if link.child not in kept or link.parent not in kept:
-            continue
-        child_m = masker.mask(link.table, carry=[link.column])
-        parent_m = masker.mask(link.parent_table, carry=[link.parent_column])
-        child = finish(child_m, keep_carried=True).select(
+    for link in links:
+        child = spark.read.parquet(copies[link.table]).select(
             F.col(quote(link.column)).alias("masked"), F.col(quote(f"__src_{link.column}")).alias("orig"))
-        parent = finish(parent_m, keep_carried=True).select(
+        parent = spark.read.parquet(copies[link.parent_table]).select(
             F.col(quote(link.parent_column)).alias("p_masked"),
             F.col(quote(f"__src_{link.parent_column}")).alias("p_orig")).distinct()
         present = child.where(F.col("masked").isNotNull())
@@ -373,7 +408,6 @@ def referential_integrity_after_masking(spark: SparkSession, data_dir: str) -> D
                                  F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("preserved_rows")))
     return union_all(frames)
 
-
 HOT_VALUE_SQL = """
 WITH vals AS (
   SELECT 'employee' AS table_name, 'business_entity_id' AS column_name, CAST(business_entity_id AS VARCHAR) AS v FROM employee

@@ -13,11 +13,16 @@ the running total of the counts of the buckets before it. Only the per-bucket
 counts, at most ``2**RANK_BUCKET_BITS`` rows, are gathered in one place; the
 domain itself stays spread over the cluster. Draws are uniform, so buckets are
 even and no task receives a hot bucket, whatever the data's skew.
+
+The distinct domain with both draws is computed once and checkpointed to the
+session's checkpoint folder, so both rankings read it instead of recomputing the
+``distinct`` over the source table, and a lost executor never forces that
+shuffle again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pallium.functions.keyed import canonical_text, digest, draw, quote
@@ -31,8 +36,33 @@ def domain(df: DataFrame, column: str) -> DataFrame:
     return df.select(c.alias("value")).where(c.isNotNull()).distinct()
 
 
+def _bucket(h: Column) -> Column:
+    return F.shiftright(h, 60 - RANK_BUCKET_BITS).cast("int")
+
+
+def _rank(keyed: DataFrame, h: str, bucket: str) -> DataFrame:
+    """``value, rank``: ranks 0..n-1 in the order of draw ``h`` (ties by text), via bucket offsets."""
+    counts = keyed.groupBy(F.col(bucket).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(bucket).orderBy(h, "_t")
+    ranked = keyed.select("value", F.col(bucket).alias("_b"), F.row_number().over(within).alias("_rn"))
+    return (ranked.join(F.broadcast(offsets), "_b")
+            .select("value", (F.col("_offset") + F.col("_rn") - F.lit(1)).alias("rank")))
+
+
+def keyed_draws(values: DataFrame, salt: str) -> DataFrame:
+    """The domain with its text and two independent keyed draws, ``from`` and ``to``."""
+    dtype = values.schema["value"].dataType
+    text = canonical_text(F.col("value"), dtype)
+    h_from = draw(digest(salt + "from", text))
+    h_to = draw(digest(salt + "to", text))
+    return values.select("value", text.alias("_t"), h_from.alias("_hf"), h_to.alias("_ht")) \
+        .select("*", _bucket(F.col("_hf")).alias("_bf"), _bucket(F.col("_ht")).alias("_bt"))
+
+
 def keyed_rank(values: DataFrame, salt: str) -> DataFrame:
-    """Rank the distinct values of column ``value`` in a keyed random order.
+    """Rank the distinct values of column ``value`` in the keyed random order of ``salt``.
 
     Returns ``value, rank`` with ranks 0 .. n-1, equal to a global sort by the
     keyed draw (ties broken by the value's text), without a single-partition sort.
@@ -40,24 +70,19 @@ def keyed_rank(values: DataFrame, salt: str) -> DataFrame:
     dtype = values.schema["value"].dataType
     text = canonical_text(F.col("value"), dtype)
     h = draw(digest(salt, text))
-    keyed = values.select("value", h.alias("_h"), text.alias("_t"),
-                          F.shiftright(h, 60 - RANK_BUCKET_BITS).cast("int").alias("_bucket"))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy("_h", "_t")
-    ranked = keyed.select("value", "_bucket", F.row_number().over(within).alias("_rn"))
-    return (ranked.join(F.broadcast(offsets), "_bucket")
-            .select("value", (F.col("_offset") + F.col("_rn") - F.lit(1)).alias("rank")))
+    keyed = values.select("value", text.alias("_t"), h.alias("_h")).withColumn("_bk", _bucket(F.col("_h")))
+    return _rank(keyed, "_h", "_bk")
 
 
-def permutation_map(values: DataFrame, salt: str) -> DataFrame:
+def permutation_map(values: DataFrame, salt: str, checkpoint: bool = True) -> DataFrame:
     """A keyed one-to-one pairing ``fromvalue, tovalue`` of a domain with itself.
 
     ``values`` holds the distinct non-null values in column ``value`` (see
     :func:`domain`). Equal salt and equal domain give equal pairs.
     """
-    source = keyed_rank(values, salt + "from").withColumnRenamed("value", "fromvalue")
-    target = keyed_rank(values, salt + "to").withColumnRenamed("value", "tovalue")
+    keyed = keyed_draws(values, salt)
+    if checkpoint:
+        keyed = keyed.checkpoint(eager=True)
+    source = _rank(keyed, "_hf", "_bf").withColumnRenamed("value", "fromvalue")
+    target = _rank(keyed, "_ht", "_bt").withColumnRenamed("value", "tovalue")
     return source.join(target, "rank").select("fromvalue", "tovalue")
-

@@ -22,13 +22,15 @@ Published tables are written copies, never views over the originals.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pallium.config import MaskSettings
+from pallium.config import MaskSettings, protect_salts
 from pallium.functions.declared import DeclaredType, parse_declared
 from pallium.functions.keyed import derive_salt
 from pallium.operators.maps import as_text_pairs, broadcast_limit, bulk_values, extend_map, typed_pairs
@@ -43,6 +45,18 @@ log = logging.getLogger("pallium")
 
 RESOLVE_MODES = ("own", "one_hop", "root")
 
+# Independent Spark jobs (one per map, one per table) are submitted from this many
+# driver threads at once, so small jobs overlap instead of queueing.
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = CONCURRENT_JOBS) -> list:
+    """Run independent job-submitting functions from a few driver threads; results in order."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
 
 @dataclass
 class PublishResult:
@@ -84,6 +98,7 @@ class DatabaseMasker:
         if resolve not in RESOLVE_MODES:
             raise ValueError(f"resolve must be one of {RESOLVE_MODES}")
         self.spark = spark
+        protect_salts(spark)
         self.tables = dict(tables)
         self.rules = sorted(rules, key=lambda r: r.rule_no)
         self.schemas = {t: df.schema for t, df in self.tables.items()}
@@ -98,6 +113,8 @@ class DatabaseMasker:
         self.unmatched = unmatched
         self.row_keys = dict(row_keys or {})
         self._stable: dict[tuple[str, str], Lookup] = {}
+        self._lock = threading.Lock()
+        self._domain_locks: dict[tuple[str, str], threading.Lock] = {}
         if validate:
             check_policy(self.rules, self.schemas)
             for r in self.rules:
@@ -125,8 +142,14 @@ class DatabaseMasker:
     # -- shuffle maps ---------------------------------------------------------------
     def ensure_perm(self, dom: tuple[str, str]) -> Lookup:
         """The stored shuffle of a domain column, built and written once."""
-        if dom in self._stable:
+        with self._lock:
+            lock = self._domain_locks.setdefault(dom, threading.Lock())
+        with lock:
+            if dom not in self._stable:
+                self._stable[dom] = self._load_or_build_perm(dom)
             return self._stable[dom]
+
+    def _load_or_build_perm(self, dom: tuple[str, str]) -> Lookup:
         name = perm_name(*dom)
         dtype = self.schemas[dom[0]][dom[1]].dataType
         if not self.store.has(name):
@@ -134,9 +157,17 @@ class DatabaseMasker:
             self.store.append(name, as_text_pairs(pairs), 1)
         stored = self.store.read(name)
         small = self.store.size_bytes(name) <= broadcast_limit(self.spark)
-        lookup = Lookup(typed_pairs(stored, dtype).select("fromvalue", "tovalue"), small)
-        self._stable[dom] = lookup
-        return lookup
+        return Lookup(typed_pairs(stored, dtype).select("fromvalue", "tovalue"), small)
+
+    def prepare(self, tables: Sequence[str]) -> None:
+        """Build or load, concurrently, every stored shuffle the given tables use."""
+        doms = []
+        for r in self.rules:
+            if r.table in tables and r.anonymization == STABLE_SHUFFLE:
+                dom = self.domain_of(r.table, r.column)
+                if dom not in doms:
+                    doms.append(dom)
+        run_concurrently([lambda d=d: self.ensure_perm(d) for d in doms])
 
     def stable_shuffle(self, table: str, column: str) -> Lookup:
         return self.ensure_perm(self.domain_of(table, column))
@@ -158,6 +189,7 @@ class DatabaseMasker:
         return None if m is None else finish(m)
 
     def publish(self, table: str, out_root: str) -> PublishResult | None:
+        self.prepare([table])
         m = self.mask(table)
         if m is None:
             return None
@@ -173,13 +205,11 @@ class DatabaseMasker:
         return PublishResult(table, f"{table}_masked", path, rows, left, list(m.columns))
 
     def publish_all(self, out_root: str) -> list[PublishResult]:
-        out = []
-        for t in self.policy_tables():
-            if t in self.tables:
-                r = self.publish(t, out_root)
-                if r is not None:
-                    out.append(r)
-        return out
+        """Publish every table of the policy, several tables at once."""
+        tables = [t for t in self.policy_tables() if t in self.tables]
+        self.prepare(tables)
+        results = run_concurrently([lambda t=t: self.publish(t, out_root) for t in tables])
+        return [r for r in results if r is not None]
 
     # -- the maps the policy needs ---------------------------------------------------
     def needed_maps(self) -> list[MapSpec]:
@@ -206,8 +236,9 @@ class DatabaseMasker:
                    tables: Mapping[str, DataFrame] | None = None) -> list[str]:
         """Write every needed map to the store, adding only values not mapped yet."""
         tables = tables or self.tables
-        names = []
-        for spec in (self.needed_maps() if specs is None else specs):
+        specs = self.needed_maps() if specs is None else list(specs)
+
+        def build(spec: MapSpec) -> None:
             if spec.kind == "perm":
                 self.ensure_perm(spec.columns[0])
             elif spec.kind == "global":
@@ -219,8 +250,9 @@ class DatabaseMasker:
                 values = bulk_values([(tables[t], c)], spec.declared)
                 extend_map(self.store, spec.name, values, spec.declared,
                            scoped_salt(self.settings.key, t, c), batch)
-            names.append(spec.name)
-        return names
+
+        run_concurrently([lambda s=s: build(s) for s in specs])
+        return [s.name for s in specs]
 
     def duplicate_pairs(self, names: Sequence[str]) -> DataFrame:
         """Maps in which a fromvalue repeats, with the count of such values."""
