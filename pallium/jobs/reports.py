@@ -253,6 +253,10 @@ def frequency_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_BELOW = 1000
 
+# Relative standard deviation asked of HyperLogLog: Spark rounds it to 2^13
+# registers, an actual error of about 1.2%, so 5% is more than four deviations.
+ESTIMATE_RSD = 0.015
+
 
 def domain_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every column the policy maps, exact for small domains.
@@ -269,7 +273,7 @@ def domain_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
             cols.append(r.column)
     estimates: dict[tuple[str, str], int] = {}
     for t, cols in by_table.items():
-        row = tables[t].agg(*[F.approx_count_distinct(F.col(quote(c)), 0.01).alias(f"c{i}")
+        row = tables[t].agg(*[F.approx_count_distinct(F.col(quote(c)), ESTIMATE_RSD).alias(f"c{i}")
                               for i, c in enumerate(cols)]).first()
         for i, c in enumerate(cols):
             estimates[(t, c)] = int(row[f"c{i}"])

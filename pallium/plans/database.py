@@ -39,7 +39,7 @@ from pallium.operators.permute import domain, permutation_map
 from pallium.plans.validate import check_policy
 from pallium.sources.links import ForeignKey, classify_links, parents, resolve_root, OK
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
-from pallium.sources.policy import PSEUDONYM, PSEUDONYM_PER_TABLE, STABLE_SHUFFLE, Rule
+from pallium.sources.policy import PSEUDONYM, PSEUDONYM_PER_TABLE, SHUFFLE, STABLE_SHUFFLE, Rule
 
 log = logging.getLogger("pallium")
 
@@ -90,6 +90,10 @@ def scoped_salt(key: str, table: str, column: str) -> str:
     return derive_salt(key, "scoped", table, column)
 
 
+class FaultyLink(ValueError):
+    """A shuffle rule's column is named by a foreign key that cannot be followed."""
+
+
 class DatabaseMasker:
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule],
                  links: Sequence[ForeignKey], settings: MaskSettings, store: MapStore, *,
@@ -118,9 +122,24 @@ class DatabaseMasker:
         if validate:
             check_policy(self.rules, self.schemas)
             for r in self.rules:
-                if r.anonymization == STABLE_SHUFFLE or r.anonymization == "RandomFromSet":
+                if r.anonymization in (STABLE_SHUFFLE, SHUFFLE):
+                    self.check_links_of(r.table, r.column)
                     self.domain_of(r.table, r.column)
 
+    def check_links_of(self, table: str, column: str) -> None:
+        """Refuse a shuffled column that a composite, dangling or conflicting link names.
+
+        Following such a link is impossible or ambiguous, and silently shuffling
+        the column over its own values instead would break the joins it promised.
+        """
+        for link in self.links:
+            status = self.link_status[link.link_no]
+            if status in (OK, "repeated") or link.table != table:
+                continue
+            if column in [c.strip() for c in link.column.split(",")]:
+                raise FaultyLink(f"{table}.{column} is shuffled but its foreign key {link.link_no} "
+                                 f"is {status}")
+
     # -- which domain each shuffled column draws from ---------------------------------
     def domain_of(self, table: str, column: str) -> tuple[str, str]:
         if self.resolve == "own":
@@ -188,7 +207,12 @@ class DatabaseMasker:
         m = self.mask(table)
         return None if m is None else finish(m)
 
-    def publish(self, table: str, out_root: str) -> PublishResult | None:
+    def publish(self, table: str, out_root: str, view: bool = False) -> PublishResult | None:
+        """Write the masked copy of ``table`` to ``<out_root>/<table>_masked``.
+
+        With ``view``, a temporary view of that name is registered over the
+        written copy (never over the originals).
+        """
         self.prepare([table])
         m = self.mask(table)
         if m is None:
@@ -202,6 +226,8 @@ class DatabaseMasker:
         rows = int(seen.get("rows") or 0) - left
         if left:
             log.info("%s: %d rows left out for keys missing from their maps", table, left)
+        if view:
+            self.spark.read.parquet(path).createOrReplaceTempView(f"{table}_masked")
         return PublishResult(table, f"{table}_masked", path, rows, left, list(m.columns))
 
     def publish_all(self, out_root: str) -> list[PublishResult]:

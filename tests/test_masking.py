@@ -141,3 +141,22 @@ def test_not_null_violations(spark, people):
     out = finish(mask_table(people, "t", rules, SETTINGS))
     got = {r.column_name: r.null_count for r in not_null_violations(out, "t", rules).collect()}
     assert got == {"Group": 0, "a.b": 1}
+
+
+def test_shuffle_on_a_faulty_link_is_refused(spark):
+    from pallium.plans.database import FaultyLink
+    a = spark.createDataFrame([(1, 2)], "x int, y int")
+    links = [ForeignKey(1, "a", "x, y", "b", "p, q")]
+    with pytest.raises(FaultyLink):
+        masker(spark, {"a": a}, [rule("a", "x", "int", STABLE_SHUFFLE)], links)
+    links = [ForeignKey(1, "a", "x", "nowhere", "p")]
+    with pytest.raises(FaultyLink):
+        masker(spark, {"a": a}, [rule("a", "x", "int", SHUFFLE)], links)
+    assert masker(spark, {"a": a}, [rule("a", "y", "int", SHUFFLE)], links).mask("a") is not None
+
+
+def test_publish_writes_a_copy_and_view(spark, people, scratch):
+    m = masker(spark, {"t": people}, [rule("t", "id", "bigint", KEEP), rule("t", "n", "bigint", RANDOM)])
+    result = m.publish("t", scratch, view=True)
+    assert result.row_count == 4 and result.left_out == 0 and result.columns == ["id", "n"]
+    assert spark.table("t_masked").count() == 4
