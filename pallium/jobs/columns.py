@@ -24,7 +24,7 @@ from pallium.sources.links import links_from_table
 from pallium.sources.policy import (DEFAULT, KEEP, OMIT, RANDOM, SET_NULL, SHUFFLE,
                                     STABLE_SHUFFLE, Rule, numbered, rule, rules_from_table)
 
-# Reference results of the deterministic column jobs, over the raw tables.
+# Expected results of the deterministic column jobs, over the raw tables.
 MASK_KEEP_SQL = "SELECT business_entity_id, territory_id FROM sales_person"
 MASK_OMIT_SQL = "SELECT business_entity_id FROM employee"
 MASK_SET_NULL_SQL = ("SELECT business_entity_id, CAST(NULL AS SMALLINT) AS organization_level "

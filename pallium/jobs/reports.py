@@ -29,7 +29,7 @@ from pallium.sources.policy import (PSEUDONYM, PSEUDONYM_PER_TABLE, SHUFFLE, STA
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
-# Reference results over the raw tables.
+# Expected results over the raw tables.
 MASK_RULES_SUMMARY_SQL = """
 SELECT policy_name, table_name, anonymization, count(*) AS rules
 FROM mask_rules GROUP BY policy_name, table_name, anonymization

@@ -16,7 +16,7 @@ from pallium.plans.database import DatabaseMasker
 from pallium.sources.links import ForeignKey
 from pallium.sources.policy import KEEP, OMIT, STABLE_SHUFFLE, numbered, rule
 
-# Reference result for the segment report, computed on the raw tables.
+# Expected result for the segment report, computed on the raw tables.
 SEGMENT_REVENUE_SQL = """
 SELECT c.c_mktsegment,
        count(*) AS orders,

@@ -11,6 +11,7 @@ report NULLs left in NOT NULL columns, and set aside unmatched rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pallium.jobs.common import database_masker
 from pallium.operators.masking import not_null_violations, unmatched_rows
@@ -168,3 +169,29 @@ def quarantine_unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     unmatched_rows(masked, ["sales_order_id", "revision_number"]).write.parquet(path)
     return spark.read.parquet(path)
 
+
+
+def masking_left_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each table would lose to unmatched keys under policy ``standard``, without writing.
+
+    A dry run of the masking joins: per table, the input rows, the rows that would
+    be published, and those left out because a non-null shuffled key is missing
+    from its parent's key map. Operators run it before publishing and alert when
+    the left-out count grows.
+    """
+    masker, _ = database_masker(spark, data_dir, "masking_left_out_report")
+    tables = [t for t in masker.policy_tables() if t in masker.tables]
+    masker.prepare(tables)
+    frames = []
+    for t in tables:
+        m = masker.mask(t)
+        if m is None:
+            continue
+        flag = F.col("__pallium_orphan") if m.left_out is not None else F.lit(False)
+        frames.append(m.frame.agg(
+            F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(~flag).alias("published_rows"), F.count_if(flag).alias("left_out_rows")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

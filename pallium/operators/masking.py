@@ -46,6 +46,7 @@ from pallium.operators.maps import UNMATCHED_MODES, pseudonym
 from pallium.sources.policy import (DEFAULT, KEEP, PSEUDONYM, PSEUDONYM_PER_TABLE, RANDOM,
                                     SET_NULL, SHUFFLE, STABLE_SHUFFLE, Rule)
 from pallium.functions.declared import parse_declared
+from pallium.sources import files
 
 CATALOG_DEFAULT_KEY = "CURRENT_DEFAULT"
 
@@ -107,19 +108,26 @@ def default_value(text: str, target: T.DataType, family: str, settings: MaskSett
     return F.expr(expr).cast(target)
 
 
+# Inputs smaller than this are masked where they are read, however few partitions they have.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input over every core when it arrives in fewer partitions.
 
     Masking is CPU work per row (hashing, text generation); an input read as one
     large file would otherwise be masked by one task. Inputs that already have at
-    least as many partitions as the cluster has cores are left as they are.
+    least as many partitions as the cluster has cores, and small inputs, are left
+    as they are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if sum(files.size_bytes(df.sparkSession, f) for f in df.inputFiles()) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def _needs_row_id(rules: Sequence[Rule]) -> bool:

@@ -117,6 +117,7 @@ class DatabaseMasker:
         self.unmatched = unmatched
         self.row_keys = dict(row_keys or {})
         self._stable: dict[tuple[str, str], Lookup] = {}
+        self._fresh: dict[tuple[str, str], Lookup] = {}
         self._lock = threading.Lock()
         self._domain_locks: dict[tuple[str, str], threading.Lock] = {}
         if validate:
@@ -179,22 +180,34 @@ class DatabaseMasker:
         return Lookup(typed_pairs(stored, dtype).select("fromvalue", "tovalue"), small)
 
     def prepare(self, tables: Sequence[str]) -> None:
-        """Build or load, concurrently, every stored shuffle the given tables use."""
-        doms = []
+        """Build or load, concurrently, every shuffle the given tables use."""
+        tasks, doms = [], []
         for r in self.rules:
-            if r.table in tables and r.anonymization == STABLE_SHUFFLE:
+            if r.table not in tables:
+                continue
+            if r.anonymization == STABLE_SHUFFLE:
                 dom = self.domain_of(r.table, r.column)
                 if dom not in doms:
                     doms.append(dom)
-        run_concurrently([lambda d=d: self.ensure_perm(d) for d in doms])
+                    tasks.append(lambda d=dom: self.ensure_perm(d))
+            elif r.anonymization == SHUFFLE:
+                tasks.append(lambda t=r.table, c=r.column: self.fresh_shuffle(t, c))
+        run_concurrently(tasks)
 
     def stable_shuffle(self, table: str, column: str) -> Lookup:
         return self.ensure_perm(self.domain_of(table, column))
 
     def fresh_shuffle(self, table: str, column: str) -> Lookup:
-        dom = self.domain_of(table, column)
-        salt = derive_salt(self.settings.key, "shuffle", self.settings.run_id, table, column, *dom)
-        return Lookup(permutation_map(domain(self.tables[dom[0]], dom[1]), salt), None)
+        """This run's shuffle of a column, over its domain; one per column and run."""
+        with self._lock:
+            lock = self._domain_locks.setdefault(("fresh", table, column), threading.Lock())
+        with lock:
+            if (table, column) not in self._fresh:
+                dom = self.domain_of(table, column)
+                salt = derive_salt(self.settings.key, "shuffle", self.settings.run_id, table, column, *dom)
+                self._fresh[(table, column)] = Lookup(
+                    permutation_map(domain(self.tables[dom[0]], dom[1]), salt), None)
+            return self._fresh[(table, column)]
 
     # -- masking and publishing -----------------------------------------------------
     def mask(self, table: str, df: DataFrame | None = None,

@@ -1,4 +1,4 @@
-"""Jobs over the test database, checked against reference SQL or against the laws they promise."""
+"""Jobs over the test database, checked against expected-result SQL or against the laws they promise."""
 
 import datetime as dt
 import decimal
@@ -53,14 +53,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert rows(job(spark, sf001).collect()) == rows(duck(sf001).sql(sql).fetchall())
 
 
 @pytest.mark.parametrize("job,sql", CASES[:3] + CASES[8:12], ids=[c[0].__name__ for c in CASES[:3] + CASES[8:12]])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
-        else os.path.join(data_root, "odd")
+def test_matches_expected_sql_on_odd_rows(spark, data_root, job, sql):
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder beside the scale folders")
     assert rows(job(spark, odd).collect()) == rows(duck(odd).sql(sql).fetchall())
