@@ -18,6 +18,7 @@ from pallium.jobs.common import database_masker, map_store_for, read_table, read
 from pallium.operators.maps import (apply_map, as_text_pairs, bulk_pairs, bulk_values, extend_map,
                                     typed_pairs)
 from pallium.operators.permute import domain, permutation_map
+from pallium.jobs.reports import union_all
 from pallium.plans.database import DatabaseMasker, global_salt, perm_salt, scoped_salt
 from pallium.sources import files
 from pallium.sources.links import links_from_table
@@ -256,18 +257,20 @@ def permutation_fixed_points(spark: SparkSession, data_dir: str) -> DataFrame:
         dom = s.columns[0]
         lookup = masker.ensure_perm(dom)
         fixed = lookup.pairs.where(F.col("fromvalue") == F.col("tovalue")).select(F.col("fromvalue").alias("v"))
-        sizes = lookup.pairs.agg(F.count(F.lit(1)).alias("domain_size"),
-                                 F.count_if(F.col("fromvalue") == F.col("tovalue")).alias("fixed_points"))
-        affected = None
+        parts = [lookup.pairs.select(F.lit(1).alias("domain_size"),
+                                     (F.col("fromvalue") == F.col("tovalue")).cast("int").alias("fixed_points"),
+                                     F.lit(0).alias("affected_rows"))]
         for r in masker.rules:
             if r.anonymization == STABLE_SHUFFLE and masker.domain_of(r.table, r.column) == dom:
                 col = F.col(quote(r.column))
-                n = (masker.tables[r.table].select(col.alias("v")).join(fixed, "v", "left_semi")
-                     .agg(F.count(F.lit(1)).alias("rows")))
-                affected = n if affected is None else affected.unionByName(n)
-        rows = affected.agg(F.sum("rows").cast("long").alias("affected_rows"))
-        frames.append(sizes.crossJoin(rows).select(F.lit(s.name).alias("map_name"), "domain_size",
-                                                   "fixed_points", "affected_rows"))
+                held = masker.tables[r.table].select(col.alias("v")).join(fixed, "v", "left_semi")
+                parts.append(held.select(F.lit(0).alias("domain_size"), F.lit(0).alias("fixed_points"),
+                                         F.lit(1).alias("affected_rows")))
+        frames.append(union_all(parts).agg(
+            F.lit(s.name).alias("map_name"),
+            F.coalesce(F.sum("domain_size"), F.lit(0)).cast("long").alias("domain_size"),
+            F.coalesce(F.sum("fixed_points"), F.lit(0)).cast("long").alias("fixed_points"),
+            F.coalesce(F.sum("affected_rows"), F.lit(0)).cast("long").alias("affected_rows")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
