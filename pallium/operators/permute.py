@@ -14,6 +14,12 @@ counts, at most ``2**RANK_BUCKET_BITS`` rows, are gathered in one place; the
 domain itself stays spread over the cluster. Draws are uniform, so buckets are
 even and no task receives a hot bucket, whatever the data's skew.
 
+A shuffle may also be restricted to classes (``class`` column): values are then
+paired only with values of the same class, for example values with the same row
+count, which keeps a column's multiset of values exactly. Ranks, buckets and
+offsets are then per class; a class holding most of the domain is still spread
+over all its buckets.
+
 The distinct domain with both draws is computed once and checkpointed to the
 session's checkpoint folder, so both rankings read it instead of recomputing the
 ``distinct`` over the source table, and a lost executor never forces that
@@ -36,28 +42,44 @@ def domain(df: DataFrame, column: str) -> DataFrame:
     return df.select(c.alias("value")).where(c.isNotNull()).distinct()
 
 
+def domain_by_count(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-null values with their row count as ``class``."""
+    c = F.col(quote(column))
+    return (df.where(c.isNotNull()).groupBy(c.alias("value"))
+            .agg(F.count(F.lit(1)).alias("class")))
+
+
 def _bucket(h: Column) -> Column:
     return F.shiftright(h, 60 - RANK_BUCKET_BITS).cast("int")
 
 
-def _rank(keyed: DataFrame, h: str, bucket: str) -> DataFrame:
-    """``value, rank``: ranks 0..n-1 in the order of draw ``h`` (ties by text), via bucket offsets."""
-    counts = keyed.groupBy(F.col(bucket).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(bucket).orderBy(h, "_t")
-    ranked = keyed.select("value", F.col(bucket).alias("_b"), F.row_number().over(within).alias("_rn"))
-    return (ranked.join(F.broadcast(offsets), "_b")
-            .select("value", (F.col("_offset") + F.col("_rn") - F.lit(1)).alias("rank")))
+def _rank(keyed: DataFrame, h: str, bucket: str, classes: bool = False) -> DataFrame:
+    """``value, _c, rank``: ranks 0..n-1 within each class ``_c`` in the order of draw ``h``.
+
+    Ties are broken by the value's text. Without classes, the offsets table has at
+    most 2**RANK_BUCKET_BITS rows and is broadcast; with classes its size follows
+    the data and Spark's size checks pick the join.
+    """
+    counts = keyed.groupBy("_c", F.col(bucket).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("_c").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    if not classes:
+        running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_c", "_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_c", bucket).orderBy(h, "_t")
+    ranked = keyed.select("value", "_c", F.col(bucket).alias("_b"), F.row_number().over(within).alias("_rn"))
+    side = offsets if classes else F.broadcast(offsets)
+    return (ranked.join(side, ["_c", "_b"])
+            .select("value", "_c", (F.col("_offset") + F.col("_rn") - F.lit(1)).alias("rank")))
 
 
 def keyed_draws(values: DataFrame, salt: str) -> DataFrame:
-    """The domain with its text and two independent keyed draws, ``from`` and ``to``."""
+    """The domain with its class, its text and two independent keyed draws, ``from`` and ``to``."""
     dtype = values.schema["value"].dataType
     text = canonical_text(F.col("value"), dtype)
     h_from = draw(digest(salt + "from", text))
     h_to = draw(digest(salt + "to", text))
-    return values.select("value", text.alias("_t"), h_from.alias("_hf"), h_to.alias("_ht")) \
+    cls = F.col("class").cast("long") if "class" in values.columns else F.lit(0).cast("long")
+    return values.select("value", cls.alias("_c"), text.alias("_t"), h_from.alias("_hf"), h_to.alias("_ht")) \
         .select("*", _bucket(F.col("_hf")).alias("_bf"), _bucket(F.col("_ht")).alias("_bt"))
 
 
@@ -70,19 +92,23 @@ def keyed_rank(values: DataFrame, salt: str) -> DataFrame:
     dtype = values.schema["value"].dataType
     text = canonical_text(F.col("value"), dtype)
     h = draw(digest(salt, text))
-    keyed = values.select("value", text.alias("_t"), h.alias("_h")).withColumn("_bk", _bucket(F.col("_h")))
-    return _rank(keyed, "_h", "_bk")
+    keyed = values.select("value", F.lit(0).cast("long").alias("_c"), text.alias("_t"), h.alias("_h")) \
+        .withColumn("_bk", _bucket(F.col("_h")))
+    return _rank(keyed, "_h", "_bk").select("value", "rank")
 
 
 def permutation_map(values: DataFrame, salt: str, checkpoint: bool = True) -> DataFrame:
     """A keyed one-to-one pairing ``fromvalue, tovalue`` of a domain with itself.
 
     ``values`` holds the distinct non-null values in column ``value`` (see
-    :func:`domain`). Equal salt and equal domain give equal pairs.
+    :func:`domain`), and optionally a ``class`` column (see
+    :func:`domain_by_count`) restricting pairs to values of the same class.
+    Equal salt and equal domain give equal pairs.
     """
+    classes = "class" in values.columns
     keyed = keyed_draws(values, salt)
     if checkpoint:
         keyed = keyed.checkpoint(eager=True)
-    source = _rank(keyed, "_hf", "_bf").withColumnRenamed("value", "fromvalue")
-    target = _rank(keyed, "_ht", "_bt").withColumnRenamed("value", "tovalue")
-    return source.join(target, "rank").select("fromvalue", "tovalue")
+    source = _rank(keyed, "_hf", "_bf", classes).withColumnRenamed("value", "fromvalue")
+    target = _rank(keyed, "_ht", "_bt", classes).withColumnRenamed("value", "tovalue")
+    return source.join(target, ["_c", "rank"]).select("fromvalue", "tovalue")

@@ -35,7 +35,7 @@ from pallium.functions.declared import DeclaredType, parse_declared
 from pallium.functions.keyed import derive_salt
 from pallium.operators.maps import as_text_pairs, broadcast_limit, bulk_values, extend_map, typed_pairs
 from pallium.operators.masking import Lookup, MaskedTable, finish, mask_table
-from pallium.operators.permute import domain, permutation_map
+from pallium.operators.permute import domain, domain_by_count, permutation_map
 from pallium.plans.validate import check_policy
 from pallium.sources.links import ForeignKey, classify_links, parents, resolve_root, OK
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
@@ -198,15 +198,21 @@ class DatabaseMasker:
         return self.ensure_perm(self.domain_of(table, column))
 
     def fresh_shuffle(self, table: str, column: str) -> Lookup:
-        """This run's shuffle of a column, over its domain; one per column and run."""
+        """This run's shuffle of a column, over its domain; one per column and run.
+
+        Over the column's own values, a value only trades places with values of
+        the same row count, so the masked column keeps its multiset of values;
+        over a parent key's values, the shuffle is uniform.
+        """
         with self._lock:
             lock = self._domain_locks.setdefault(("fresh", table, column), threading.Lock())
         with lock:
             if (table, column) not in self._fresh:
                 dom = self.domain_of(table, column)
                 salt = derive_salt(self.settings.key, "shuffle", self.settings.run_id, table, column, *dom)
-                self._fresh[(table, column)] = Lookup(
-                    permutation_map(domain(self.tables[dom[0]], dom[1]), salt), None)
+                values = (domain_by_count(self.tables[table], column) if dom == (table, column)
+                          else domain(self.tables[dom[0]], dom[1]))
+                self._fresh[(table, column)] = Lookup(permutation_map(values, salt), None)
             return self._fresh[(table, column)]
 
     # -- masking and publishing -----------------------------------------------------

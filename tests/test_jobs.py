@@ -149,3 +149,17 @@ def test_validation_of_policies_and_links(spark, sf001):
     roots = {(r.table_name, r.column_name): (r.root_table, r.hops)
              for r in reports.resolve_fk_roots(spark, sf001).collect()}
     assert roots[("sales_order", "sales_person_id")] == ("business_entity", 3)
+
+
+def test_fresh_shuffles_keep_each_columns_multiset(spark, sf001):
+    from collections import Counter
+    offers = spark.read.parquet(f"{sf001}/special_offer.parquet").collect()
+    masked = views.mask_special_offer_view(spark, sf001).collect()
+    for column in ("category", "min_qty"):
+        assert Counter(getattr(r, column) for r in masked) == Counter(getattr(r, column) for r in offers)
+    people = spark.read.parquet(f"{sf001}/sales_person.parquet").collect()
+    masked_people = views.mask_sales_person_view(spark, sf001).collect()
+    assert Counter(r.commission_pct for r in masked_people) == Counter(r.commission_pct for r in people)
+    shifts = spark.read.parquet(f"{sf001}/work_shift.parquet").collect()
+    assert Counter(r.name for r in views.mask_work_shift_view(spark, sf001).collect()) == \
+        Counter(r.name for r in shifts)

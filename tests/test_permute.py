@@ -37,3 +37,24 @@ def test_salt_decides_the_permutation(spark):
     b = dict(permutation_map(domain(df, "v"), "one").collect())
     c = dict(permutation_map(domain(df, "v"), "two").collect())
     assert a == b and a != c
+
+
+def test_classes_keep_the_multiset(spark):
+    from pallium.operators.permute import domain_by_count
+    rows = [("a",)] * 3 + [("b",)] * 3 + [("c",)] * 2 + [("d",)] * 2 + [("e",)] + [(None,)]
+    df = spark.createDataFrame(rows, "v string")
+    for salt in ("one", "two", "three"):
+        pairs = dict(permutation_map(domain_by_count(df, "v"), salt).collect())
+        assert sorted(pairs) == sorted(pairs.values()) == ["a", "b", "c", "d", "e"]
+        assert pairs["e"] == "e"
+        assert {pairs["a"], pairs["b"]} == {"a", "b"} and {pairs["c"], pairs["d"]} == {"c", "d"}
+        masked = sorted(pairs[v] for (v,) in rows if v is not None)
+        assert masked == sorted(v for (v,) in rows if v is not None)
+
+
+def test_large_class_spreads_over_buckets(spark):
+    from pallium.operators.permute import domain_by_count
+    df = spark.range(3000).selectExpr("id % 1000 as v")
+    pairs = dict(permutation_map(domain_by_count(df, "v"), "s").collect())
+    assert sorted(pairs) == sorted(pairs.values()) == list(range(1000))
+    assert sum(a != b for a, b in pairs.items()) > 900
