@@ -463,3 +463,37 @@ FROM everything a
 LEFT JOIN rules r USING (policy_name, table_name, column_name)
 LEFT JOIN cols c USING (table_name, column_name)
 """
+
+
+def masked_value_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published column of policy ``standard``: rows whose non-null original survives masking.
+
+    Kept columns retain everything by design; for every other rule a retained
+    value is a leak worth knowing about (a shuffle's fixed point, a pseudonym that
+    happens to equal its input, a default equal to the stored value). Each table
+    is masked once, carrying its original columns beside the masked ones, and one
+    aggregation counts, per column, rows whose original is not NULL and whose
+    masked value equals it.
+    """
+    masker, _ = database_masker(spark, data_dir, "masked_value_retention_report")
+    tables = [t for t in masker.policy_tables() if t in masker.tables]
+    masker.prepare(tables)
+    frames = []
+    for t in tables:
+        kept = [r for r in masker.rules_of(t) if r.kept]
+        if not kept:
+            continue
+        m = masker.mask(t, carry=[r.column for r in kept])
+        out = finish(m, keep_carried=True)
+        same = [F.count_if(F.col(quote(f"__src_{r.column}")).isNotNull()
+                           & (F.col(quote(r.column))
+                              == F.col(quote(f"__src_{r.column}")).cast(out.schema[r.column].dataType))).alias(f"s{i}")
+                for i, r in enumerate(kept)]
+        counts = out.agg(F.count(F.lit(1)).alias("rows"), *same)
+        pairs = F.array(*[F.struct(F.lit(r.column).alias("column_name"),
+                                   F.lit(r.anonymization).alias("anonymization"),
+                                   F.col(f"s{i}").alias("retained_rows")) for i, r in enumerate(kept)])
+        frames.append(counts.select(F.lit(t).alias("table_name"), "rows", F.inline(pairs))
+                      .select("table_name", "column_name", "anonymization", "rows",
+                              F.col("retained_rows").cast("long")))
+    return union_all(frames)

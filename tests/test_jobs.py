@@ -163,3 +163,13 @@ def test_fresh_shuffles_keep_each_columns_multiset(spark, sf001):
     shifts = spark.read.parquet(f"{sf001}/work_shift.parquet").collect()
     assert Counter(r.name for r in views.mask_work_shift_view(spark, sf001).collect()) == \
         Counter(r.name for r in shifts)
+
+
+def test_value_retention_report(spark, sf001):
+    got = {(r.table_name, r.column_name): r for r in reports.masked_value_retention_report(spark, sf001).collect()}
+    orders = spark.read.parquet(f"{sf001}/sales_order.parquet")
+    kept = views.mask_sales_order_view(spark, sf001).count()
+    assert got[("sales_order", "status")].retained_rows == kept
+    assert got[("sales_order", "comment")].retained_rows == orders.where("comment = 'masked'").count()
+    assert got[("sales_order", "account_number")].retained_rows == 0
+    assert all(0 <= r.retained_rows <= r.rows for r in got.values())
