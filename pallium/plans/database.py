@@ -45,6 +45,9 @@ log = logging.getLogger("pallium")
 
 RESOLVE_MODES = ("own", "one_hop", "root")
 
+# Target bytes per bucket of a stored shuffle's lookup table.
+LOOKUP_BUCKET_BYTES = 64 * 1024 * 1024
+
 # Independent Spark jobs (one per map, one per table) are submitted from this many
 # driver threads at once, so small jobs overlap instead of queueing.
 CONCURRENT_JOBS = 4
@@ -176,8 +179,13 @@ class DatabaseMasker:
             pairs = permutation_map(domain(self.tables[dom[0]], dom[1]), perm_salt(self.settings.key, dom))
             self.store.append(name, as_text_pairs(pairs), 1)
         stored = self.store.read(name)
-        small = self.store.size_bytes(name) <= broadcast_limit(self.spark)
-        return Lookup(typed_pairs(stored, dtype).select("fromvalue", "tovalue"), small)
+        size = self.store.size_bytes(name)
+        typed = typed_pairs(stored, dtype).select("fromvalue", "tovalue")
+        if size <= broadcast_limit(self.spark):
+            return Lookup(typed, True)
+        buckets = min(8192, max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                                -(-size // LOOKUP_BUCKET_BYTES)))
+        return Lookup(self.spark.table(self.store.lookup_table(name, typed, buckets)), False)
 
     def prepare(self, tables: Sequence[str]) -> None:
         """Build or load, concurrently, every shuffle the given tables use."""

@@ -34,6 +34,14 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly inside ``path``."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path``."""
     fs, p = _fs_path(spark, path)

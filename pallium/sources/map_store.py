@@ -22,6 +22,7 @@ at a time is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -111,6 +112,39 @@ class MapStore:
             attempts = attempts[:1]
         return sum(files.size_bytes(self.spark, a) for a in attempts)
 
+    def lookup_table(self, name: str, typed: DataFrame, buckets: int) -> str:
+        """A catalog table of a map's typed pairs, bucketed and sorted by ``fromvalue``.
+
+        Joining a table against it shuffles only the table: the map is read already
+        partitioned by key, which matters for maps too large to broadcast (a
+        shuffle over the keys of a whole order table). The files are written once,
+        next to the map; the table is registered again in a new session.
+        """
+        table = "pallium_lookup_" + hashlib.sha1(f"{self.root}|{name}".encode()).hexdigest()[:16]
+        base = self.folder(name).replace(f"{self.root}/", f"{self.root}/lookup/", 1)
+        done = [f"{base}/{sub}" for sub in files.subfolders(self.spark, base)
+                if sub.startswith("attempt=") and files.committed(self.spark, f"{base}/{sub}")]
+        catalog = self.spark.catalog
+        if done:
+            if not catalog.tableExists(table):
+                schema = self.spark.read.parquet(done[0]).schema
+                n = len([f for f in files.list_files(self.spark, done[0]) if f.endswith(".parquet")])
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY (fromvalue) "
+                               f"SORTED BY (fromvalue) INTO {max(1, self._buckets_of(done[0], n))} BUCKETS "
+                               f"LOCATION '{done[0]}'")
+            return table
+        if catalog.tableExists(table):
+            self.spark.sql(f"DROP TABLE {table}")
+        (typed.select("fromvalue", "tovalue").write.bucketBy(buckets, "fromvalue").sortBy("fromvalue")
+         .format("parquet").option("path", f"{base}/attempt={uuid.uuid4().hex[:12]}").saveAsTable(table))
+        return table
+
+    def _buckets_of(self, path: str, n_files: int) -> int:
+        ids = {int(m.group(1)) for f in files.list_files(self.spark, path)
+               for m in [re.search(r"_(\d{5})\.c\d+\.", f)] if m}
+        return max(ids) + 1 if ids else n_files
+
     def read_scoped(self) -> DataFrame | None:
         """Every scoped map at once, with ``tablename`` and ``columnname`` from the partition folders."""
         attempts = [a for n in self.names() if n.startswith("scoped:") for a in self.attempts(n)]

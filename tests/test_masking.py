@@ -160,3 +160,34 @@ def test_publish_writes_a_copy_and_view(spark, people, scratch):
     result = m.publish("t", scratch, view=True)
     assert result.row_count == 4 and result.left_out == 0 and result.columns == ["id", "n"]
     assert spark.table("t_masked").count() == 4
+
+
+def test_large_maps_join_through_a_bucketed_lookup(spark, scratch):
+    import contextlib
+    import io
+    parent = spark.range(1, 3001).withColumnRenamed("id", "pk")
+    child = spark.range(0, 9000).selectExpr("id as row", "CASE WHEN id % 10 = 0 THEN NULL ELSE id % 3001 END as fk")
+    links = [ForeignKey(1, "c", "fk", "p", "pk")]
+    rules = [rule("p", "pk", "bigint", STABLE_SHUFFLE), rule("c", "row", "bigint", KEEP),
+             rule("c", "fk", "bigint", STABLE_SHUFFLE)]
+    spark.conf.set("spark.pallium.broadcastMaxBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        m = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch)
+        out = m.masked_frame("c")
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            out.explain()
+        assert "Bucketed: true" in buf.getvalue()
+        p = m.masked_frame("p")
+        assert out.join(p, out.fk == p.pk).count() == child.where("fk is not null and fk > 0").count()
+        again = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch).masked_frame("c")
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+        for t in spark.catalog.listTables():
+            if t.name.startswith("pallium_lookup_"):
+                spark.sql(f"DROP TABLE {t.name}")
+        registered = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch).masked_frame("c")
+        assert sorted(map(tuple, registered.collect())) == sorted(map(tuple, out.collect()))
+    finally:
+        spark.conf.unset("spark.pallium.broadcastMaxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
