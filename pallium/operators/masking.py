@@ -63,11 +63,68 @@ class Lookup:
     """A map used for a lookup: ``fromvalue, tovalue``, and whether its size is known to be small.
 
     ``small`` is True when the map was measured below the broadcast limit; when
-    False or unknown, Spark's own size checks choose the join.
+    False or unknown, Spark's own size checks choose the join. ``bucketed``, when
+    present, is the same map read as a table bucketed by ``fromvalue``.
     """
 
     pairs: DataFrame
     small: bool | None = None
+    bucketed: DataFrame | None = None
+
+
+# Keys holding more rows than half a join partition's share (but at least this
+# share of a table's rows) are treated as hot in lookups against maps too large to
+# broadcast; the sketch proposes at most 1/share keys.
+HOT_KEY_SHARE = 1e-4
+# A hot key's rows are spread over this many join partitions.
+HOT_KEY_SPREAD = 32
+
+
+def hot_keys(df: DataFrame, column: str) -> list:
+    """Values of a column holding at least the hot share of its rows.
+
+    A frequent-items pass proposes at most 1/share candidates without false
+    negatives; one grouped count over the column then keeps those truly above
+    the share. Only the bounded candidate list reaches the driver.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(HOT_KEY_SHARE, 1.0 / (2 * partitions))
+    keys = df.select(F.col(quote(column)).alias("k"))
+    candidates = [v for v in keys.stat.freqItems(["k"], share).first()[0] if v is not None]
+    if not candidates:
+        return []
+    counted = (keys.groupBy(F.when(F.col("k").isin(candidates), F.col("k")).alias("k"))
+               .agg(F.count(F.lit(1)).alias("n")).collect())
+    total = sum(r.n for r in counted)
+    return [r.k for r in counted if r.k is not None and r.n >= share * total]
+
+
+def lookup_join(base: DataFrame, source: DataFrame, column: str, lookup: Lookup,
+                f_name: str, t_name: str) -> DataFrame:
+    """Left-join ``base`` to a map on ``column``, choosing the join by the map's size and the key's skew.
+
+    Small maps are broadcast. For larger maps the key column is sketched first:
+    with hot keys, their rows get a salt spreading them over HOT_KEY_SPREAD
+    partitions and only their map rows are replicated per salt; without hot keys
+    the bucketed copy of the map is used, so only ``base`` is shuffled.
+    """
+    c = F.col(quote(column))
+    side = lookup.pairs.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
+    if lookup.small:
+        return base.join(F.broadcast(side), c == F.col(f_name), "left")
+    hot = [] if base.isStreaming else hot_keys(source, column)
+    if not hot:
+        if lookup.bucketed is not None:
+            side = lookup.bucketed.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
+        return base.join(side, c == F.col(f_name), "left")
+    row_salt, map_salt = f"{f_name}_row_salt", f"{f_name}_map_salt"
+    salted = base.withColumn(row_salt, F.when(c.isin(hot), F.pmod(
+        F.xxhash64(F.monotonically_increasing_id()), F.lit(HOT_KEY_SPREAD))).otherwise(F.lit(0)))
+    spread_side = side.withColumn(map_salt, F.explode(
+        F.when(F.col(f_name).isin(hot), F.sequence(F.lit(0), F.lit(HOT_KEY_SPREAD - 1)))
+        .otherwise(F.array(F.lit(0)))))
+    return (salted.join(spread_side, (c == F.col(f_name)) & (F.col(row_salt) == F.col(map_salt)), "left")
+            .drop(row_salt, map_salt))
 
 
 class ShuffleSource(Protocol):
@@ -200,10 +257,7 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
             lookup = (shuffles.stable_shuffle(table, r.column) if kind == STABLE_SHUFFLE
                       else shuffles.fresh_shuffle(table, r.column))
             f_name, t_name = f"__pallium_from_{i}", f"__pallium_to_{i}"
-            side = lookup.pairs.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
-            if lookup.small:
-                side = F.broadcast(side)
-            base = base.join(side, c == F.col(f_name), "left")
+            base = lookup_join(base, df, r.column, lookup, f_name, t_name)
             orphan = c.isNotNull() & F.col(t_name).isNull()
             flags[r.column] = orphan
             out = F.col(t_name).cast(source_type)

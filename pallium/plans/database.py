@@ -185,7 +185,7 @@ class DatabaseMasker:
             return Lookup(typed, True)
         buckets = min(8192, max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
                                 -(-size // LOOKUP_BUCKET_BYTES)))
-        return Lookup(self.spark.table(self.store.lookup_table(name, typed, buckets)), False)
+        return Lookup(typed, False, self.spark.table(self.store.lookup_table(name, typed, buckets)))
 
     def prepare(self, tables: Sequence[str]) -> None:
         """Build or load, concurrently, every shuffle the given tables use."""

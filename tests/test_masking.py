@@ -191,3 +191,25 @@ def test_large_maps_join_through_a_bucketed_lookup(spark, scratch):
     finally:
         spark.conf.unset("spark.pallium.broadcastMaxBytes")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_key_lookup_is_salted_and_exact(spark, scratch):
+    # One key holds a third of the rows; the map is treated as too large to broadcast.
+    parent = spark.range(1, 501).withColumnRenamed("id", "pk")
+    child = spark.range(0, 6000).selectExpr("id as row", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 500 + 1 END as fk")
+    links = [ForeignKey(1, "c", "fk", "p", "pk")]
+    rules = [rule("p", "pk", "bigint", STABLE_SHUFFLE), rule("c", "row", "bigint", KEEP),
+             rule("c", "fk", "bigint", STABLE_SHUFFLE)]
+    spark.conf.set("spark.pallium.broadcastMaxBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        m = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch)
+        out = m.masked_frame("c")
+        rows = out.collect()
+        assert len(rows) == 6000 and len({r.row for r in rows}) == 6000
+        pairs = dict(m.stable_shuffle("c", "fk").pairs.collect())
+        raw = {r.row: r.fk for r in child.collect()}
+        assert all(r.fk == pairs[raw[r.row]] for r in rows)
+    finally:
+        spark.conf.unset("spark.pallium.broadcastMaxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
