@@ -137,14 +137,14 @@ def apply_map(df: DataFrame, column: str, pairs: DataFrame, unmatched: str = "er
     without naming the value, ``"null"`` gives NULL, ``"leave_out"`` leaves the
     row out, ``"drop"`` leaves out such rows and NULL rows too (an inner join).
     The map must hold one pair per ``fromvalue``, so no row is multiplied.
+    ``small=True`` (a measured size) broadcasts the map; otherwise hot keys of
+    ``column`` are salted and Spark chooses the join.
     """
     if unmatched not in UNMATCHED_MODES:
         raise ValueError(f"unmatched must be one of {UNMATCHED_MODES}")
+    from pallium.operators.masking import Lookup, lookup_join
     c = F.col(quote(column))
-    side = pairs.select(F.col("fromvalue").alias("__pallium_from"), F.col("tovalue").alias("__pallium_to"))
-    if small:
-        side = F.broadcast(side)
-    joined = df.join(side, c == F.col("__pallium_from"), "left")
+    joined = lookup_join(df, df, column, Lookup(pairs, small), "__pallium_from", "__pallium_to")
     orphan = c.isNotNull() & F.col("__pallium_to").isNull()
     out = F.col("__pallium_to")
     if unmatched == "error":
