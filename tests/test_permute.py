@@ -58,3 +58,10 @@ def test_large_class_spreads_over_buckets(spark):
     pairs = dict(permutation_map(domain_by_count(df, "v"), "s").collect())
     assert sorted(pairs) == sorted(pairs.values()) == list(range(1000))
     assert sum(a != b for a, b in pairs.items()) > 900
+
+
+def test_checkpointed_and_recomputed_domains_agree(spark):
+    df = spark.range(300).selectExpr("id % 120 as v")
+    a = dict(permutation_map(domain(df, "v"), "s", checkpoint=True).collect())
+    b = dict(permutation_map(domain(df, "v"), "s", checkpoint=False).collect())
+    assert a == b

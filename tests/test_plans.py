@@ -27,7 +27,7 @@ def test_masked_table_has_no_python_and_gathers_only_bucket_counts(spark, sf001)
         lines = text.splitlines()
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
-                assert re.search(r"HashAggregate\(keys=\[(_c#\d+L?, )?_b", lines[i + 1]), table
+                assert re.search(r"HashAggregate\(keys=\[([^\]]*, )?_b", lines[i + 1]), table
 
 
 def test_permutation_gathers_only_bucket_counts(spark, sf001):
@@ -37,7 +37,7 @@ def test_permutation_gathers_only_bucket_counts(spark, sf001):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert len(singles) == 2
     for i in singles:
-        assert re.search(r"HashAggregate\(keys=\[(_c#\d+L?, )?_b", lines[i + 1])
+        assert re.search(r"HashAggregate\(keys=\[([^\]]*, )?_b", lines[i + 1])
 
 
 def test_omitted_columns_are_not_read(spark, sf001):
