@@ -78,6 +78,12 @@ class Lookup:
 HOT_KEY_SHARE = 1e-4
 # A hot key's rows are spread over this many join partitions.
 HOT_KEY_SPREAD = 32
+# Tables read from less input than this are joined without a hot-key check.
+HOT_KEY_MIN_BYTES = 64 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    return sum(files.size_bytes(df.sparkSession, f) for f in df.inputFiles())
 
 
 def hot_keys(df: DataFrame, column: str) -> list:
@@ -112,7 +118,8 @@ def lookup_join(base: DataFrame, source: DataFrame, column: str, lookup: Lookup,
     side = lookup.pairs.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
     if lookup.small:
         return base.join(F.broadcast(side), c == F.col(f_name), "left")
-    hot = [] if base.isStreaming else hot_keys(source, column)
+    hot = ([] if base.isStreaming or input_bytes(source) < HOT_KEY_MIN_BYTES
+           else hot_keys(source, column))
     if not hot:
         if lookup.bucketed is not None:
             side = lookup.bucketed.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
@@ -182,7 +189,7 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    if sum(files.size_bytes(df.sparkSession, f) for f in df.inputFiles()) < SPREAD_MIN_BYTES:
+    if input_bytes(df) < SPREAD_MIN_BYTES:
         return df
     return df.repartition(cores)
 

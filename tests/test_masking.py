@@ -193,8 +193,10 @@ def test_large_maps_join_through_a_bucketed_lookup(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_hot_key_lookup_is_salted_and_exact(spark, scratch):
+def test_hot_key_lookup_is_salted_and_exact(spark, scratch, monkeypatch):
     # One key holds a third of the rows; the map is treated as too large to broadcast.
+    from pallium.operators import masking
+    monkeypatch.setattr(masking, "HOT_KEY_MIN_BYTES", 0)
     parent = spark.range(1, 501).withColumnRenamed("id", "pk")
     child = spark.range(0, 6000).selectExpr("id as row", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 500 + 1 END as fk")
     links = [ForeignKey(1, "c", "fk", "p", "pk")]
@@ -207,6 +209,7 @@ def test_hot_key_lookup_is_salted_and_exact(spark, scratch):
         out = m.masked_frame("c")
         rows = out.collect()
         assert len(rows) == 6000 and len({r.row for r in rows}) == 6000
+        assert masking.hot_keys(child, "fk") == [7]
         pairs = dict(m.stable_shuffle("c", "fk").pairs.collect())
         raw = {r.row: r.fk for r in child.collect()}
         assert all(r.fk == pairs[raw[r.row]] for r in rows)
