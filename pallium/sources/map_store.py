@@ -16,8 +16,10 @@ maps of any type share one layout; readers cast back to the column type.
 Every write goes to a new ``attempt=<batch>-<id>`` folder and only counts once
 Spark's ``_SUCCESS`` marker is there, so a write interrupted by a crash is
 ignored and simply redone. Growing a map appends a new attempt holding only
-values not mapped yet; existing pairs are never rewritten. One writer per map
-at a time is assumed.
+values not mapped yet; existing pairs are never rewritten. :meth:`MapStore.compact`
+rewrites a map grown in many small attempts into one; the compacted attempt
+supersedes the attempts it covers, which stay on disk until removed by the
+store's owner. One writer per map at a time is assumed.
 """
 
 from __future__ import annotations
@@ -46,6 +48,10 @@ def scoped_name(table: str, column: str) -> str:
     return f"scoped:{table}.{column}"
 
 
+def _batch_of(attempt: str) -> int:
+    return int(attempt.split("=", 1)[1].split("-", 1)[0])
+
+
 def _escape(text: str) -> str:
     return re.sub(r"[^A-Za-z0-9._-]", lambda m: "".join(f"%{b:02X}" for b in m.group(0).encode()), text)
 
@@ -72,20 +78,35 @@ class MapStore:
         raise ValueError(f"unknown map kind in {name!r}")
 
     def attempts(self, name: str) -> list[str]:
-        """Committed attempt folders of a map, oldest batch first."""
+        """Committed attempt folders that hold the map's pairs, oldest batch first.
+
+        When a compacted attempt exists, the latest one replaces every attempt
+        up to its batch.
+        """
         base = self.folder(name)
-        out = []
-        for sub in files.subfolders(self.spark, base):
-            if sub.startswith("attempt=") and files.committed(self.spark, f"{base}/{sub}"):
-                out.append(f"{base}/{sub}")
-        return out
+        done = [sub for sub in files.subfolders(self.spark, base)
+                if sub.startswith("attempt=") and files.committed(self.spark, f"{base}/{sub}")]
+        compacted = [sub for sub in done if "-compact-" in sub]
+        if compacted:
+            last = max(compacted, key=lambda sub: (_batch_of(sub), sub))
+            done = [last] + [sub for sub in done if "-compact-" not in sub and _batch_of(sub) > _batch_of(last)]
+        return [f"{base}/{sub}" for sub in sorted(done, key=lambda sub: (_batch_of(sub), sub))]
 
     def has(self, name: str) -> bool:
         return bool(self.attempts(name))
 
     def last_batch(self, name: str) -> int:
-        batches = [int(a.rsplit("attempt=", 1)[1].split("-", 1)[0]) for a in self.attempts(name)]
-        return max(batches, default=0)
+        return max((_batch_of(a.rsplit("/", 1)[1]) for a in self.attempts(name)), default=0)
+
+    def compact(self, name: str) -> str | None:
+        """Rewrite a map held in several attempts as one attempt; pairs and batches are unchanged."""
+        attempts = self.attempts(name)
+        if len(attempts) <= 1:
+            return None
+        batch = max(_batch_of(a.rsplit("/", 1)[1]) for a in attempts)
+        target = f"{self.folder(name)}/attempt={batch:06d}-compact-{uuid.uuid4().hex[:12]}"
+        self.spark.read.parquet(*attempts).select(*PAIR_COLUMNS).write.mode("errorifexists").parquet(target)
+        return target
 
     def read(self, name: str) -> DataFrame | None:
         """The pairs of a map as text, or None when the map was never written."""

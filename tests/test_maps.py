@@ -87,3 +87,21 @@ def test_typed_pairs_round_trip(spark):
                                  "fromvalue string, tovalue string")
     row = typed_pairs(text, parse_declared("datetime").spark_type).first()
     assert str(row.fromvalue) == "2019-01-01 10:00:00.500000"
+
+
+def test_compaction_keeps_pairs_and_batches(spark, scratch):
+    store = MapStore(spark, scratch)
+    declared = parse_declared("int")
+    name = global_name("int")
+    for batch, values in enumerate([[1, 2], [3], [4, 5]], start=1):
+        extend_map(store, name, spark.createDataFrame([(v,) for v in values], "value int"), declared,
+                   "salt", batch)
+    before = sorted(map(tuple, store.read(name).collect()))
+    assert len(store.attempts(name)) == 3
+    assert store.compact(name) is not None
+    assert len(store.attempts(name)) == 1
+    assert sorted(map(tuple, store.read(name).collect())) == before
+    extend_map(store, name, spark.createDataFrame([(5,), (6,)], "value int"), declared, "salt")
+    after = sorted(map(tuple, store.read(name).collect()))
+    assert len(after) == 6 and store.last_batch(name) == 4 and len(store.attempts(name)) == 2
+    assert store.compact(name) is not None and sorted(map(tuple, store.read(name).collect())) == after
