@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -244,7 +245,7 @@ class DatabaseMasker:
         m = self.mask(table)
         if m is None:
             return None
-        obs = Observation(f"left_out_{table}")
+        obs = Observation(f"published_{table}_{uuid.uuid4().hex[:8]}")
         out = finish(m, obs)
         path = f"{out_root.rstrip('/')}/{table}_masked"
         out.write.mode("errorifexists").parquet(path)
