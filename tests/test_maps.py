@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from pallium.functions.declared import parse_declared
 from pallium.operators.maps import apply_map, bulk_pairs, extend_map, typed_pairs
