@@ -70,6 +70,44 @@ WITH kept AS (
 SELECT table_name, CAST(row_count AS BIGINT) AS row_count, columns FROM kept
 """
 
+LEFT_OUT_SQL = """
+WITH kept AS (
+  SELECT 'business_entity' AS table_name, count(*) AS input_rows, count(*) AS published_rows
+  FROM business_entity
+  UNION ALL
+  SELECT 'employee', count(*),
+         count(*) FILTER (WHERE business_entity_id IN (SELECT business_entity_id FROM business_entity))
+  FROM employee
+  UNION ALL
+  SELECT 'sales_person', count(*),
+         count(*) FILTER (WHERE business_entity_id IN (SELECT business_entity_id FROM employee))
+  FROM sales_person
+  UNION ALL
+  SELECT 'retail_store', count(*),
+         count(*) FILTER (WHERE business_entity_id IN (SELECT business_entity_id FROM business_entity)
+                          AND (sales_person_id IS NULL
+                               OR sales_person_id IN (SELECT business_entity_id FROM sales_person)))
+  FROM retail_store
+  UNION ALL
+  SELECT 'work_shift', count(*), count(*) FROM work_shift
+  UNION ALL
+  SELECT 'employee_department_history', count(*),
+         count(*) FILTER (WHERE business_entity_id IN (SELECT business_entity_id FROM employee)
+                          AND shift_id IN (SELECT shift_id FROM work_shift))
+  FROM employee_department_history
+  UNION ALL
+  SELECT 'special_offer', count(*), count(*) FROM special_offer
+  UNION ALL
+  SELECT 'sales_order', count(*),
+         count(*) FILTER (WHERE (customer_store_id IS NULL
+                                 OR customer_store_id IN (SELECT business_entity_id FROM retail_store))
+                          AND (sales_person_id IS NULL
+                               OR sales_person_id IN (SELECT business_entity_id FROM sales_person)))
+  FROM sales_order
+)
+SELECT table_name, input_rows, published_rows, input_rows - published_rows AS left_out_rows FROM kept
+"""
+
 
 def publish_view(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Mask and write one table under policy ``standard``; return the written copy."""

@@ -43,6 +43,7 @@ CASES = [
     (columns.policy_column_projection, columns.POLICY_COLUMN_PROJECTION_SQL),
     (views.quarantine_unmatched_rows, views.QUARANTINE_SQL),
     (views.publish_masked_copies, views.PUBLISHED_ROW_COUNTS_SQL),
+    (views.masking_left_out_report, views.LEFT_OUT_SQL),
     (reports.mask_rules_summary, reports.MASK_RULES_SUMMARY_SQL),
     (reports.fk_orphan_profile, reports.FK_ORPHAN_PROFILE_SQL),
     (reports.frequency_leak_report, reports.FREQUENCY_LEAK_SQL),
