@@ -66,6 +66,37 @@ FROM child c LEFT JOIN p ON p.link_no = c.link_no AND p.k = CAST(c.k AS BIGINT)
 GROUP BY c.link_no
 """
 
+VALIDATE_FK_LINKS_SQL = """
+WITH data_tables AS (
+  SELECT * FROM (VALUES ('business_entity'), ('employee'), ('sales_person'), ('retail_store'),
+                        ('employee_department_history'), ('work_shift'), ('special_offer'),
+                        ('sales_order')) AS t(name)
+), cols AS (
+  SELECT table_name, column_name FROM information_schema.columns
+  WHERE table_name IN (SELECT name FROM data_tables)
+), checks AS (
+  SELECT link_no, referencing_table AS rt, referencing_column AS rc,
+         referenced_table AS pt, referenced_column AS pc,
+         (referencing_column LIKE '%,%' OR referenced_column LIKE '%,%') AS composite,
+         (referencing_table NOT IN (SELECT name FROM data_tables)
+          OR referenced_table NOT IN (SELECT name FROM data_tables)) AS unknown_table,
+         (NOT EXISTS (SELECT 1 FROM cols WHERE table_name = referencing_table AND column_name = referencing_column)
+          OR NOT EXISTS (SELECT 1 FROM cols WHERE table_name = referenced_table AND column_name = referenced_column))
+           AS unknown_column
+  FROM fk_links
+)
+SELECT c.link_no,
+       CASE WHEN c.composite THEN 'composite'
+            WHEN c.unknown_table THEN 'unknown_table'
+            WHEN c.unknown_column THEN 'unknown_column'
+            WHEN EXISTS (SELECT 1 FROM checks e WHERE e.link_no < c.link_no AND e.rt = c.rt AND e.rc = c.rc
+                         AND e.pt = c.pt AND e.pc = c.pc) THEN 'repeated'
+            WHEN EXISTS (SELECT 1 FROM checks e WHERE e.link_no < c.link_no AND e.rt = c.rt AND e.rc = c.rc
+                         AND NOT e.composite AND NOT e.unknown_table AND NOT e.unknown_column) THEN 'conflict'
+            ELSE 'ok' END AS status
+FROM checks c
+"""
+
 FREQUENCY_LEAK_SQL = """
 WITH vals AS (
   SELECT 'employee' AS table_name, 'business_entity_id' AS column_name, CAST(business_entity_id AS VARCHAR) AS v FROM employee

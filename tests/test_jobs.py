@@ -45,6 +45,7 @@ CASES = [
     (views.publish_masked_copies, views.PUBLISHED_ROW_COUNTS_SQL),
     (views.masking_left_out_report, views.LEFT_OUT_SQL),
     (reports.mask_rules_summary, reports.MASK_RULES_SUMMARY_SQL),
+    (reports.validate_fk_links, reports.VALIDATE_FK_LINKS_SQL),
     (reports.fk_orphan_profile, reports.FK_ORPHAN_PROFILE_SQL),
     (reports.frequency_leak_report, reports.FREQUENCY_LEAK_SQL),
     (reports.hot_value_report, reports.HOT_VALUE_SQL),
