@@ -108,6 +108,115 @@ WITH kept AS (
 SELECT table_name, input_rows, published_rows, input_rows - published_rows AS left_out_rows FROM kept
 """
 
+# NULLs left in NOT NULL columns of policy standard: random and default columns have
+# none; every other kept column keeps the NULLs of the rows that are published.
+NOT_NULL_VIOLATIONS_SQL = """
+WITH
+  k_business_entity AS (SELECT * FROM business_entity),
+  k_employee AS (SELECT * FROM employee WHERE business_entity_id IN (SELECT business_entity_id FROM business_entity)),
+  k_sales_person AS (SELECT * FROM sales_person WHERE business_entity_id IN (SELECT business_entity_id FROM employee)),
+  k_retail_store AS (SELECT * FROM retail_store WHERE business_entity_id IN (SELECT business_entity_id FROM business_entity) AND (sales_person_id IS NULL OR sales_person_id IN (SELECT business_entity_id FROM sales_person))),
+  k_work_shift AS (SELECT * FROM work_shift),
+  k_employee_department_history AS (SELECT * FROM employee_department_history WHERE business_entity_id IN (SELECT business_entity_id FROM employee) AND shift_id IN (SELECT shift_id FROM work_shift)),
+  k_special_offer AS (SELECT * FROM special_offer),
+  k_sales_order AS (SELECT * FROM sales_order WHERE (customer_store_id IS NULL OR customer_store_id IN (SELECT business_entity_id FROM retail_store)) AND (sales_person_id IS NULL OR sales_person_id IN (SELECT business_entity_id FROM sales_person)))
+SELECT 'business_entity', 'business_entity_id', count(*) FILTER (WHERE business_entity_id IS NULL) FROM k_business_entity
+UNION ALL
+SELECT 'business_entity' AS table_name, 'rowguid' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'business_entity', 'modified_date', count(*) FILTER (WHERE modified_date IS NULL) FROM k_business_entity
+UNION ALL
+SELECT 'employee', 'business_entity_id', count(*) FILTER (WHERE business_entity_id IS NULL) FROM k_employee
+UNION ALL
+SELECT 'employee' AS table_name, 'birth_date' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'employee', 'marital_status', count(*) FILTER (WHERE marital_status IS NULL) FROM k_employee
+UNION ALL
+SELECT 'employee', 'gender', count(*) FILTER (WHERE gender IS NULL) FROM k_employee
+UNION ALL
+SELECT 'employee', 'salaried_flag', count(*) FILTER (WHERE salaried_flag IS NULL) FROM k_employee
+UNION ALL
+SELECT 'employee' AS table_name, 'vacation_hours' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'employee', 'sick_leave_hours', count(*) FILTER (WHERE sick_leave_hours IS NULL) FROM k_employee
+UNION ALL
+SELECT 'employee' AS table_name, 'current_flag' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'employee' AS table_name, 'rowguid' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'employee' AS table_name, 'modified_date' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'sales_person', 'business_entity_id', count(*) FILTER (WHERE business_entity_id IS NULL) FROM k_sales_person
+UNION ALL
+SELECT 'sales_person', 'bonus', count(*) FILTER (WHERE bonus IS NULL) FROM k_sales_person
+UNION ALL
+SELECT 'sales_person', 'commission_pct', count(*) FILTER (WHERE commission_pct IS NULL) FROM k_sales_person
+UNION ALL
+SELECT 'sales_person' AS table_name, 'sales_ytd' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'sales_person', 'modified_date', count(*) FILTER (WHERE modified_date IS NULL) FROM k_sales_person
+UNION ALL
+SELECT 'retail_store', 'business_entity_id', count(*) FILTER (WHERE business_entity_id IS NULL) FROM k_retail_store
+UNION ALL
+SELECT 'retail_store' AS table_name, 'name' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'retail_store' AS table_name, 'rowguid' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'retail_store', 'modified_date', count(*) FILTER (WHERE modified_date IS NULL) FROM k_retail_store
+UNION ALL
+SELECT 'work_shift', 'shift_id', count(*) FILTER (WHERE shift_id IS NULL) FROM k_work_shift
+UNION ALL
+SELECT 'work_shift', 'name', count(*) FILTER (WHERE name IS NULL) FROM k_work_shift
+UNION ALL
+SELECT 'work_shift', 'start_time', count(*) FILTER (WHERE start_time IS NULL) FROM k_work_shift
+UNION ALL
+SELECT 'work_shift' AS table_name, 'end_time' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'employee_department_history', 'business_entity_id', count(*) FILTER (WHERE business_entity_id IS NULL) FROM k_employee_department_history
+UNION ALL
+SELECT 'employee_department_history', 'department_id', count(*) FILTER (WHERE department_id IS NULL) FROM k_employee_department_history
+UNION ALL
+SELECT 'employee_department_history', 'shift_id', count(*) FILTER (WHERE shift_id IS NULL) FROM k_employee_department_history
+UNION ALL
+SELECT 'employee_department_history', 'start_date', count(*) FILTER (WHERE start_date IS NULL) FROM k_employee_department_history
+UNION ALL
+SELECT 'special_offer' AS table_name, 'special_offer_id' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'special_offer', 'discount_pct', count(*) FILTER (WHERE discount_pct IS NULL) FROM k_special_offer
+UNION ALL
+SELECT 'special_offer', 'category', count(*) FILTER (WHERE category IS NULL) FROM k_special_offer
+UNION ALL
+SELECT 'special_offer', 'start_date', count(*) FILTER (WHERE start_date IS NULL) FROM k_special_offer
+UNION ALL
+SELECT 'special_offer', 'min_qty', count(*) FILTER (WHERE min_qty IS NULL) FROM k_special_offer
+UNION ALL
+SELECT 'sales_order', 'sales_order_id', count(*) FILTER (WHERE sales_order_id IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'revision_number', count(*) FILTER (WHERE revision_number IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'order_date', count(*) FILTER (WHERE order_date IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'status', count(*) FILTER (WHERE status IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'online_order_flag', count(*) FILTER (WHERE online_order_flag IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'special_offer_id', count(*) FILTER (WHERE special_offer_id IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'account_number', count(*) FILTER (WHERE account_number IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'sub_total', count(*) FILTER (WHERE sub_total IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'tax_amt', count(*) FILTER (WHERE tax_amt IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'freight', count(*) FILTER (WHERE freight IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order', 'total_due', count(*) FILTER (WHERE total_due IS NULL) FROM k_sales_order
+UNION ALL
+SELECT 'sales_order' AS table_name, 'rowguid' AS column_name, CAST(0 AS BIGINT) AS null_count
+UNION ALL
+SELECT 'sales_order', 'modified_date', count(*) FILTER (WHERE modified_date IS NULL) FROM k_sales_order
+"""
+
 
 def publish_view(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Mask and write one table under policy ``standard``; return the written copy."""

@@ -44,6 +44,7 @@ CASES = [
     (views.quarantine_unmatched_rows, views.QUARANTINE_SQL),
     (views.publish_masked_copies, views.PUBLISHED_ROW_COUNTS_SQL),
     (views.masking_left_out_report, views.LEFT_OUT_SQL),
+    (views.masked_not_null_violations, views.NOT_NULL_VIOLATIONS_SQL),
     (reports.mask_rules_summary, reports.MASK_RULES_SUMMARY_SQL),
     (reports.validate_fk_links, reports.VALIDATE_FK_LINKS_SQL),
     (reports.fk_orphan_profile, reports.FK_ORPHAN_PROFILE_SQL),
