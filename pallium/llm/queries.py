@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pallium.config import run_folder
 from pallium.llm import language_id, toxicity
 from pallium.llm.decontamination import contamination
+from pallium.llm.jaccard_join import near_copies
 from pallium.llm.line_dedup import LineIndex
 from pallium.llm.mixing import mixture
 from pallium.llm.tables import id_fold, read
@@ -77,3 +78,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest vectors of every 50th one, by inner product of components in 256ths."""
     vectors = scaled_to_integers(read(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
     return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, vector="embedding")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 75 % of their 5-word shingles."""
+    return near_copies(read(spark, folder, "documents"), words=5, percent=75)
