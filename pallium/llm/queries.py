@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pallium.config import run_folder
-from pallium.llm import language_id, toxicity
+from pallium.llm import language_id, lm_scoring, toxicity
 from pallium.llm.decontamination import contamination
 from pallium.llm.jaccard_join import near_copies
 from pallium.llm.line_dedup import LineIndex
@@ -83,3 +83,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 75 % of their 5-word shingles."""
     return near_copies(read(spark, folder, "documents"), words=5, percent=75)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model trained on the same corpus."""
+    docs = read(spark, folder, "documents")
+    return lm_scoring.pseudo_likelihoods(docs, lm_scoring.train(docs))
