@@ -32,7 +32,7 @@ MASK = 0xA282EAD8
 HEAD, CHECK = struct.Struct("<Q"), struct.Struct("<I")
 INDEX = "file string, offset long, length long, doc_id {id_type}, n_tokens long"
 #: Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def masked_check(data: bytes) -> bytes:
@@ -55,37 +55,63 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
 class Encoder:
-    """Whole texts to token ids, word by word, for tokenizers that drop the blanks between words.
+    """Whole texts to token ids for tokenizers that lower-case and drop the blanks between words.
 
     Tokens of such a tokenizer never reach over a blank, so a text's ids are those
-    of its words in order, and frequent words are looked up instead of encoded.
+    of its words in order, and known words are looked up. New words are encoded
+    many at a time, with a mark between them that has an id of its own.
     """
 
+    MARK = b"~"
+
     def __init__(self, definition: str, id_bytes: int, end_id: int):
-        self.tokenizer = _tokenizer(definition)
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype(f"<u{id_bytes}")
         self.end = np.array([end_id], self.dtype).tobytes()
+        self.mark = int(self._ids(self.MARK)[0])
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: bytes) -> np.ndarray:
+        # The fast call leaves out the offsets of tokens in the text.
+        found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found[0].ids, self.dtype)
+
     def encode(self, text: bytes) -> bytes:
-        words, known = text.split(), self.known
-        new = [w for w in set(words) if w not in known]
+        if b"<|" in text:  # may hold the name of a special token, which has to keep its case
+            return self._ids(text).tobytes() + self.end
+        words, known = text.lower().split(), self.known
+        new = {w for w in words if w not in known}
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set(words)
         if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, self.dtype).tobytes() for e in found), strict=True))
+            self._learn(new)
         return b"".join([known[w] for w in words]) + self.end
 
+    def _learn(self, new: set[bytes]) -> None:
+        known = self.known
+        # A stop or comma after a letter or digit is a token apart.
+        closed = [w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()]
+        plain = [w for w in (new.difference(closed) | {w[:-1] for w in closed} | {b".", b","})
+                 if w not in known]
+        marked = [w for w in plain if self.MARK in w]
+        known.update((w, self._ids(w).tobytes()) for w in marked)
+        plain = [w for w in plain if self.MARK not in w]
+        ids = self._ids(b" ~ ".join(plain)) if plain else np.empty(0, self.dtype)
+        ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * self.dtype.itemsize
+        data, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends.tolist(), strict=bool(plain)):
+            known[word] = data[start:end]
+            start = end + self.dtype.itemsize
+        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in closed)
+
+
+#: One per worker process, so that later tasks know the words of earlier ones.
+_encoder = lru_cache(maxsize=1)(Encoder)
+
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                         doc_id: str = "doc_id", text: str = "text", id_bytes: int = 2) -> DataFrame:
@@ -106,7 +132,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:")
                                              else f"file://{os.path.abspath(folder)}")
         path, offset, out = f"{root}/records-{uuid.uuid4().hex}.bin", 0, None
-        encoder = Encoder(definition.value, id_bytes, end_id)
+        encoder = _encoder(definition.value, id_bytes, end_id)
         try:
             for batch in batches:
                 if out is None:
