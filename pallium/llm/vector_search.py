@@ -1,10 +1,10 @@
 """Exact nearest vectors by inner product, with the threshold algorithm.
 
-Each block of vectors keeps one list per dimension, sorted by value. A query walks
-all lists at once from the end that suits the sign of its component. What stands
-at the current depth bounds the score of every vector not met yet; the walk stops
-once that bound can't beat the k-th best score. Queries and vectors meet in pairs
-of blocks, so neither side has to fit in one task.
+Each block of vectors keeps one list per dimension, sorted by value. The queries of
+a block walk all lists together, from both ends, and score the vectors they meet.
+What stands at the current depth bounds a query's score with every vector not met
+yet; the query stops once that bound can't beat its k-th best score. Queries and
+vectors meet in pairs of blocks, so neither side has to fit in one task.
 """
 
 from __future__ import annotations
@@ -16,44 +16,48 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 8192
 FIRST_DEPTH = 32
+#: Queries that walk together.
+TOGETHER = 256
 
 
 class SortedLists:
-    """Vectors of one block with their per-dimension lists. ``ids`` ascend."""
+    """Vectors of one block with their per-dimension lists."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable").T
-
-    def top(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors but ``skip``; equal scores in order of id."""
-        n, dims = len(self.ids), np.flatnonzero(query)
-        lists = np.where((query[dims] > 0)[:, None], self.lists[dims, ::-1], self.lists[dims])
-        met = np.zeros(n, bool)
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        start, depth = 0, FIRST_DEPTH
-        while True:
-            if start < n and len(dims):
-                reached = np.zeros(n, bool)
-                reached[lists[:, start:depth].ravel()] = True
-            else:
-                reached = np.ones(n, bool)
+        self.lists = np.argsort(self.vectors, axis=0, kind="stable")
+
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query id, id, score) of each query's ``k`` best vectors but its own; equal scores prefer small ids."""
+        n, dims = self.vectors.shape
+        none = np.iinfo(np.int64).min
+        # Score and place in one number: of equal scores, the earlier vector is larger.
+        best = np.full((len(queries), k), none)
+        own = np.searchsorted(self.ids, query_ids)
+        own[self.ids[np.minimum(own, n - 1)] != query_ids] = n
+        active, met, start, depth = np.arange(len(queries)), np.zeros(n, bool), 0, FIRST_DEPTH
+        while len(active) and start < n:
+            depth = min(depth, n)
+            reached = np.zeros(n, bool)
+            reached[self.lists[start:depth]] = True
+            reached[self.lists[n - depth:n - start]] = True
             new = np.flatnonzero(reached & ~met)
-            met |= reached
-            if skip is not None:
-                new = new[self.ids[new] != skip]
-            best = np.concatenate((best, new))
-            scores = np.concatenate((scores, self.vectors[new] @ query))
-            first = np.lexsort((self.ids[best], -scores))[:k]
-            best, scores = best[first], scores[first]
-            if met.all():
-                break
-            bound = query[dims] @ self.vectors[lists[:, min(depth, n) - 1], dims]
-            if len(best) == k and scores[-1] > bound:
-                break
-            start, depth = depth, depth * 2
-        return self.ids[best], scores
+            met[new] = True
+            scores = (queries[active] @ self.vectors[new].T).astype(np.int64) * n - new
+            scores[own[active][:, None] == new] = none
+            both = np.concatenate((best[active], scores), axis=1)
+            best[active] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+            at = np.arange(dims)
+            bound = np.maximum(queries[active] * self.vectors[self.lists[n - depth], at],
+                               queries[active] * self.vectors[self.lists[depth - 1], at]).sum(1)
+            worst = best[active].min(1)
+            active = active[(worst == none) | (-(-worst // n) <= bound)]
+            start, depth = depth, depth * 4
+        rows, columns = np.nonzero(best != none)
+        found = best[rows, columns]
+        scores = -(-found // n)
+        return query_ids[rows], self.ids[scores * n - found], scores
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_id",
@@ -82,17 +86,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "v
     schema = "query_id long, vec_id long, score long"
 
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        found: list[tuple[int, np.ndarray, np.ndarray]] = []
+        found = [(np.empty(0, np.int64),) * 3]
         if rows.num_rows and asked.num_rows:
             (ids, held), (query_ids, wanted) = (
                 (t.column("id").to_numpy(), t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1))
                 for t in (rows, asked))
             lists = SortedLists(ids, held)
-            found = [(q, *lists.top(v.astype(np.float64), k, q)) for q, v in zip(query_ids, wanted, strict=True)]
-        return pa.table({
-            "query_id": pa.array([q for q, ids, _ in found for _ in ids], pa.int64()),
-            "vec_id": pa.array([i for _, ids, _ in found for i in ids], pa.int64()),
-            "score": pa.array([int(s) for _, _, scores in found for s in scores], pa.int64())})
+            found += [lists.top(query_ids[i:i + TOGETHER], wanted[i:i + TOGETHER].astype(np.float64), k)
+                      for i in range(0, len(query_ids), TOGETHER)]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     near = dealt(all_rows, "block", blocks, "pack", packs).groupBy(*keys).cogroup(
         dealt(asked, "pack", packs, "block", blocks).groupBy(*keys)).applyInArrow(search, schema)
