@@ -27,6 +27,8 @@ BITS = 20
 MAX_ROWS_PER_CLASS = 6000
 #: Standard errors that a log-count ratio must lie from 0.
 SIGNIFICANT = 3.5
+#: N-grams that get a weight, at most; those whose ratio is surest.
+MAX_FEATURES = 8000
 
 
 @dataclass(frozen=True)
@@ -86,8 +88,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
     clean, toxic = docs_with + 0.5
     ratio = np.log(toxic / (n[1] + 1) / (clean / (n[0] + 1)))
-    ratio[np.abs(ratio) < SIGNIFICANT * np.sqrt(1 / toxic + 1 / clean) * (docs_with.sum(0) >= 4)] = 0
-    ratio[docs_with.sum(0) < 4] = 0
+    sure = np.abs(ratio) / np.sqrt(1 / toxic + 1 / clean)
+    sure[docs_with.sum(0) < 4] = 0
+    least = max(SIGNIFICANT, np.partition(sure, -MAX_FEATURES)[-MAX_FEATURES])
+    ratio[sure < least] = 0
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     held = found.column("held").combine_chunks()
     target = found.column("label").to_numpy().astype(np.float64)
     lengths = np.diff(held.offsets.to_numpy())
-    scaled, bias = _logistic(np.repeat(np.arange(len(target)), lengths), held.flatten().to_numpy(), target, ratio)
+    scaled, bias = _logistic(np.repeat(np.arange(len(target), dtype=np.int32), lengths), held.flatten().to_numpy(), target, ratio)
     # The classes were cut to a bound apart; the bias gets their true odds back.
     bias += np.log(totals[1] / totals[0]) - np.log(n[1] / n[0])
     return ToxicityModel((scaled * ratio).astype(np.float32), float(bias))
