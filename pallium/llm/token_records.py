@@ -109,8 +109,10 @@ class Encoder:
         known.update((w, known[w[:-1]] + known[w[-1:]]) for w in closed)
 
 
-#: One per worker process, so that later tasks know the words of earlier ones.
-_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _encoder(definition: str, id_bytes: int, end_id: int) -> Encoder:
+    """One per worker process, so that later tasks know the words of earlier ones."""
+    return Encoder(definition, id_bytes, end_id)
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
