@@ -23,6 +23,10 @@ DATA_TABLES = ("business_entity", "employee", "sales_person", "retail_store",
 
 STANDARD_POLICY = "standard"
 
+# Shuffled columns whose masked copies must hold every value as often as the originals do.
+KEEP_COUNTS = (("special_offer", "category"), ("special_offer", "min_qty"),
+               ("sales_person", "commission_pct"), ("work_shift", "name"))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -55,5 +59,5 @@ def database_masker(spark: SparkSession, data_dir: str, job: str, *,
     rules = rules_from_table(read_table(spark, data_dir, "mask_rules"), policy)
     links = links_from_table(read_table(spark, data_dir, "fk_links"))
     masker = DatabaseMasker(spark, tables, rules, links, settings, store, resolve=resolve,
-                            unmatched=unmatched)
+                            unmatched=unmatched, keep_counts=KEEP_COUNTS)
     return masker, folder

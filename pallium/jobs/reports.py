@@ -226,7 +226,7 @@ def fk_orphan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         orphan = F.col("k").isNotNull() & F.col("known").isNull()
         frames.append(per_key.join(known, "k", "left").agg(
             F.lit(link.link_no).alias("link_no"),
-            F.sum("n").cast("long").alias("child_rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("child_rows"),
             F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
             F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
             F.count_if(orphan).cast("long").alias("orphan_values")))

@@ -35,6 +35,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,14 +63,12 @@ class MissingDefault(ValueError):
 class Lookup:
     """A map used for a lookup: ``fromvalue, tovalue``, and whether its size is known to be small.
 
-    ``small`` is True when the map was measured below the broadcast limit; when
-    False or unknown, Spark's own size checks choose the join. ``bucketed``, when
-    present, is the same map read as a table bucketed by ``fromvalue``.
+    ``small`` is True when the map was measured below the broadcast limit; any
+    other map is joined by a shuffle that spreads hot and NULL keys.
     """
 
     pairs: DataFrame
     small: bool | None = None
-    bucketed: DataFrame | None = None
 
 
 # Keys holding more rows than half a join partition's share (but at least this
@@ -78,12 +77,6 @@ class Lookup:
 HOT_KEY_SHARE = 1e-4
 # A hot key's rows are spread over this many join partitions.
 HOT_KEY_SPREAD = 32
-# Tables read from less input than this are joined without a hot-key check.
-HOT_KEY_MIN_BYTES = 64 * 1024 * 1024
-
-
-def input_bytes(df: DataFrame) -> int:
-    return sum(files.size_bytes(df.sparkSession, f) for f in df.inputFiles())
 
 
 def hot_keys(df: DataFrame, column: str) -> list:
@@ -107,26 +100,22 @@ def hot_keys(df: DataFrame, column: str) -> list:
 
 def lookup_join(base: DataFrame, source: DataFrame, column: str, lookup: Lookup,
                 f_name: str, t_name: str) -> DataFrame:
-    """Left-join ``base`` to a map on ``column``, choosing the join by the map's size and the key's skew.
+    """Left-join ``base`` to a map on ``column``, choosing the join by the map's size.
 
-    Small maps are broadcast. For larger maps the key column is sketched first:
-    with hot keys, their rows get a salt spreading them over HOT_KEY_SPREAD
-    partitions and only their map rows are replicated per salt; without hot keys
-    the bucketed copy of the map is used, so only ``base`` is shuffled.
+    Small maps are broadcast. For all others, the rows of NULL keys and of hot keys
+    get a salt that spreads them over HOT_KEY_SPREAD partitions, and only the map
+    rows of hot keys are repeated per salt. The salt is a hash of the row's values,
+    so a task that runs again after a loss deals the same rows alike. Hot keys of a
+    stream aren't known before its data; its NULL keys are spread all the same.
     """
     c = F.col(quote(column))
     side = lookup.pairs.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
     if lookup.small:
         return base.join(F.broadcast(side), c == F.col(f_name), "left")
-    hot = ([] if base.isStreaming or input_bytes(source) < HOT_KEY_MIN_BYTES
-           else hot_keys(source, column))
-    if not hot:
-        if lookup.bucketed is not None:
-            side = lookup.bucketed.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
-        return base.join(side, c == F.col(f_name), "left")
+    hot = [] if base.isStreaming else hot_keys(source, column)
     row_salt, map_salt = f"{f_name}_row_salt", f"{f_name}_map_salt"
-    salted = base.withColumn(row_salt, F.when(c.isin(hot), F.pmod(
-        F.xxhash64(F.monotonically_increasing_id()), F.lit(HOT_KEY_SPREAD))).otherwise(F.lit(0)))
+    spread_over = F.pmod(F.xxhash64(*[F.col(quote(x)) for x in base.columns]), F.lit(HOT_KEY_SPREAD))
+    salted = base.withColumn(row_salt, F.when(c.isNull() | c.isin(hot), spread_over).otherwise(F.lit(0)))
     spread_side = side.withColumn(map_salt, F.explode(
         F.when(F.col(f_name).isin(hot), F.sequence(F.lit(0), F.lit(HOT_KEY_SPREAD - 1)))
         .otherwise(F.array(F.lit(0)))))
@@ -172,25 +161,18 @@ def default_value(text: str, target: T.DataType, family: str, settings: MaskSett
     return F.expr(expr).cast(target)
 
 
-# Inputs smaller than this are masked where they are read, however few partitions they have.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input over every core when it arrives in fewer partitions.
 
     Masking is CPU work per row (hashing, text generation); an input read as one
     large file would otherwise be masked by one task. Inputs that already have at
-    least as many partitions as the cluster has cores, and small inputs, are left
-    as they are.
+    least as many partitions as the cluster has cores are left as they are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    if input_bytes(df) < SPREAD_MIN_BYTES:
-        return df
     return df.repartition(cores)
 
 
@@ -203,14 +185,30 @@ def _needs_row_id(rules: Sequence[Rule]) -> bool:
     return False
 
 
+def with_row_identity(df: DataFrame, columns: Sequence[str], row_key: Sequence[str],
+                      randomized: Sequence[str]) -> DataFrame:
+    """``columns`` of ``df`` and ``__pallium_row``, a text that tells its rows apart (see :func:`mask_table`)."""
+    wanted = [F.col(quote(c)) for c in columns]
+    if not row_key:
+        try:
+            return df.select(*wanted, F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+                             .alias("__pallium_row"))
+        except AnalysisException:
+            row_key = [c for c in df.columns if c not in randomized] or df.columns
+    return df.select(*wanted, F.sha2(row_text([(c, df.schema[c].dataType) for c in row_key]), 256)
+                     .alias("__pallium_row"))
+
+
 def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskSettings,
                shuffles: ShuffleSource | None = None, unmatched: str = "leave_out",
                row_key: Sequence[str] | None = None,
                carry: Sequence[str] = ()) -> MaskedTable | None:
     """Mask ``df`` (table ``table``) under ``rules``; None when every column is omitted.
 
-    ``row_key`` names the columns a Random draw is keyed by; by default the whole
-    row, so identical rows delivered twice are masked identically. ``unmatched``
+    ``row_key`` names the columns a Random draw is keyed by; by default it is the
+    row's place in its file, which says nothing about the row's values. Frames that
+    don't come straight from files are keyed by the columns that no rule
+    randomizes. ``unmatched``
     says what happens to a row whose shuffled key is missing from its domain:
     ``leave_out`` (the row is left out and counted in ``left_out``), ``null``,
     ``drop`` (NULL keys are dropped too) or ``error``. ``carry`` names original
@@ -229,12 +227,12 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
         if r.anonymization == DEFAULT and r.default is None and catalog_default(fields[r.column]) is None:
             raise MissingDefault(f"rule {r.rule_no}: {table}.{r.column} has no default to apply")
 
-    base = spread(df)
+    base = df.select(*[F.col(quote(c)) for c in dict.fromkeys([r.column for r in kept] + list(carry))])
     row_id = F.col("__pallium_row")
     if _needs_row_id(kept):
-        key_cols = list(row_key) if row_key else [f.name for f in df.schema.fields]
-        base = base.withColumn("__pallium_row", F.sha2(
-            row_text([(c, fields[c].dataType) for c in key_cols]), 256))
+        base = with_row_identity(df, [c for c in base.columns], row_key or (),
+                                 [r.column for r in kept if r.anonymization == RANDOM])
+    base = spread(base)
 
     outputs: list[Column] = []
     flags: dict[str, Column] = {}
@@ -293,9 +291,8 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
     extra = [F.col(quote(c)).alias(f"__src_{c}") for c in carry]
     if flags:
         names = list(flags)
-        reason = F.concat_ws(",", *[F.when(flags[n], F.lit(n)) for n in names])
-        if len(names) == 2:
-            reason = F.when(flags[names[0]] & flags[names[1]], F.lit("both")).otherwise(reason)
+        missed = F.array_compact(F.array(*[F.when(flags[n], F.lit(n)) for n in names]))
+        reason = F.when(F.size(missed) == 2, F.lit("both")).otherwise(F.array_join(missed, ","))
         extra.append(F.when(reason != "", reason).alias("__pallium_reason"))
     frame = base.select(*outputs, *([F.col("__pallium_orphan")] if left_out is not None else []), *extra)
     return MaskedTable(table, frame, [r.column for r in kept], left_out, flags)
@@ -323,7 +320,7 @@ def unmatched_rows(masked: MaskedTable, columns: Sequence[str]) -> DataFrame:
     """Original ``columns`` (carried) and ``reason`` of rows whose key missed its map.
 
     ``reason`` names the column whose value has no map entry, or ``both`` when
-    both of two looked-up columns miss.
+    two columns miss.
     """
     if not masked.unmatched_flags:
         return masked.frame.where(F.lit(False)).select(

@@ -20,8 +20,7 @@ count, which keeps a column's multiset of values exactly. Ranks, buckets and
 offsets are then per class; a class holding most of the domain is still spread
 over all its buckets.
 
-For a domain drawn from a large input, the distinct domain with both draws is
-computed once and checkpointed to the session's checkpoint folder, so both
+The distinct domain with both draws is computed once and checkpointed to the session's checkpoint folder, so both
 rankings read it instead of recomputing the ``distinct`` over the source table,
 and a lost executor never forces that shuffle again.
 """
@@ -35,15 +34,6 @@ from pallium.functions.keyed import canonical_text, digest, draw, quote
 
 RANK_BUCKET_BITS = 16
 
-# Domains read from less input than this are recomputed rather than checkpointed.
-CHECKPOINT_MIN_BYTES = 64 * 1024 * 1024
-
-
-def _worth_checkpointing(values: DataFrame) -> bool:
-    from pallium.sources import files
-    spark = values.sparkSession
-    return sum(files.size_bytes(spark, f) for f in values.inputFiles()) >= CHECKPOINT_MIN_BYTES
-
 
 def domain(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of a column, as a one-column frame named ``value``."""
@@ -106,19 +96,17 @@ def keyed_rank(values: DataFrame, salt: str) -> DataFrame:
     return _rank(keyed, "_h", "_bk").select("value", "rank")
 
 
-def permutation_map(values: DataFrame, salt: str, checkpoint: bool | None = None) -> DataFrame:
+def permutation_map(values: DataFrame, salt: str, checkpoint: bool = True) -> DataFrame:
     """A keyed one-to-one pairing ``fromvalue, tovalue`` of a domain with itself.
 
     ``values`` holds the distinct non-null values in column ``value`` (see
     :func:`domain`), and optionally a ``class`` column (see
     :func:`domain_by_count`) restricting pairs to values of the same class.
-    Equal salt and equal domain give equal pairs. ``checkpoint`` defaults to
-    checkpointing domains read from at least CHECKPOINT_MIN_BYTES of input.
+    Equal salt and equal domain give equal pairs. Without ``checkpoint``, both
+    rankings compute the domain anew.
     """
     classes = "class" in values.columns
     keyed = keyed_draws(values, salt)
-    if checkpoint is None:
-        checkpoint = _worth_checkpointing(values)
     if checkpoint:
         keyed = keyed.checkpoint(eager=True)
     source = _rank(keyed, "_hf", "_bf", classes).withColumnRenamed("value", "fromvalue")

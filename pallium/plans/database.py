@@ -24,7 +24,7 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -46,8 +46,6 @@ log = logging.getLogger("pallium")
 
 RESOLVE_MODES = ("own", "one_hop", "root")
 
-# Target bytes per bucket of a stored shuffle's lookup table.
-LOOKUP_BUCKET_BYTES = 64 * 1024 * 1024
 
 # Independent Spark jobs (one per map, one per table) are submitted from this many
 # driver threads at once, so small jobs overlap instead of queueing.
@@ -102,7 +100,8 @@ class DatabaseMasker:
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule],
                  links: Sequence[ForeignKey], settings: MaskSettings, store: MapStore, *,
                  resolve: str = "one_hop", unmatched: str = "leave_out",
-                 row_keys: Mapping[str, Sequence[str]] | None = None, validate: bool = True):
+                 row_keys: Mapping[str, Sequence[str]] | None = None, validate: bool = True,
+                 keep_counts: Collection[tuple[str, str]] = ()):
         if resolve not in RESOLVE_MODES:
             raise ValueError(f"resolve must be one of {RESOLVE_MODES}")
         self.spark = spark
@@ -120,6 +119,7 @@ class DatabaseMasker:
         self.resolve = resolve
         self.unmatched = unmatched
         self.row_keys = dict(row_keys or {})
+        self.keep_counts = set(keep_counts)
         self._stable: dict[tuple[str, str], Lookup] = {}
         self._fresh: dict[tuple[str, str], Lookup] = {}
         self._lock = threading.Lock()
@@ -174,19 +174,22 @@ class DatabaseMasker:
             return self._stable[dom]
 
     def _load_or_build_perm(self, dom: tuple[str, str]) -> Lookup:
+        """Read a stored shuffle, first adding the domain's values that came since it was written.
+
+        New values are shuffled among themselves, so no pair ever changes; a value
+        that comes alone keeps its place.
+        """
         name = perm_name(*dom)
         dtype = self.schemas[dom[0]][dom[1]].dataType
-        if not self.store.has(name):
-            pairs = permutation_map(domain(self.tables[dom[0]], dom[1]), perm_salt(self.settings.key, dom))
-            self.store.append(name, as_text_pairs(pairs), 1)
-        stored = self.store.read(name)
-        size = self.store.size_bytes(name)
-        typed = typed_pairs(stored, dtype).select("fromvalue", "tovalue")
-        if size <= broadcast_limit(self.spark):
-            return Lookup(typed, True)
-        buckets = min(8192, max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-                                -(-size // LOOKUP_BUCKET_BYTES)))
-        return Lookup(typed, False, self.spark.table(self.store.lookup_table(name, typed, buckets)))
+        values = domain(self.tables[dom[0]], dom[1])
+        salt, batch = perm_salt(self.settings.key, dom), 1
+        if self.store.has(name):
+            known = typed_pairs(self.store.read(name), dtype).select(F.col("fromvalue").alias("value"))
+            values, batch = values.join(known, "value", "left_anti"), self.store.last_batch(name) + 1
+        if batch == 1 or not values.isEmpty():
+            self.store.append(name, as_text_pairs(permutation_map(values, salt)), batch)
+        typed = typed_pairs(self.store.read(name), dtype).select("fromvalue", "tovalue")
+        return Lookup(typed, self.store.size_bytes(name) <= broadcast_limit(self.spark))
 
     def prepare(self, tables: Sequence[str]) -> None:
         """Build or load, concurrently, every shuffle the given tables use."""
@@ -209,9 +212,9 @@ class DatabaseMasker:
     def fresh_shuffle(self, table: str, column: str) -> Lookup:
         """This run's shuffle of a column, over its domain; one per column and run.
 
-        Over the column's own values, a value only trades places with values of
-        the same row count, so the masked column keeps its multiset of values;
-        over a parent key's values, the shuffle is uniform.
+        The shuffle is uniform. In a column of ``keep_counts``, a value only trades
+        places with values of the same row count, so the masked column keeps its
+        multiset of values; values whose count no other has stay.
         """
         with self._lock:
             lock = self._domain_locks.setdefault(("fresh", table, column), threading.Lock())
@@ -219,7 +222,7 @@ class DatabaseMasker:
             if (table, column) not in self._fresh:
                 dom = self.domain_of(table, column)
                 salt = derive_salt(self.settings.key, "shuffle", self.settings.run_id, table, column, *dom)
-                values = (domain_by_count(self.tables[table], column) if dom == (table, column)
+                values = (domain_by_count(self.tables[table], column) if (table, column) in self.keep_counts
                           else domain(self.tables[dom[0]], dom[1]))
                 self._fresh[(table, column)] = Lookup(permutation_map(values, salt), None)
             return self._fresh[(table, column)]

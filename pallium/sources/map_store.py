@@ -24,7 +24,6 @@ store's owner. One writer per map at a time is assumed.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import uuid
 
@@ -80,16 +79,16 @@ class MapStore:
     def attempts(self, name: str) -> list[str]:
         """Committed attempt folders that hold the map's pairs, oldest batch first.
 
-        When a compacted attempt exists, the latest one replaces every attempt
-        up to its batch.
+        A compacted attempt replaces exactly the attempts it was made from, which
+        are listed beside it.
         """
         base = self.folder(name)
         done = [sub for sub in files.subfolders(self.spark, base)
                 if sub.startswith("attempt=") and files.committed(self.spark, f"{base}/{sub}")]
-        compacted = [sub for sub in done if "-compact-" in sub]
-        if compacted:
-            last = max(compacted, key=lambda sub: (_batch_of(sub), sub))
-            done = [last] + [sub for sub in done if "-compact-" not in sub and _batch_of(sub) > _batch_of(last)]
+        lists = [f"{base}/covered-{sub.rpartition('-')[2]}" for sub in done if "-compact-" in sub]
+        if lists:
+            covered = {r.value for r in self.spark.read.text(lists).collect()}
+            done = [sub for sub in done if sub not in covered]
         return [f"{base}/{sub}" for sub in sorted(done, key=lambda sub: (_batch_of(sub), sub))]
 
     def has(self, name: str) -> bool:
@@ -104,7 +103,10 @@ class MapStore:
         if len(attempts) <= 1:
             return None
         batch = max(_batch_of(a.rsplit("/", 1)[1]) for a in attempts)
-        target = f"{self.folder(name)}/attempt={batch:06d}-compact-{uuid.uuid4().hex[:12]}"
+        run = uuid.uuid4().hex[:12]
+        target = f"{self.folder(name)}/attempt={batch:06d}-compact-{run}"
+        covered = self.spark.createDataFrame([(a.rpartition("/")[2],) for a in attempts], "value string")
+        covered.coalesce(1).write.text(f"{self.folder(name)}/covered-{run}")
         self.spark.read.parquet(*attempts).select(*PAIR_COLUMNS).write.mode("errorifexists").parquet(target)
         return target
 
@@ -113,9 +115,6 @@ class MapStore:
         attempts = self.attempts(name)
         if not attempts:
             return None
-        if name.startswith("perm:"):
-            # A shuffle is written whole, once; a second committed copy is ignored.
-            attempts = attempts[:1]
         return self.spark.read.parquet(*attempts).select(*PAIR_COLUMNS)
 
     def append(self, name: str, pairs: DataFrame, batch: int) -> str:
@@ -128,43 +127,7 @@ class MapStore:
 
     def size_bytes(self, name: str) -> int:
         """Bytes the committed pairs of a map take in the store."""
-        attempts = self.attempts(name)
-        if name.startswith("perm:"):
-            attempts = attempts[:1]
-        return sum(files.size_bytes(self.spark, a) for a in attempts)
-
-    def lookup_table(self, name: str, typed: DataFrame, buckets: int) -> str:
-        """A catalog table of a map's typed pairs, bucketed and sorted by ``fromvalue``.
-
-        Joining a table against it shuffles only the table: the map is read already
-        partitioned by key, which matters for maps too large to broadcast (a
-        shuffle over the keys of a whole order table). The files are written once,
-        next to the map; the table is registered again in a new session.
-        """
-        table = "pallium_lookup_" + hashlib.sha1(f"{self.root}|{name}".encode()).hexdigest()[:16]
-        base = self.folder(name).replace(f"{self.root}/", f"{self.root}/lookup/", 1)
-        done = [f"{base}/{sub}" for sub in files.subfolders(self.spark, base)
-                if sub.startswith("attempt=") and files.committed(self.spark, f"{base}/{sub}")]
-        catalog = self.spark.catalog
-        if done:
-            if not catalog.tableExists(table):
-                schema = self.spark.read.parquet(done[0]).schema
-                n = len([f for f in files.list_files(self.spark, done[0]) if f.endswith(".parquet")])
-                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-                self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY (fromvalue) "
-                               f"SORTED BY (fromvalue) INTO {max(1, self._buckets_of(done[0], n))} BUCKETS "
-                               f"LOCATION '{done[0]}'")
-            return table
-        if catalog.tableExists(table):
-            self.spark.sql(f"DROP TABLE {table}")
-        (typed.select("fromvalue", "tovalue").write.bucketBy(buckets, "fromvalue").sortBy("fromvalue")
-         .format("parquet").option("path", f"{base}/attempt={uuid.uuid4().hex[:12]}").saveAsTable(table))
-        return table
-
-    def _buckets_of(self, path: str, n_files: int) -> int:
-        ids = {int(m.group(1)) for f in files.list_files(self.spark, path)
-               for m in [re.search(r"_(\d{5})\.c\d+\.", f)] if m}
-        return max(ids) + 1 if ids else n_files
+        return sum(files.size_bytes(self.spark, a) for a in self.attempts(name))
 
     def read_scoped(self) -> DataFrame | None:
         """Every scoped map at once, with ``tablename`` and ``columnname`` from the partition folders."""

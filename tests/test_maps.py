@@ -104,3 +104,12 @@ def test_compaction_keeps_pairs_and_batches(spark, scratch):
     after = sorted(map(tuple, store.read(name).collect()))
     assert len(after) == 6 and store.last_batch(name) == 4 and len(store.attempts(name)) == 2
     assert store.compact(name) is not None and sorted(map(tuple, store.read(name).collect())) == after
+
+
+def test_pairs_added_after_compaction_are_read(spark, scratch):
+    store, name = MapStore(spark, scratch), "global:int"
+    for batch, value in ((1, "1"), (2, "2")):
+        store.append(name, spark.createDataFrame([(value, "x" + value)], "fromvalue string, tovalue string"), batch)
+    store.compact(name)
+    store.append(name, spark.createDataFrame([("9", "x9")], "fromvalue string, tovalue string"), 1)
+    assert sorted(r.fromvalue for r in store.read(name).collect()) == ["1", "2", "9"]

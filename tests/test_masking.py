@@ -162,41 +162,72 @@ def test_publish_writes_a_copy_and_view(spark, people, scratch):
     assert spark.table("t_masked").count() == 4
 
 
-def test_large_maps_join_through_a_bucketed_lookup(spark, scratch):
-    import contextlib
-    import io
-    parent = spark.range(1, 3001).withColumnRenamed("id", "pk")
-    child = spark.range(0, 9000).selectExpr("id as row", "CASE WHEN id % 10 = 0 THEN NULL ELSE id % 3001 END as fk")
+def test_null_keys_are_spread_over_partitions(spark, scratch):
+    parent = spark.range(1, 301).withColumnRenamed("id", "pk")
+    child = spark.range(0, 3000).selectExpr("id as row", "CASE WHEN id % 3 = 0 THEN NULL ELSE id % 300 + 1 END as fk")
     links = [ForeignKey(1, "c", "fk", "p", "pk")]
-    rules = [rule("p", "pk", "bigint", STABLE_SHUFFLE), rule("c", "row", "bigint", KEEP),
-             rule("c", "fk", "bigint", STABLE_SHUFFLE)]
-    spark.conf.set("spark.pallium.broadcastMaxBytes", "0")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rules = [rule("c", "row", "bigint", KEEP), rule("c", "fk", "bigint", STABLE_SHUFFLE)]
+    small = finish(masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch).mask("c")).collect()
+    options = {"spark.pallium.broadcastMaxBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.enabled": "false"}
+    for k, v in options.items():
+        spark.conf.set(k, v)
     try:
-        m = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch)
-        out = m.masked_frame("c")
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            out.explain()
-        assert "Bucketed: true" in buf.getvalue()
-        p = m.masked_frame("p")
-        assert out.join(p, out.fk == p.pk).count() == child.where("fk is not null and fk > 0").count()
-        again = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch).masked_frame("c")
-        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
-        for t in spark.catalog.listTables():
-            if t.name.startswith("pallium_lookup_"):
-                spark.sql(f"DROP TABLE {t.name}")
-        registered = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch).masked_frame("c")
-        assert sorted(map(tuple, registered.collect())) == sorted(map(tuple, out.collect()))
+        out = finish(masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch).mask("c"))
+        nulls = out.where("fk is null").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in nulls) == 1000 and max(r["count"] for r in nulls) < 500
+        assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, small), key=str)
     finally:
-        spark.conf.unset("spark.pallium.broadcastMaxBytes")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for k in options:
+            spark.conf.unset(k)
+
+
+def test_random_draws_say_nothing_about_the_row(spark, scratch):
+    rows = [(1, 5, "x"), (2, 6, "y"), (2, 6, "y"), (2, 6, "y")]
+    rules = [rule("t", "id", "bigint", KEEP), rule("t", "n", "bigint", RANDOM)]
+    spark.createDataFrame(rows, "id long, n long, secret string").coalesce(1).write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t")
+    first = finish(mask_table(df, "t", rules, SETTINGS)).orderBy("id", "n").collect()
+    assert len({r.n for r in first}) == 4
+    plan = finish(mask_table(df, "t", rules, SETTINGS))._jdf.queryExecution().executedPlan().toString()
+    assert "secret" not in plan
+    before = spark.createDataFrame([(1, 5)], "id long, n long")
+    after = spark.createDataFrame([(1, 99)], "id long, n long")
+    assert finish(mask_table(before, "t", rules, SETTINGS)).collect() == \
+        finish(mask_table(after, "t", rules, SETTINGS)).collect()
+
+
+def test_stored_shuffles_grow_with_their_domain(spark, scratch):
+    links = [ForeignKey(1, "c", "fk", "p", "pk")]
+    rules = [rule("c", "fk", "bigint", STABLE_SHUFFLE)]
+
+    def pairs(last):
+        parent = spark.range(1, last).withColumnRenamed("id", "pk")
+        child = spark.range(1, last).withColumnRenamed("id", "fk")
+        m = masker(spark, {"p": parent, "c": child}, rules, links, store_dir=scratch)
+        assert finish(m.mask("c")).count() == last - 1
+        return dict(m.stable_shuffle("c", "fk").pairs.collect())
+
+    old, new = pairs(50), pairs(80)
+    assert old.items() <= new.items() and set(new) == set(new.values()) == set(range(1, 80))
+
+
+def test_uniform_shuffles_and_kept_counts(spark):
+    t = spark.createDataFrame([("a",)] * 3 + [("b",)] * 2 + [("c",)], "g string")
+    rules = [rule("t", "g", "nchar(1)", SHUFFLE)]
+
+    def masked(run, **options):
+        m = DatabaseMasker(spark, {"t": t}, rules, [], MaskSettings("k", run, SETTINGS.clock), None, **options)
+        return sorted(r.g for r in finish(m.mask("t")).collect())
+
+    original = sorted(r.g for r in t.collect())
+    assert any(masked(f"run {i}") != original for i in range(6))
+    assert all(masked(f"run {i}", keep_counts=[("t", "g")]) == original for i in range(3))
 
 
-def test_hot_key_lookup_is_salted_and_exact(spark, scratch, monkeypatch):
+def test_hot_key_lookup_is_salted_and_exact(spark, scratch):
     # One key holds a third of the rows; the map is treated as too large to broadcast.
     from pallium.operators import masking
-    monkeypatch.setattr(masking, "HOT_KEY_MIN_BYTES", 0)
     parent = spark.range(1, 501).withColumnRenamed("id", "pk")
     child = spark.range(0, 6000).selectExpr("id as row", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 500 + 1 END as fk")
     links = [ForeignKey(1, "c", "fk", "p", "pk")]

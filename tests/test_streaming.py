@@ -20,7 +20,9 @@ def test_order_feed_restart_matches_batch_masking(spark, sf0001, scratch):
     streamed = spark.read.parquet(sink)
     batch = views.mask_sales_order_view(spark, sf0001)
     assert streamed.count() == batch.count()
-    assert streamed.exceptAll(batch).count() == 0
+    # A fresh GUID belongs to a row's place in its file, which differs between the two.
+    assert streamed.drop("rowguid").exceptAll(batch.drop("rowguid")).count() == 0
+    assert streamed.select("rowguid").distinct().count() == streamed.count()
     raw_left_out = views.quarantine_unmatched_rows(spark, sf0001)
     assert spark.read.parquet(quarantine).exceptAll(raw_left_out).count() == 0
     assert streamed.count() + spark.read.parquet(quarantine).count() == orders.count()
