@@ -17,8 +17,10 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +57,17 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
+#: Byte-level vocabularies write a byte without a visible character as the next one from U+0100 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class Encoder:
     """Whole texts to token ids for tokenizers that lower-case and drop the blanks between words.
 
     Tokens of such a tokenizer never reach over a blank, so a text's ids are those
-    of its words in order, and known words are looked up. New words are encoded
-    many at a time, with a mark between them that has an id of its own.
+    of its words in order, and known words are looked up. New words of lower-case
+    letters go straight to the tokenizer's merges; others are encoded many at a
+    time, with a mark between them that has an id of its own.
     """
 
     MARK = b"~"
@@ -72,6 +79,7 @@ class Encoder:
         self.dtype = np.dtype(f"<u{id_bytes}")
         self.end = np.array([end_id], self.dtype).tobytes()
         self.mark = int(self._ids(self.MARK)[0])
+        self.merges = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: bytes) -> np.ndarray:
@@ -83,13 +91,13 @@ class Encoder:
         if b"<|" in text:  # may hold the name of a special token, which has to keep its case
             return self._ids(text).tobytes() + self.end
         words, known = text.lower().split(), self.known
-        new = {w for w in words if w not in known}
+        new = set(words).difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = set(words)
         if new:
             self._learn(new)
-        return b"".join([known[w] for w in words]) + self.end
+        return b"".join(map(known.__getitem__, words)) + self.end
 
     def _learn(self, new: set[bytes]) -> None:
         known = self.known
@@ -97,6 +105,15 @@ class Encoder:
         closed = [w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()]
         plain = [w for w in (new.difference(closed) | {w[:-1] for w in closed} | {b".", b","})
                  if w not in known]
+        rest = []
+        for word in plain:
+            letters = word.decode()
+            if letters.isalpha() and letters.islower() and is_normalized("NFC", letters):
+                tokens = self.merges.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))
+                known[word] = array(self.dtype.char, [t.id for t in tokens]).tobytes()
+            else:
+                rest.append(word)
+        plain = rest
         marked = [w for w in plain if self.MARK in w]
         known.update((w, self._ids(w).tobytes()) for w in marked)
         plain = [w for w in plain if self.MARK not in w]
