@@ -61,69 +61,52 @@ def unframe(record: bytes) -> bytes:
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class Encoder:
+class Encoder(dict):
     """Whole texts to token ids for tokenizers that lower-case and drop the blanks between words.
 
     Tokens of such a tokenizer never reach over a blank, so a text's ids are those
-    of its words in order, and known words are looked up. New words of lower-case
-    letters go straight to the tokenizer's merges; others are encoded many at a
-    time, with a mark between them that has an id of its own.
+    of its words in order. The dictionary holds the ids of the words met so far, and
+    is emptied when it is full. A new word of lower-case letters goes straight to the
+    tokenizer's merges; any other is encoded as a text of its own.
     """
 
-    MARK = b"~"
-
     def __init__(self, definition: str, id_bytes: int, end_id: int):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.dtype = np.dtype(f"<u{id_bytes}")
-        self.end = np.array([end_id], self.dtype).tobytes()
-        self.mark = int(self._ids(self.MARK)[0])
         self.merges = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.dtype = np.dtype(f"<u{id_bytes}")
+        self.end = self._packed([end_id])
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
 
-    def _ids(self, text: bytes) -> np.ndarray:
+    def _ids(self, text: bytes) -> bytes:
         # The fast call leaves out the offsets of tokens in the text.
-        found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(found[0].ids, self.dtype)
+        return self._packed(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids)
 
     def encode(self, text: bytes) -> bytes:
         if b"<|" in text:  # may hold the name of a special token, which has to keep its case
-            return self._ids(text).tobytes() + self.end
-        words, known = text.lower().split(), self.known
-        new = set(words).difference(known)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set(words)
-        if new:
-            self._learn(new)
-        return b"".join(map(known.__getitem__, words)) + self.end
-
-    def _learn(self, new: set[bytes]) -> None:
-        known = self.known
-        # A stop or comma after a letter or digit is a token apart.
-        closed = [w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()]
-        plain = [w for w in (new.difference(closed) | {w[:-1] for w in closed} | {b".", b","})
-                 if w not in known]
-        rest = []
-        for word in plain:
+            return self._ids(text) + self.end
+        return b"".join(map(self.__getitem__, text.lower().split())) + self.end
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters alone
+            ids = self._packed([t.id for t in self.merges.tokenize(word.decode())])
+        elif word[-1:] in b".," and word[-2:-1].isalnum():  # a token apart
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
             letters = word.decode()
             if letters.isalpha() and letters.islower() and is_normalized("NFC", letters):
                 tokens = self.merges.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))
-                known[word] = array(self.dtype.char, [t.id for t in tokens]).tobytes()
+                ids = self._packed([t.id for t in tokens])
             else:
-                rest.append(word)
-        plain = rest
-        marked = [w for w in plain if self.MARK in w]
-        known.update((w, self._ids(w).tobytes()) for w in marked)
-        plain = [w for w in plain if self.MARK not in w]
-        ids = self._ids(b" ~ ".join(plain)) if plain else np.empty(0, self.dtype)
-        ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * self.dtype.itemsize
-        data, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends.tolist(), strict=bool(plain)):
-            known[word] = data[start:end]
-            start = end + self.dtype.itemsize
-        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in closed)
+                ids = self._ids(word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
