@@ -65,68 +65,80 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     for value in (0, 1):
         some = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(max_rows_per_class)
         chosen = some if chosen is None else chosen.unionByName(some)
-    # At most 2 * max_rows_per_class ids: small enough to send everywhere.
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(
-        F.broadcast(chosen), "id").select("text", "label").coalesce(8).persist()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs_with, n = np.zeros((2, 1 << BITS), np.int32), [0, 0]
-        for batch in batches:
-            for body, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                docs_with[toxic, _held(body)] += 1
-                n[toxic] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([docs_with.tobytes()])], ["n", "docs_with"])
-
-    docs_with, n = np.zeros((2, 1 << BITS), np.int64), np.zeros(2, np.int64)
-    for part in rows.mapInArrow(count, "n array<long>, docs_with binary").toLocalIterator():
-        docs_with += np.frombuffer(part.docs_with, np.int32).reshape(2, -1)
-        n += part.n
-    weights = np.zeros(1 << BITS, np.float32)
-    if not n.all():
+    # At most 2 * max_rows_per_class ids: small enough to send everywhere. Their texts are spread anew,
+    # in a fixed order, so that equal runs learn equal weights.
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").repartition(
+        16, "id").sortWithinPartitions("id", "text").select("text", "label").persist()
+    n = {0: 0, 1: 0} | dict(rows.groupBy("label").count().collect())
+    if not all(n.values()):
         rows.unpersist()
-        share = float(np.clip(n[1] / max(1, n.sum()), 1e-6, 1 - 1e-6))
-        return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    clean, toxic = docs_with + 0.5
-    ratio = np.log(toxic / (n[1] + 1) / (clean / (n[0] + 1)))
-    sure = np.abs(ratio) / np.sqrt(1 / toxic + 1 / clean)
-    sure[docs_with.sum(0) < 4] = 0
-    least = max(SIGNIFICANT, np.partition(sure, -MAX_FEATURES)[-MAX_FEATURES])
-    ratio[sure < least] = 0
+        share = float(np.clip(n[1] / max(1, sum(n.values())), 1e-6, 1 - 1e-6))
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
+    buckets, ratio = _surest_ngrams(rows, n)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [_held(body) for body in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([h[ratio[h] != 0].astype(np.int32) for h in held], pa.list_(pa.int32())),
-                 batch.column(1)], ["held", "label"])
+            held = [np.flatnonzero(np.isin(buckets, _held(body), assume_unique=True)).astype(np.int16)
+                    for body in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int16())), batch.column(1)], ["held", "label"])
 
-    found = rows.mapInArrow(features, "held array<int>, label int").toArrow()
+    found = rows.mapInArrow(features, "held array<smallint>, label int").toArrow()
     rows.unpersist()
     held = found.column("held").combine_chunks()
-    target = found.column("label").to_numpy().astype(np.float64)
-    lengths = np.diff(held.offsets.to_numpy())
-    scaled, bias = _logistic(np.repeat(np.arange(len(target), dtype=np.int32), lengths), held.flatten().to_numpy(), target, ratio)
+    scaled, bias = _logistic(held.offsets.to_numpy(), held.values.to_numpy(),
+                             found.column("label").to_numpy().astype(np.float64), ratio)
+    weights = np.zeros(1 << BITS, np.float32)
+    weights[buckets] = scaled * ratio
     # The classes were cut to a bound apart; the bias gets their true odds back.
-    bias += np.log(totals[1] / totals[0]) - np.log(n[1] / n[0])
-    return ToxicityModel((scaled * ratio).astype(np.float32), float(bias))
+    return ToxicityModel(weights, float(bias + np.log(totals[1] / totals[0]) - np.log(n[1] / n[0])))
+
 
+def _surest_ngrams(rows: DataFrame, n: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets, ascending, and log-count ratios of the n-grams that get a weight; ``n`` counts rows by label."""
 
-def _logistic(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, ratio: np.ndarray,
-              penalty: float = 1e-3, steps: int = 150) -> tuple[np.ndarray, float]:
-    """Ridge-penalised logistic regression on features worth ``ratio``, by Adam over all rows."""
-    used, columns = np.unique(columns, return_inverse=True)
-    values = ratio[used]
-    w = np.zeros(len(used) + 1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs_with = np.zeros((2, 1 << BITS), np.int32)
+        for batch in batches:
+            for body, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                docs_with[toxic, _held(body)] += 1
+        met = np.flatnonzero(docs_with.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), *map(pa.array, docs_with[:, met])],
+                                         ["bucket", "clean", "toxic"])
+
+    clean, toxic = F.col("clean") + 0.5, F.col("toxic") + 0.5
+    found = (rows.mapInArrow(count, "bucket int, clean int, toxic int")
+             .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+             .where(F.col("clean") + F.col("toxic") >= 4)
+             .withColumn("ratio", F.log(toxic / (n[1] + 1) / (clean / (n[0] + 1))))
+             .withColumn("sure", F.abs("ratio") / F.sqrt(1 / toxic + 1 / clean))
+             .where(F.col("sure") >= SIGNIFICANT)
+             .orderBy(F.desc("sure"), "bucket").limit(MAX_FEATURES).select("bucket", "ratio").toArrow().sort_by("bucket"))
+    return found.column("bucket").to_numpy(), found.column("ratio").to_numpy()
+
+
+def _logistic(offsets: np.ndarray, columns: np.ndarray, target: np.ndarray, ratio: np.ndarray,
+              penalty: float = 1e-3, steps: int = 150, block: int = 1000) -> tuple[np.ndarray, float]:
+    """Ridge-penalised logistic regression on features worth ``ratio``, by Adam over all rows.
+
+    Row i holds the features ``columns[offsets[i]:offsets[i + 1]]``. Each step goes
+    through the rows in blocks, which bounds its memory.
+    """
+    w = np.zeros(len(ratio) + 1)
     m, v = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        score = np.bincount(rows, (w[:-1] * values)[columns], len(target)) + w[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target) / len(target)
-        slope = np.append(np.bincount(columns, error[rows], len(used)) * values + penalty * w[:-1], error.sum())
+        worth, slope = w[:-1] * ratio, np.zeros_like(w)
+        for first in range(0, len(target), block):
+            ends, wanted = offsets[first:first + block + 1], target[first:first + block]
+            held = columns[ends[0]:ends[-1]]
+            rows = np.repeat(np.arange(len(wanted)), np.diff(ends))
+            score = np.bincount(rows, worth[held], len(wanted)) + w[-1]
+            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - wanted) / len(target)
+            slope[:-1] += np.bincount(held, error[rows], len(ratio))
+            slope[-1] += error.sum()
+        slope[:-1] = slope[:-1] * ratio + penalty * w[:-1]
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(len(ratio))
-    weights[used] = w[:-1]
-    return weights, float(w[-1])
+    return w[:-1], float(w[-1])
 
 
 def scored(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
