@@ -241,8 +241,8 @@ class DatabaseMasker:
     def publish(self, table: str, out_root: str, view: bool = False) -> PublishResult | None:
         """Write the masked copy of ``table`` to ``<out_root>/<table>_masked``.
 
-        With ``view``, a temporary view of that name is registered over the
-        written copy (never over the originals).
+        With ``view``, a temporary view of that name, with _ for the dot after a
+        schema, is registered over the written copy (never over the originals).
         """
         self.prepare([table])
         m = self.mask(table)
@@ -258,7 +258,7 @@ class DatabaseMasker:
         if left:
             log.info("%s: %d rows left out for keys missing from their maps", table, left)
         if view:
-            self.spark.read.parquet(path).createOrReplaceTempView(f"{table}_masked")
+            self.spark.read.parquet(path).createOrReplaceTempView(f"{table.replace('.', '_')}_masked")
         return PublishResult(table, f"{table}_masked", path, rows, left, list(m.columns))
 
     def publish_all(self, out_root: str) -> list[PublishResult]:

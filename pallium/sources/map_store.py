@@ -44,7 +44,8 @@ def global_name(type_text: str) -> str:
 
 
 def scoped_name(table: str, column: str) -> str:
-    return f"scoped:{table}.{column}"
+    """The first dot ends the table, so dots of the table itself, as after a schema, are escaped."""
+    return f"scoped:{table.replace('%', '%25').replace('.', '%2E')}.{column}"
 
 
 def _batch_of(attempt: str) -> int:
@@ -69,7 +70,7 @@ class MapStore:
         kind, _, rest = name.partition(":")
         if kind == "scoped":
             table, _, column = rest.partition(".")
-            return f"{self.root}/scoped/tablename={_escape(table)}/columnname={_escape(column)}"
+            return f"{self.root}/scoped/tablename={_escape(_unescape(table))}/columnname={_escape(column)}"
         if kind == "perm":
             return f"{self.root}/perm/map={_escape(rest)}"
         if kind == "global":
@@ -157,7 +158,7 @@ class MapStore:
             if t.startswith("tablename="):
                 for c in files.subfolders(self.spark, f"{self.root}/scoped/{t}"):
                     if c.startswith("columnname="):
-                        out.append(f"scoped:{_unescape(t[10:])}.{_unescape(c[11:])}")
+                        out.append(scoped_name(_unescape(t[10:]), _unescape(c[11:])))
         return sorted(n for n in out if self.has(n))
 
     def read_all(self, names: list[str] | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pallium.functions.declared import DeclaredType, parse_declared
 
@@ -40,17 +39,6 @@ GENERATED = (RANDOM, PSEUDONYM, PSEUDONYM_PER_TABLE)
 POLICY_FILE_HEADER = ("TABLE_NAME", "COLUMN_NAME", "DATATYPE", "NULLABLE", "ANONYMIZATION",
                       "DEFAULT VALUE")
 
-RULE_SCHEMA = T.StructType([
-    T.StructField("policy_name", T.StringType()),
-    T.StructField("rule_no", T.IntegerType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("datatype", T.StringType()),
-    T.StructField("nullable", T.StringType()),
-    T.StructField("anonymization", T.StringType()),
-    T.StructField("default_value", T.StringType()),
-])
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,12 +90,6 @@ def rules_from_table(rules: DataFrame, policy_name: str) -> list[Rule]:
                  r.default_value, int(r.rule_no), r.policy_name) for r in rows]
 
 
-def rules_frame(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    return spark.createDataFrame(
-        [(r.policy, r.rule_no, r.table, r.column, r.datatype, r.nullable, r.anonymization, r.default)
-         for r in rules], RULE_SCHEMA)
-
-
 class PolicyFileError(ValueError):
     """A policy file has malformed lines."""
 
@@ -121,24 +103,23 @@ def read_policy_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ``rule_no`` is the line number after the header, from 1. A line with other
     than six fields fails the read, naming only line numbers.
     """
-    schema = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(6)]
-                          + [T.StructField("_bad", T.StringType())])
+    fields = ", ".join(f"f{i} string" for i in range(6)) + ", _bad string"
+    options = {"sep": "\t", "columnNameOfCorruptRecord": "_bad"}
     frames = []
     for path in paths:
         name = os.path.splitext(os.path.basename(path.rstrip("/")))[0]
-        df = (spark.read.schema(schema)
-              .option("sep", "\t").option("header", "true").option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", "_bad").option("enforceSchema", "true")
-              .csv(path)
-              .withColumn("_seq", F.monotonically_increasing_id()))
-        df = df.withColumn("rule_no", F.row_number().over(Window.orderBy("_seq")).cast("int"))
-        frames.append(df.withColumn("policy_name", F.lit(name)))
+        # Read as text, since the CSV reader skips blank lines and so shifts the numbers after them.
+        lines = spark.read.text(path).withColumn("_seq", F.monotonically_increasing_id()).select(
+            "value", (F.row_number().over(Window.orderBy("_seq")) - 1).alias("rule_no"))
+        frames.append(lines.where(F.col("rule_no") > 0).select(
+            F.lit(name).alias("policy_name"), "rule_no", (F.trim("value") == "").alias("blank"),
+            F.from_csv("value", fields, options).alias("row")).select("policy_name", "rule_no", "blank", "row.*"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     out = out.cache()
-    bad = out.where(F.col("_bad").isNotNull()).select("policy_name", "rule_no") \
-        .orderBy("policy_name", "rule_no").limit(20).collect()
+    bad = out.where(F.col("_bad").isNotNull() | F.col("blank")).select("policy_name", "rule_no") \
+        .orderBy("policy_name", "rule_no").collect()
     if bad:
         where = ", ".join(f"{r.policy_name} line {r.rule_no}" for r in bad)
         out.unpersist()

@@ -113,3 +113,11 @@ def test_pairs_added_after_compaction_are_read(spark, scratch):
     store.compact(name)
     store.append(name, spark.createDataFrame([("9", "x9")], "fromvalue string, tovalue string"), 1)
     assert sorted(r.fromvalue for r in store.read(name).collect()) == ["1", "2", "9"]
+
+
+def test_scoped_map_of_a_table_with_a_schema_keeps_its_full_name(spark, scratch):
+    store, name = MapStore(spark, scratch), scoped_name("HumanResources.Shift", "StartTime")
+    values = spark.createDataFrame([("x",)], "value string")
+    extend_map(store, name, values, parse_declared("nvarchar(15)"), "salt", 1)
+    assert store.names() == [name] and store.read(name).count() == 1
+    assert [(r.tablename, r.columnname) for r in store.read_scoped().collect()] == [("HumanResources.Shift", "StartTime")]

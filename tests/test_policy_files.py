@@ -36,3 +36,11 @@ def test_wrong_field_count_fails_naming_the_line(spark, scratch, bad):
     with pytest.raises(PolicyFileError) as err:
         read_policy_files(spark, [path])
     assert "line 2" in str(err.value) and "secret-7" not in str(err.value)
+
+
+def test_a_blank_line_fails_under_its_own_number(spark, scratch):
+    rule = "emp\tid\tbigint\tNOT NULL\tNone\t"
+    path = write(scratch, "gaps.tsv", [rule, "", rule, *[""] * 25])
+    with pytest.raises(PolicyFileError) as err:
+        read_policy_files(spark, [path])
+    assert "gaps line 2," in str(err.value) and "line 3," not in str(err.value) and "line 28" in str(err.value)
