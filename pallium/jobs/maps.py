@@ -6,6 +6,7 @@ store apart from the masked output (see :mod:`pallium.sources.map_store`).
 
 from __future__ import annotations
 
+import logging
 from decimal import Decimal, getcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pallium.sources.links import links_from_table
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
 from pallium.sources.policy import STABLE_SHUFFLE, numbered, rule
 
+log = logging.getLogger("pallium")
+
 # Batches of the extract: rows extracted before this instant arrive first.
 FIRST_BATCH_BEFORE = "2022-01-01 00:00:00"
 
@@ -191,6 +194,27 @@ def extend_stable_maps_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return masker.store.read_all(names).select("map_name", "fromvalue", "tovalue")
 
 
+def grow_stored_shuffles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the stored shuffles of policy ``standard`` when new keys arrive, so that their rows aren't lost.
+
+    The rows modified before 2022 fill the maps; all rows then add the values they
+    lack, shuffled among themselves, and no earlier pair changes. A value that
+    arrives alone maps to itself, which is logged by map.
+    """
+    tables = read_tables(spark, data_dir)
+    early = {t: df.where(F.col("modified_date") < F.to_timestamp_ntz(F.lit(FIRST_BATCH_BEFORE)))
+             for t, df in tables.items()}
+    store = MapStore(spark, f"{run_folder(spark, 'grow_stored_shuffles')}/maps")
+    for batch in (early, tables):
+        masker, _ = database_masker(spark, data_dir, "grow_stored_shuffles", store=store, tables=batch)
+        names = masker.build_maps([s for s in masker.needed_maps() if s.kind == "perm"])
+    pairs = store.read_all(names)
+    alone = pairs.groupBy("map_name", "batch").count().where("count = 1").collect()
+    for r in alone:
+        log.warning("%s: the only new value of batch %d had to map to itself", r.map_name, r.batch)
+    return pairs
+
+
 def rotate_masking_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every stored map of policy ``standard`` to a new key and republish the masked copies.
 

@@ -21,9 +21,8 @@ from pallium.jobs.common import DATA_TABLES, STANDARD_POLICY, database_masker, r
 from pallium.operators.maps import apply_map
 from pallium.operators.masking import finish
 from pallium.plans.database import run_concurrently
-from pallium.plans.validate import policy_problems
-from pallium.sources.links import (CyclicLinks, classify_links, links_from_table, parents,
-                                   resolve_root, OK)
+from pallium.plans.validate import rule_problems
+from pallium.sources.links import OK, classify_links, graded_links, key_roots, links_from_table
 from pallium.sources.policy import (PSEUDONYM, PSEUDONYM_PER_TABLE, SHUFFLE, STABLE_SHUFFLE, Rule,
                                     rules_from_table)
 
@@ -170,42 +169,23 @@ def _standard(spark: SparkSession, data_dir: str):
     return tables, schemas, links
 
 
+def _schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType]:
+    return {t: df.schema for t, df in read_tables(spark, data_dir).items()}
+
+
 def validate_fk_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each declared foreign key graded ok, composite, unknown_table, unknown_column, repeated or conflict."""
-    _, schemas, links = _standard(spark, data_dir)
-    status = classify_links(links, schemas)
-    return spark.createDataFrame(sorted(status.items()), "link_no int, status string")
+    return graded_links(read_table(spark, data_dir, "fk_links"), _schemas(spark, data_dir)).select("link_no", "status")
 
 
 def validate_mask_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule of every policy the masking jobs must refuse, with the reason. Reads schemas only."""
-    _, schemas, _ = _standard(spark, data_dir)
-    rules_table = read_table(spark, data_dir, "mask_rules")
-    policies = [r.policy_name for r in rules_table.select("policy_name").distinct().collect()]
-    rows = []
-    for p in sorted(policies):
-        for problem in policy_problems(rules_from_table(rules_table, p), schemas):
-            r = problem.rule
-            rows.append((r.policy, r.rule_no, r.table, r.column, problem.problem))
-    return spark.createDataFrame(rows, "policy_name string, rule_no int, table_name string, "
-                                       "column_name string, problem string")
+    """Every rule of every policy the masking jobs must refuse, with the reason. Reads no data table's rows."""
+    return rule_problems(read_table(spark, data_dir, "mask_rules"), _schemas(spark, data_dir))
 
 
 def resolve_fk_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root key column each foreign key reaches by following usable links, and the hops taken."""
-    _, schemas, links = _standard(spark, data_dir)
-    status = classify_links(links, schemas)
-    usable = [x for x in links if status[x.link_no] == OK]
-    parent_of = parents(usable)
-    rows = []
-    for child in sorted(parent_of):
-        try:
-            (rt, rc), hops = resolve_root(child, parent_of)
-            rows.append((child[0], child[1], rt, rc, hops))
-        except CyclicLinks:
-            rows.append((child[0], child[1], None, None, None))
-    return spark.createDataFrame(rows, "table_name string, column_name string, root_table string, "
-                                       "root_column string, hops int")
+    return key_roots(graded_links(read_table(spark, data_dir, "fk_links"), _schemas(spark, data_dir)))
 
 
 def fk_orphan_profile(spark: SparkSession, data_dir: str) -> DataFrame:

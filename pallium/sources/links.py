@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OK = "ok"
@@ -73,11 +74,6 @@ def classify_links(links: Sequence[ForeignKey],
     return status
 
 
-def usable_links(links: Sequence[ForeignKey], schemas: Mapping[str, T.StructType]) -> list[ForeignKey]:
-    status = classify_links(links, schemas)
-    return [x for x in sorted(links, key=lambda x: x.link_no) if status[x.link_no] == OK]
-
-
 def parents(usable: Sequence[ForeignKey]) -> dict[tuple[str, str], tuple[str, str]]:
     """One-hop parent of each referencing column."""
     out: dict[tuple[str, str], tuple[str, str]] = {}
@@ -108,8 +104,55 @@ def resolve_root(column: tuple[str, str],
     return current, hops
 
 
-def link_status_frame(spark, links: Sequence[ForeignKey], schemas) -> DataFrame:
-    status = classify_links(links, schemas)
-    return spark.createDataFrame([(k, v) for k, v in sorted(status.items())],
-                                 "link_no int, status string")
+def has_column(columns: Mapping[str, Sequence[str]], table: str, column: str) -> Column:
+    """Whether the column named by two text columns exists in ``columns``; NULL if its table doesn't."""
+    known = F.create_map(*(x for t, names in columns.items() for x in (F.lit(t), F.array(*map(F.lit, names)))))
+    return F.array_contains(F.try_element_at(known, F.col(table)), F.coalesce(F.col(column), F.lit("")))
+
+
+def graded_links(links: DataFrame, schemas: Mapping[str, T.StructType]) -> DataFrame:
+    """``links`` with a ``status`` each, by the rules of :func:`classify_links`, for link tables of any size.
+
+    Of the links that name existing columns, the first from a column is the usable one.
+    """
+    columns = {t: s.fieldNames() for t, s in schemas.items()}
+    child = ["referencing_table", "referencing_column"]
+    parent = ["referenced_table", "referenced_column"]
+    child_known, parent_known = has_column(columns, *child), has_column(columns, *parent)
+    fault = (F.when(F.col(child[1]).contains(",") | F.col(parent[1]).contains(","), "composite")
+             .when(child_known.isNull() | parent_known.isNull(), "unknown_table")
+             .when(~child_known | ~parent_known, "unknown_column"))
+
+    def place(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy("link_no"))
+
+    return (links.dropDuplicates(["link_no"]).withColumn("fault", fault)
+            .withColumn("repeat", place("fault", *child, *parent)).withColumn("choice", place("fault", *child))
+            .withColumn("status", F.coalesce("fault", F.when(F.col("repeat") > 1, "repeated")
+                                             .when(F.col("choice") > 1, "conflict").otherwise(OK)))
+            .drop("fault", "repeat", "choice"))
+
+
+KEY_ROOTS_SQL = """
+WITH RECURSIVE walk(child, reached, passed) AS (
+  SELECT child, parent, array(child) FROM {steps}
+  UNION ALL
+  SELECT w.child, s.parent, array_append(w.passed, w.reached)
+  FROM walk w JOIN {steps} s ON s.child = w.reached
+  WHERE NOT array_contains(w.passed, w.reached)
+), ends AS (
+  SELECT child, max_by(struct(reached, passed), size(passed)) AS last FROM walk GROUP BY child
+)
+SELECT child.t AS table_name, child.c AS column_name,
+       if(cyclic, NULL, last.reached.t) AS root_table, if(cyclic, NULL, last.reached.c) AS root_column,
+       if(cyclic, NULL, size(last.passed)) AS hops
+FROM (SELECT *, array_contains(last.passed, last.reached) AS cyclic FROM ends)
+"""
+
 
+def key_roots(graded: DataFrame) -> DataFrame:
+    """The root and the number of links to it of each column with a usable link; NULL if its chain is a cycle."""
+    steps = graded.where(F.col("status") == OK).select(
+        F.struct(F.col("referencing_table").alias("t"), F.col("referencing_column").alias("c")).alias("child"),
+        F.struct(F.col("referenced_table").alias("t"), F.col("referenced_column").alias("c")).alias("parent"))
+    return graded.sparkSession.sql(KEY_ROOTS_SQL, steps=steps)

@@ -124,6 +124,20 @@ def test_extend_global_keeps_first_batch(spark, sf001):
     assert batch1 == first.select("order_date").distinct().count()
 
 
+def test_grown_shuffles_permute_each_batch(spark, sf001):
+    pairs = maps.grow_stored_shuffles(spark, sf001).collect()
+    sides = {}
+    for r in pairs:
+        old, new = sides.setdefault((r.map_name, r.batch), ([], []))
+        old.append(r.fromvalue)
+        new.append(r.tovalue)
+    assert {batch for _, batch in sides} == {1, 2}
+    assert all(sorted(old) == sorted(new) and len(set(old)) == len(old) for old, new in sides.values())
+    orders = spark.read.parquet(f"{sf001}/sales_order.parquet")
+    assert sum(r.map_name == "perm:sales_order.sales_order_id" for r in pairs) == \
+        orders.select("sales_order_id").distinct().count()
+
+
 def test_rotation_changes_pairs_not_domains(spark, sf001):
     got = {r.map_name: r for r in maps.rotate_masking_key(spark, sf001).collect()}
     assert len(got) == 15 and all(r.same_from for r in got.values())
