@@ -12,18 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pallium.functions.keyed import quote
+from pallium.functions.keyed import quote, store_text
 from pallium.jobs.common import DATA_TABLES, STANDARD_POLICY, database_masker, read_table, read_tables
 from pallium.operators.maps import apply_map
 from pallium.operators.masking import finish
 from pallium.plans.database import run_concurrently
 from pallium.plans.validate import rule_problems
 from pallium.sources.links import OK, classify_links, graded_links, key_roots, links_from_table
-from pallium.sources.policy import (PSEUDONYM, PSEUDONYM_PER_TABLE, SHUFFLE, STABLE_SHUFFLE, Rule,
+from pallium.sources.policy import (KEEP, PSEUDONYM, PSEUDONYM_PER_TABLE, SHUFFLE, STABLE_SHUFFLE, Rule,
                                     rules_from_table)
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -303,47 +303,29 @@ HOT_SHARE = 0.02
 CANDIDATE_SUPPORT = 0.01
 
 
-def hot_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values holding at least 2% of a shuffled column's non-null rows, with their share.
+def hot_values(df: DataFrame, column: str) -> DataFrame:
+    """``value, share`` of the values that hold at least 2% of a column's non-null rows.
 
-    Three passes per table, whatever its number of columns: non-null counts; a
-    frequent-items sketch that proposes, without false negatives, at most
-    1/support candidates per column; exact counts of the candidates only.
+    A frequent-items sketch over those rows proposes at most 1/support candidates
+    and misses none that common; only the candidates are then counted exactly.
     """
+    values = df.select(F.col(quote(column)).alias("v")).where(F.col("v").isNotNull())
+    candidates = values.stat.freqItems(["v"], CANDIDATE_SUPPORT).select(
+        F.explode("v_freqItems").alias("v"), F.lit(True).alias("common"))
+    counts = values.join(F.broadcast(candidates), "v", "left").groupBy(F.when(F.col("common"), F.col("v")).alias("v")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    # One row per candidate and one for all other values.
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return counts.select(F.col("v").cast("string").alias("value"), share.alias("share")).where(
+        F.col("value").isNotNull() & (F.col("share") >= HOT_SHARE))
+
+
+def hot_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values holding at least 2% of a shuffled column's non-null rows, with their share."""
     tables, rules = _rules_of_kind(spark, data_dir, (SHUFFLE, STABLE_SHUFFLE))
-    by_table: dict[str, list[str]] = {}
-    for r in rules:
-        if r.column not in by_table.setdefault(r.table, []):
-            by_table[r.table].append(r.column)
-    frames = []
-    for t, cols in by_table.items():
-        df = tables[t]
-        counts = df.agg(F.count(F.lit(1)).alias("total"),
-                        *[F.count(F.col(quote(c))).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-        present = {c: counts[f"n{i}"] for i, c in enumerate(cols)}
-        if not counts.total or not any(present.values()):
-            continue
-        support = max(1e-4, CANDIDATE_SUPPORT * min(n for n in present.values() if n) / counts.total)
-        sketch = df.select(*[F.col(quote(c)).alias(f"v{i}") for i, c in enumerate(cols)]) \
-            .stat.freqItems([f"v{i}" for i in range(len(cols))], support).first()
-        picks = []
-        for i, c in enumerate(cols):
-            candidates = [v for v in sketch[f"v{i}_freqItems"] if v is not None]
-            if candidates and present[c]:
-                picks.append(F.when(F.col(quote(c)).isin(candidates),
-                                    F.struct(F.lit(c).alias("column_name"),
-                                             F.col(quote(c)).cast("string").alias("value"),
-                                             F.lit(present[c]).alias("present"))))
-        if not picks:
-            continue
-        hits = (df.select(F.explode(F.array(*picks)).alias("h")).where(F.col("h").isNotNull())
-                .groupBy("h.column_name", "h.value", "h.present").agg(F.count(F.lit(1)).alias("n")))
-        frames.append(hits.select(F.lit(t).alias("table_name"), "column_name", "value",
-                                  (F.col("n") / F.col("present")).alias("share"))
-                      .where(F.col("share") >= HOT_SHARE))
-    if not frames:
-        return spark.createDataFrame([], "table_name string, column_name string, value string, share double")
-    return union_all(frames)
+    columns = dict.fromkeys((r.table, r.column) for r in rules)
+    return union_all([hot_values(tables[t], c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                                      "value", "share") for t, c in columns])
 
 
 def masked_group_size_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,3 +490,47 @@ def masked_value_retention_report(spark: SparkSession, data_dir: str) -> DataFra
                       .select("table_name", "column_name", "anonymization", "rows",
                               F.col("retained_rows").cast("long")))
     return union_all(frames)
+
+
+def linkable_values(rows: DataFrame, known: Sequence[str], hidden: Sequence[str]) -> DataFrame:
+    """Per column of ``hidden``: distinct values, and how many of them matching on ``known`` reveals.
+
+    A value is exposed if some combination of ``known`` values, NULLs included, has
+    rows with this one value only: whoever holds the originals finds the
+    combination in the masked copy and reads off the replacement.
+    """
+    rows = rows.select(*(F.col(quote(c)).alias(f"known{i}") for i, c in enumerate(known)),
+                       *(F.col(quote(c)).alias(f"hidden{i}") for i, c in enumerate(hidden)))
+
+    def by_column(df: DataFrame, value) -> DataFrame:
+        return df.select(F.inline(F.array(*(F.struct(
+            F.lit(c).alias("column_name"), store_text(value(f"hidden{i}"), rows.schema[f"hidden{i}"].dataType)
+            .alias("value")) for i, c in enumerate(hidden)))))
+
+    ranges = rows.groupBy(*(f"known{i}" for i in range(len(known)))).agg(
+        *(F.struct(F.min(f"hidden{i}").alias("low"), F.max(f"hidden{i}").alias("high")).alias(f"hidden{i}")
+          for i in range(len(hidden))))
+    exposed = by_column(ranges, lambda h: F.when(F.col(f"{h}.low") == F.col(f"{h}.high"), F.col(f"{h}.low"))) \
+        .where(F.col("value").isNotNull()).distinct().withColumn("exposed", F.lit(True))
+    # A NULL for each column keeps columns without values in the report.
+    empty = rows.sparkSession.createDataFrame([(c, None) for c in hidden], "column_name string, value string")
+    counts = by_column(rows, F.col).union(empty).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(exposed, ["column_name", "value"], "left").groupBy("column_name").agg(
+        F.count("value").alias("distinct_values"), F.count("exposed").alias("exposed_values"),
+        F.coalesce(F.sum(F.when(F.col("exposed"), F.col("n"))), F.lit(0)).alias("exposed_rows"))
+
+
+def linkable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked values that holders of the originals can recover by matching rows on the columns left unchanged."""
+    masker, _ = database_masker(spark, data_dir, "linkable_value_report")
+    mapped = (PSEUDONYM, PSEUDONYM_PER_TABLE, SHUFFLE, STABLE_SHUFFLE)
+    hidden = {t: [r.column for r in masker.rules_of(t) if r.anonymization in mapped] for t in masker.policy_tables()}
+    hidden = {t: columns for t, columns in hidden.items() if columns and t in masker.tables}
+    masker.prepare(list(hidden))
+    frames = []
+    for t, columns in hidden.items():
+        known = [r.column for r in masker.rules_of(t) if r.anonymization == KEEP]
+        published = finish(masker.mask(t, carry=known + columns), keep_carried=True)
+        originals = published.select(*(F.col(quote(f"__src_{c}")).alias(c) for c in known + columns))
+        frames.append(linkable_values(originals, known, columns).select(F.lit(t).alias("table_name"), "*"))
+    return union_all(frames)

@@ -285,10 +285,6 @@ class DatabaseMasker:
                 specs.setdefault(name, MapSpec(name, "scoped", [(r.table, r.column)], r.declared))
         return list(specs.values())
 
-    def map_sources(self, spec: MapSpec) -> list[tuple[str, str]]:
-        """The (table, column) pairs whose values a map covers."""
-        return spec.columns
-
     def build_maps(self, specs: Sequence[MapSpec] | None = None, batch: int | None = None,
                    tables: Mapping[str, DataFrame] | None = None) -> list[str]:
         """Write every needed map to the store, adding only values not mapped yet."""

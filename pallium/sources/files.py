@@ -52,26 +52,3 @@ def remove_tree(spark: SparkSession, path: str) -> bool:
     """Delete a folder the calling job created in this run."""
     fs, p = _fs_path(spark, path)
     return bool(fs.delete(p, True))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or manifest)."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-        return bytes(data).decode("utf-8")
-    finally:
-        stream.close()

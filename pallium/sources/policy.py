@@ -33,9 +33,6 @@ STABLE_SHUFFLE = "RandomPseudonymFromSet"
 ANONYMIZATIONS = (KEEP, OMIT, DEFAULT, SET_NULL, RANDOM, PSEUDONYM, PSEUDONYM_PER_TABLE,
                   SHUFFLE, STABLE_SHUFFLE)
 
-# Types whose replacement values come from a generator of the declared type.
-GENERATED = (RANDOM, PSEUDONYM, PSEUDONYM_PER_TABLE)
-
 POLICY_FILE_HEADER = ("TABLE_NAME", "COLUMN_NAME", "DATATYPE", "NULLABLE", "ANONYMIZATION",
                       "DEFAULT VALUE")
 

@@ -190,3 +190,30 @@ def test_value_retention_report(spark, sf001):
     assert got[("sales_order", "comment")].retained_rows == orders.where("comment = 'masked'").count()
     assert got[("sales_order", "account_number")].retained_rows == 0
     assert all(0 <= r.retained_rows <= r.rows for r in got.values())
+
+
+def test_hot_values_of_a_sparse_column(spark):
+    df = spark.range(100000).selectExpr("CASE WHEN id < 40 THEN id % 20 WHEN id < 1000 THEN id END AS v",
+                                        "CASE WHEN id < 50 THEN 'a' WHEN id < 1000 THEN string(id) END AS w",
+                                        "int(NULL) AS none")
+    assert reports.hot_values(df, "v").collect() == []
+    assert [(r.value, r.share) for r in reports.hot_values(df, "w").collect()] == [("a", 0.05)]
+    assert reports.hot_values(df, "none").collect() == []
+
+
+def test_linkable_values(spark):
+    df = spark.createDataFrame([(1, "x", 7, None), (1, "y", 7, None), (None, "x", 8, None), (None, None, 9, None)],
+                               "k int, a string, b int, c date")
+    got = {tuple(r) for r in reports.linkable_values(df, ["k"], ["a", "b", "c"]).collect()}
+    assert got == {("a", 2, 1, 2), ("b", 3, 1, 2), ("c", 0, 0, 0)}
+    assert {tuple(r) for r in reports.linkable_values(df.where("k = 1"), [], ["a", "b"]).collect()} == {
+        ("a", 2, 0, 0), ("b", 1, 1, 2)}
+    assert [tuple(r) for r in reports.linkable_values(df.limit(0), ["k"], ["a"]).collect()] == [("a", 0, 0, 0)]
+
+
+def test_linkable_report_of_published_orders(spark, sf0001):
+    got = {(r.table_name, r.column_name): r for r in reports.linkable_value_report(spark, sf0001).collect()}
+    orders = spark.read.parquet(f"{sf0001}/sales_order.parquet")
+    r = got[("sales_order", "sales_order_id")]
+    assert 0 < r.exposed_values <= r.distinct_values <= orders.select("sales_order_id").distinct().count()
+    assert all(r.exposed_values <= min(r.exposed_rows, r.distinct_values) for r in got.values())
