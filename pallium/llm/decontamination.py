@@ -89,9 +89,10 @@ def phrase_starts(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
             "phrase", "doc_id", (F.col("pos") - F.col("offset")).alias("start"), "rank",
             F.least("n_terms", F.lit(RAREST)).alias("needed"))
     if slop == 0:
+        # One bit per rank: rows that share an id list the same place more than once.
         return lists.groupBy("phrase", "doc_id", "start").agg(
-            F.count(F.lit(1)).alias("agree"), F.first("needed").alias("needed")).where(
-                "agree = needed").select("phrase", "doc_id", "start")
+            F.expr("bit_or(shiftleft(1, rank - 1))").alias("agree"), F.first("needed").alias("needed")).where(
+                "agree = shiftleft(1, needed) - 1").select("phrase", "doc_id", "start")
     first = lists.where("rank = 1").select("phrase", "doc_id", "start", "needed")
     other = lists.where("rank > 1").select("phrase", "doc_id", F.col("start").alias("near"), "rank")
     reach = F.abs(F.col("near") - F.col("start")) <= slop
@@ -101,8 +102,9 @@ def phrase_starts(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
 
 
 def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """(doc_id, phrase, start, n_terms) of the phrases that stand in ``docs`` (doc_id, text).
+    """(doc_id, row, phrase, start, n_terms) of the phrases that stand in ``docs`` (doc_id, text).
 
+    ``row`` tells rows that share an id apart; its values mean nothing else.
     With ``slop`` 0 the words must follow each other as in the phrase. Otherwise
     every word must stand within ``slop`` words of the phrase's extent there.
     """
@@ -110,7 +112,8 @@ def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop:
     likely = phrase_starts(index, phrases, slop).join(texts, "phrase").groupBy("doc_id").agg(
         F.collect_list(F.struct("phrase", "start", "terms")).alias("likely"))
     opened = docs.join(likely, "doc_id").select(
-        "doc_id", "likely", F.transform(F.split("text", _BETWEEN_WORDS), _lower).alias("words"))
+        "doc_id", F.monotonically_increasing_id().alias("row"), "likely",
+        F.transform(F.split("text", _BETWEEN_WORDS), _lower).alias("words"))
 
     def stands(words: Column, c: Column) -> Column:
         if slop == 0:
@@ -122,8 +125,8 @@ def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop:
 
     # The words are bound once per document by the outer function, not per place.
     found = F.flatten(F.transform(F.array("words"), lambda w: F.filter("likely", lambda c: stands(w, c))))
-    return opened.select("doc_id", F.explode(found).alias("m")).select(
-        "doc_id", "m.phrase", "m.start", F.size("m.terms").alias("n_terms"))
+    return opened.select("doc_id", "row", F.explode(found).alias("m")).select(
+        "doc_id", "row", "m.phrase", "m.start", F.size("m.terms").alias("n_terms"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -135,7 +138,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     a whole shorter item); they contaminate a document if they are at least
     ``least_share`` of its words. ``items`` are the ids of those items, sorted as
     text. Null texts have no words. Rows of ``docs`` that share an id are found as
-    one document, so ids should be unique. Items without an id count as hits but
+    one document, whose words and hits are those of all its rows. Items without an id count as hits but
     aren't listed.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -143,8 +146,8 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     index = positional_index(own, phrases.select(F.explode("terms").alias("term")))
     matches = written(phrase_matches(own, index, phrases), "benchmark-matches")
     # Overlapping runs count each word once: a run adds what lies beyond the runs before it.
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    runs = matches.select("doc_id", "start", (F.col("start") + F.col("n_terms")).alias("end")).distinct()
+    earlier = Window.partitionBy("doc_id", "row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    runs = matches.select("doc_id", "row", "start", (F.col("start") + F.col("n_terms")).alias("end")).distinct()
     hits = runs.select("doc_id", F.greatest(F.lit(0), F.col("end") - F.greatest(
         "start", F.coalesce(F.max("end").over(earlier), F.lit(0)))).alias("new")).groupBy("doc_id").agg(
             F.sum("new").alias("n_hit"))

@@ -169,6 +169,16 @@ def test_contamination_counts_covered_words(spark):
     assert decontamination.contamination(docs, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_contamination_of_rows_that_share_an_id(spark):
+    item = " ".join(f"term{i}" for i in range(15))
+    text = "x " * 270 + item
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (2, "y " * 10 + item), (3, "x"), (3, "x")], DOC)
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in decontamination.contamination(docs, items).collect()}
+    assert got == {1: (570, 30, ["10"], True), 2: (310, 30, ["10"], True), 3: (2, 0, [], False)}
+    assert {r.doc_id for r in decontamination.without_contaminated(docs, items).collect()} == {3}
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(7)
     stems = {"xx": ["bar", "tor", "gan", "mil"], "yy": ["ui", "eau", "ool", "iis"]}
