@@ -65,9 +65,12 @@ class Encoder(dict):
     """Whole texts to token ids for tokenizers that lower-case and drop the blanks between words.
 
     Tokens of such a tokenizer never reach over a blank, so a text's ids are those
-    of its words in order. The dictionary holds the ids of the words met so far, and
-    is emptied when it is full. A new word of lower-case letters goes straight to the
-    tokenizer's merges; any other is encoded as a text of its own.
+    of its words in order. The dictionary holds the ids of the words met so far, as
+    they were written, and is emptied when it is full. A new word of letters goes
+    straight to the tokenizer's merges, in lower case; any other is encoded as a text
+    of its own. The tokenizer composes letters and marks before it lower-cases, and
+    some capitals compose otherwise than their small letters, so only words that are
+    composed already may be lower-cased here.
     """
 
     def __init__(self, definition: str, id_bytes: int, end_id: int):
@@ -89,17 +92,20 @@ class Encoder(dict):
     def encode(self, text: bytes) -> bytes:
         if b"<|" in text:  # may hold the name of a special token, which has to keep its case
             return self._ids(text) + self.end
-        return b"".join(map(self.__getitem__, text.lower().split())) + self.end
+        return b"".join(map(self.__getitem__, text.split())) + self.end
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters alone
+        small = word.lower()  # A-Z alone
+        if small != word and word.isascii():
+            ids = self[small]
+        elif word.isalpha():  # ASCII letters alone
             ids = self._packed([t.id for t in self.merges.tokenize(word.decode())])
         elif word[-1:] in b".," and word[-2:-1].isalnum():  # a token apart
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            letters = word.decode()
-            if letters.isalpha() and letters.islower() and is_normalized("NFC", letters):
-                tokens = self.merges.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))
+            letters = small.decode()
+            if letters.isalpha() and letters.islower() and is_normalized("NFC", word.decode()):
+                tokens = self.merges.tokenize(small.decode("latin-1").translate(BYTE_LETTERS))
                 ids = self._packed([t.id for t in tokens])
             else:
                 ids = self._ids(word)

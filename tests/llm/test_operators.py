@@ -158,6 +158,17 @@ def test_token_records_round_trip(spark, scratch):
         token_records.unframe(bytes(record))
 
 
+def test_token_ids_of_letters_with_marks():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    plain, encoder = Tokenizer.from_str(definition), token_records.Encoder(definition, 2, 1)
+    pairs = ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a"]
+    for text in [f"{p}amza {p.lower()}amza, {p}AMZA." for p in pairs] + ["M\u00fcller M\u00dcLLER Mu\u0308ller \u039f\u03a3 \u0130x The THE"]:
+        want = plain.encode(text, add_special_tokens=False).ids + [1]
+        assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == want
+
+
 def test_contamination_counts_covered_words(spark):
     item = "The quick brown fox jumps over the lazy dog near a river bank today again"
     docs = spark.createDataFrame([(1, f"intro {item.upper()} outro"), (2, "nothing here"), (3, None), (4, "x " * 500 + item),
