@@ -2,9 +2,9 @@
 
 A document's features are the n-grams it holds, each scaled by the log ratio of
 how often toxic and clean documents hold it (the naive Bayes log-count ratio).
-Logistic regression on the scaled features gives the weights. N-grams whose
-ratio is within its sampling error carry no weight, so long documents don't
-gather noise. Presence, not frequency, counts: one insult in a long text tells as
+Logistic regression on the scaled features gives the weights. N-grams that a
+likelihood ratio test can't tell from evenly spread ones carry no weight, so long
+documents don't gather noise; rare insults pass it if clean documents lack them. Presence, not frequency, counts: one insult in a long text tells as
 much as in a short one.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -25,10 +25,8 @@ SIZES = range(3, 7)
 BITS = 20
 #: Labelled documents of each class that are learned from, at most; chosen by a hash of their ids.
 MAX_ROWS_PER_CLASS = 6000
-#: Standard errors that a log-count ratio must lie from 0.
+#: Standard errors that an n-gram's spread over the classes must lie from an even one.
 SIGNIFICANT = 3.5
-#: N-grams that get a weight, at most; those whose ratio is surest.
-MAX_FEATURES = 8000
 
 
 @dataclass(frozen=True)
@@ -74,15 +72,16 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         rows.unpersist()
         share = float(np.clip(n[1] / max(1, sum(n.values())), 1e-6, 1 - 1e-6))
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
-    buckets, ratio = _surest_ngrams(rows, n)
+    buckets, ratio = _telling_ngrams(rows, n)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << BITS, -1, np.int32)
+        place[buckets] = np.arange(len(buckets))
         for batch in batches:
-            held = [np.flatnonzero(np.isin(buckets, _held(body), assume_unique=True)).astype(np.int16)
-                    for body in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int16())), batch.column(1)], ["held", "label"])
+            held = [p[p >= 0] for p in (place[_held(body)] for body in batch.column(0).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32())), batch.column(1)], ["held", "label"])
 
-    found = rows.mapInArrow(features, "held array<smallint>, label int").toArrow()
+    found = rows.mapInArrow(features, "held array<int>, label int").toArrow()
     rows.unpersist()
     held = found.column("held").combine_chunks()
     scaled, bias = _logistic(held.offsets.to_numpy(), held.values.to_numpy(),
@@ -93,7 +92,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return ToxicityModel(weights, float(bias + np.log(totals[1] / totals[0]) - np.log(n[1] / n[0])))
 
 
-def _surest_ngrams(rows: DataFrame, n: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+def _telling_ngrams(rows: DataFrame, n: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets, ascending, and log-count ratios of the n-grams that get a weight; ``n`` counts rows by label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,14 +104,20 @@ def _surest_ngrams(rows: DataFrame, n: dict[int, int]) -> tuple[np.ndarray, np.n
         yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), *map(pa.array, docs_with[:, met])],
                                          ["bucket", "clean", "toxic"])
 
-    clean, toxic = F.col("clean") + 0.5, F.col("toxic") + 0.5
+    def surprise(held: Column, expected: Column) -> Column:
+        return F.when(held > 0, held * F.log(held / expected)).otherwise(0.0)
+
+    clean, toxic, both = F.col("clean"), F.col("toxic"), F.col("clean") + F.col("toxic")
+    rows_in_all = n[0] + n[1]
+    # Twice the log-likelihood ratio of the table (held or not, toxic or clean) is a squared standard error.
+    strength = 2 * sum((surprise(held, both * (size / rows_in_all))
+                        + surprise(size - held, (rows_in_all - both) * (size / rows_in_all))
+                        for held, size in ((clean, n[0]), (toxic, n[1]))), F.lit(0.0))
     found = (rows.mapInArrow(count, "bucket int, clean int, toxic int")
              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where(F.col("clean") + F.col("toxic") >= 4)
-             .withColumn("ratio", F.log(toxic / (n[1] + 1) / (clean / (n[0] + 1))))
-             .withColumn("sure", F.abs("ratio") / F.sqrt(1 / toxic + 1 / clean))
-             .where(F.col("sure") >= SIGNIFICANT)
-             .orderBy(F.desc("sure"), "bucket").limit(MAX_FEATURES).select("bucket", "ratio").toArrow().sort_by("bucket"))
+             .where(strength >= SIGNIFICANT**2)
+             .select("bucket", F.log((toxic + 0.5) / (n[1] + 1) / ((clean + 0.5) / (n[0] + 1))).alias("ratio"))
+             .toArrow().sort_by("bucket"))
     return found.column("bucket").to_numpy(), found.column("ratio").to_numpy()
 
 

@@ -70,6 +70,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.scored(docs, toxicity.train(docs, labels.limit(0))).count() == docs.count()
 
 
+def test_rare_insults_are_learned(spark):
+    rng = random.Random(8)
+    insults = ["".join(rng.choices("bdfgjkpqvxyz", k=9)) for _ in range(20)]
+    rows = [(i, words(rng, 40) + (f" {insults[i // 2 % 20]}" if i % 2 else "")) for i in range(1000)]
+    docs = spark.createDataFrame(rows, DOC)
+    # Each insult stands in 20 labelled documents of 800.
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.scored(docs, toxicity.train(docs, labels)).collect()}
+    assert np.mean([(got[i] >= 0.5) == (i % 2 == 1) for i in range(800, 1000)]) > 0.97
+
+
 @pytest.mark.parametrize("block", [3_000_000, 400])
 def test_near_copies_are_the_brute_force_components(spark, block):
     rng = random.Random(3)
