@@ -1,6 +1,7 @@
 """Finding secrets in documents, with a random forest that removes false positives.
 
-Long unbroken runs of key characters are candidates. The forest judges each by
+Long unbroken runs of key characters are candidates, and so is whatever is assigned
+to a name such as password, secret, token or key. The forest judges each by
 its length, how its characters follow each other, how much of it dictionary words
 cover, the path it was found under and the words around it. It learns from
 findings that people, or an exact format check, have labelled.
@@ -20,7 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: 16 or more characters of the alphabets that keys are written in.
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{16,}")
+RUN = re.compile(rb"[A-Za-z0-9+/_-]{16,}")
+#: A value of 6 or more characters that a key-like name is given: all up to the closing quote
+#: on its line, or up to a blank, without the punctuation that ends a clause.
+ASSIGNED = re.compile(rb"""(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)[\w-]{0,40}["']?\s{0,8}(?:=>|:=|[:=])\s{0,8}"""
+                      rb"""(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|["']?([^\s"']\S{4,}[^\s.,;:)\]}>"']))""")
 #: Words in the dictionary: the most frequent ones of the scanned corpus.
 DICTIONARY_WORDS = 5000
 #: Labelled findings that the forest learns from, at most; chosen by a hash.
@@ -59,6 +64,18 @@ def features(value: bytes, before: bytes, after: bytes, path: str, words: frozen
     return [float(len(value)), distinct, covered / len(value), *steps.tolist(), *near.tolist(), *parts.tolist()]
 
 
+def places(body: bytes) -> list[tuple[int, int]]:
+    """Start and end of every candidate in order; a run inside an assigned value is part of that value."""
+    assigned = [m.span(m.lastindex) for m in ASSIGNED.finditer(body)]
+    found, at = list(assigned), 0
+    for m in RUN.finditer(body):
+        while at < len(assigned) and assigned[at][1] <= m.start():
+            at += 1
+        if at == len(assigned) or m.end() <= assigned[at][0]:
+            found.append(m.span())
+    return sorted(found)
+
+
 def candidates(docs: DataFrame, words: list[str], doc_id: str = "doc_id", text: str = "text",
                path: str = "source") -> DataFrame:
     """(doc_id, start, value, before, features) of every candidate; ``start`` counts bytes.
@@ -71,13 +88,13 @@ def candidates(docs: DataFrame, words: list[str], doc_id: str = "doc_id", text:
         for batch in batches:
             rows, starts, values, befores, found = [], [], [], [], []
             for i, (body, place) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                for m in CANDIDATE.finditer(body or b""):
-                    before = body[max(0, m.start() - AROUND):m.start()]
+                for start, end in places(body or b""):
+                    value, before = body[start:end], body[max(0, start - AROUND):start]
                     rows.append(i)
-                    starts.append(m.start())
-                    values.append(m[0].decode())
+                    starts.append(start)
+                    values.append(value.decode("utf-8", "replace"))
                     befores.append(before.decode("utf-8", "ignore"))
-                    found.append(features(m[0], before, body[m.end():m.end() + AROUND], place or "", known.value))
+                    found.append(features(value, before, body[end:end + AROUND], place or "", known.value))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(values, pa.string()),
                  pa.array(befores, pa.string()), pa.array(found, pa.list_(pa.float64()))],

@@ -126,6 +126,14 @@ def test_secrets_are_told_from_long_words(spark):
     assert len(got) == 200 and all(r.secret == (r.length == 32) for r in got)
 
 
+def test_assigned_values_are_candidates():
+    # Made-up credentials.
+    text = (b'password=h#4!x.Zq, then "db_secret_of_the_shop": "p@ss w" API_KEY = \'a.b$c-9\' '
+            b'token: eyJhbGciOi.eyJzdWIiOiIx.c2lnbmF0dXJl. key=abc monkey 0123456789abcdef0123')
+    assert [text[a:b] for a, b in secret_scan.places(text)] == [
+        b"h#4!x.Zq", b"db_secret_of_the_shop", b"p@ss w", b"a.b$c-9", b"eyJhbGciOi.eyJzdWIiOiIx.c2lnbmF0dXJl", b"0123456789abcdef0123"]
+
+
 def test_top_k_is_exact_with_ties(spark):
     rng = random.Random(5)
     rows = [(i, [rng.randrange(-3, 4) for _ in range(6)]) for i in range(300)]
