@@ -101,7 +101,7 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     The one document of each source that the budget cuts ends after its last taken
     word. Ids should be unique; rows that share one are each taken as the id's
-    first row is.
+    first row is. Rows without an id are kept too, as rows that share one.
     """
     taken = mixture(docs, doc_id, text, **options).groupBy(F.col("doc_id").alias("__id")).agg(
         F.max(F.struct("taken", "size")).alias("__take")).where("__take.taken > 0")
@@ -111,5 +111,5 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     words = F.regexp_extract_all(F.col(text), F.lit(f"[{BLANKS}]*+{_WORD}"), F.lit(0))
     cut = F.when(F.col("__words") > 0, F.array_join(F.slice(words, F.lit(1), F.greatest(
         F.col("__words"), F.lit(1))), "")).otherwise(F.col(text))
-    return docs.join(taken, F.col(doc_id) == F.col("__id")).withColumn("__words", F.explode(copies)).withColumn(
+    return docs.join(taken, F.col(doc_id).eqNullSafe(F.col("__id"))).withColumn("__words", F.explode(copies)).withColumn(
         text, cut).select(*[f"`{c}`" for c in docs.columns])

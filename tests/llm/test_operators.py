@@ -56,6 +56,11 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mixture(docs.limit(0)).count() == 0
 
 
+def test_mixture_keeps_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(i or None, f"text {i}", "a") for i in range(9)], DOC + ", source string")
+    assert {r.text for r in mixing.mixed_documents(docs).collect()} >= {f"text {i}" for i in range(9)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, rng.randrange(5, 80)) + (" you vile grub" if i % 4 == 0 else ""), i % 4 == 0) for i in range(600)]
