@@ -16,6 +16,7 @@ from pallium.llm import language_id, lm_scoring, toxicity
 from pallium.llm.decontamination import contamination
 from pallium.llm.jaccard_join import near_copies
 from pallium.llm.line_dedup import LineIndex
+from pallium.llm.minhash_dedup import near_duplicates
 from pallium.llm.mixing import mixture
 from pallium.llm.tables import id_fold, read
 from pallium.llm.token_records import record_digests, write_token_records
@@ -85,6 +86,11 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies(read(spark, folder, "documents"), words=5, percent=75)
 
 
+def sketched_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 80 % of their 4-word shingles, found by small sketches; one of each group is kept."""
+    return near_duplicates(read(spark, folder, "documents"), words=4, percent=80)
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a language model trained on the same corpus."""
     docs = read(spark, folder, "documents")
