@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pallium.llm.tables import written
+from pallium.llm.tables import join_on_id, written
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: All ASCII characters but digits and letters separate words.
@@ -111,7 +111,7 @@ def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop:
     texts = phrases.select("phrase", "terms").dropDuplicates(["phrase"])
     likely = phrase_starts(index, phrases, slop).join(texts, "phrase").groupBy("doc_id").agg(
         F.collect_list(F.struct("phrase", "start", "terms")).alias("likely"))
-    opened = docs.join(likely, "doc_id").select(
+    opened = join_on_id(docs, likely, "doc_id", "doc_id").select(
         "doc_id", F.monotonically_increasing_id().alias("row"), "likely",
         F.transform(F.split("text", _BETWEEN_WORDS), _lower).alias("words"))
 
@@ -138,7 +138,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     a whole shorter item); they contaminate a document if they are at least
     ``least_share`` of its words. ``items`` are the ids of those items, sorted as
     text. Null texts have no words. Rows of ``docs`` that share an id are found as
-    one document, whose words and hits are those of all its rows. Items without an id count as hits but
+    one document, whose words and hits are those of all its rows; so are rows without an id. Items without an id count as hits but
     aren't listed.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -158,7 +158,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
         F.sum("n_words").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     found = F.coalesce("items", F.array().cast("array<string>"))
-    return lengths.join(hits, "doc_id", "left").join(named, "doc_id", "left").select(
+    return join_on_id(join_on_id(lengths, hits, "doc_id", "doc_id", "left"), named, "doc_id", "doc_id", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(found).cast("long").alias("n_items"),
         found.alias("items"),
         ((n_hit > 0) & (n_hit >= F.col("n_words") * F.lit(least_share).cast("decimal(10,6)"))).alias(
@@ -168,6 +168,5 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
 def without_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          **options) -> DataFrame:
     """The rows of ``docs`` that no benchmark item contaminates, with the same columns."""
-    bad = contamination(docs, items, doc_id, text, **options).where("contaminated").select(
-        F.col("doc_id").alias("__id"))
-    return docs.join(bad, F.col(doc_id) == F.col("__id"), "left_anti")
+    bad = contamination(docs, items, doc_id, text, **options).where("contaminated").select("doc_id")
+    return join_on_id(docs, bad, doc_id, "doc_id", "left_anti")

@@ -22,34 +22,24 @@ from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pallium.llm.components import components
 from pallium.llm.overlap_search import SetBlock
-from pallium.llm.tables import written
+from pallium.llm.shingles import pieces, shingles
+from pallium.llm.tables import join_on_id, written
 
 #: The part of all shingle values that step 2 looks at; more than a quarter, to tell documents apart.
 SAMPLED = np.uint64(int(0.375 * 2**64))
 #: Shingles that one block holds, about.
 BLOCK_SHINGLES = 3_000_000
 
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-
-def shingles(text: bytes | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the runs of ``words`` words; a shorter text is one run."""
-    found = (text or b"").lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in found], np.uint64)
-    run = min(words, len(hashes))
-    mixed = np.full(len(hashes) - run + 1, run, np.uint64)
-    for i in range(run):
-        mixed = (mixed ^ hashes[i:len(hashes) - run + 1 + i]) * _FACTOR
-        mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+def _outlined(text: bytes | None, words: int) -> tuple[int, bytes | None, np.ndarray]:
+    """How many shingles a text has, the digest of their set, and the sampled ones."""
+    found = shingles(text, words)
+    return len(found), md5(found.tobytes()).digest() if len(found) else None, found[found < SAMPLED]
 
 
 def _outline(docs: DataFrame, words: int) -> DataFrame:
@@ -57,27 +47,26 @@ def _outline(docs: DataFrame, words: int) -> DataFrame:
 
     ``known`` counts sampled shingles that another class in the batch has too;
     those stand once, in ``common``, and the others in ``lone``. So however many
-    documents share a shingle, each batch passes it on once.
+    documents share a shingle, each piece of a batch passes it on once.
     """
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t, words) for t in batch.column(1).to_pylist()]
-            digests = [md5(s.tobytes()).digest() if len(s) else None for s in sets]
+        for batch in pieces(batches, 1):
+            sizes, digests, sets = zip(*(_outlined(t.as_py(), words) for t in batch.column(1)), strict=True)
             first = {d: i for i, d in reversed(list(enumerate(digests))) if d}
-            parts = [s[s < SAMPLED] if first.get(d) == i else s[:0] for i, (s, d) in enumerate(zip(sets, digests, strict=True))]
+            parts = [s if first.get(d) == i else s[:0] for i, (s, d) in enumerate(zip(sets, digests, strict=True))]
             sampled = np.array([len(p) for p in parts])
-            values, index, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *parts]),
-                                              return_inverse=True, return_counts=True)
+            held = np.concatenate(parts)
+            values, index, counts = np.unique(held, return_inverse=True, return_counts=True)
             owner = np.repeat(np.arange(len(parts)), sampled)
             lone = counts[index] == 1
-            ends = np.cumsum(np.bincount(owner[lone], minlength=len(parts))) if len(parts) else np.empty(0, int)
+            ends = np.cumsum(np.bincount(owner[lone], minlength=len(parts)))
             common = values[counts > 1].view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                 pa.array(sampled), pa.array(np.bincount(owner[~lone], minlength=len(parts))),
                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
-                                         pa.array(np.concatenate([np.empty(0, np.uint64), *parts])[lone].view(np.int64))),
-                pa.array([common] + [None] * (len(parts) - 1) if parts else [], pa.list_(pa.int64()))],
+                                         pa.array(held[lone].view(np.int64))),
+                pa.array([common] + [None] * (len(parts) - 1), pa.list_(pa.int64()))],
                 ["id", "n", "digest", "sampled", "known", "lone", "common"])
 
     return docs.mapInArrow(outline, "id long, n long, digest binary, sampled long, known long, "
@@ -146,15 +135,15 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
 
     ``component_id`` is the smallest id in the document's group. Null and blank
     texts have no shingles and are alone. Rows that share an id should share
-    their text.
+    their text. Rows without an id are never linked.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     outline = written(_outline(rows, words), "shingle-outline")
     chosen = written(_candidates(outline, percent), "near-copy-candidates")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t, words) for t in batch.column(1).to_pylist()]
+        for batch in pieces(batches, 1):
+            sets = [shingles(t.as_py(), words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "n", "shingles"])
@@ -170,7 +159,6 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
 
 
 def first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The row with the smallest id of each group of near copies, with the same columns."""
-    copies = near_copies(docs, doc_id, text, **options).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("__id"))
-    return docs.join(copies, F.col(doc_id) == F.col("__id"), "left_anti")
+    """The row with the smallest id of each group of near copies, with the same columns; rows without an id stay."""
+    copies = near_copies(docs, doc_id, text, **options).where("doc_id <> component_id").select("doc_id")
+    return join_on_id(docs, copies, doc_id, "doc_id", "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pallium.llm.cuckoo import CuckooFilter, key_words
-from pallium.llm.tables import written
+from pallium.llm.tables import join_on_id, written
 
 COUNTS = "key binary, docs long"
 FILTERS = "shard int, buckets long, slots binary, stash binary"
@@ -146,8 +146,8 @@ class LineIndex:
         min_chars = self.min_chars
         dropped = self.repeated_lines(docs, doc_id, text).groupBy("id").agg(
             F.collect_set("key").alias("dropped"))
-        joined = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")).join(
-            dropped, "id", "left")
+        joined = join_on_id(docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")),
+                            dropped, "id", "id", "left")
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

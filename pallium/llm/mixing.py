@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pallium.llm.tables import BLANKS, written
+from pallium.llm.tables import BLANKS, join_on_id, unused, written
 
 WEIGHTS = (5, 2, 1)
 #: Ranges of the random order that one source is split into. Running totals are
@@ -103,13 +103,14 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     word. Ids should be unique; rows that share one are each taken as the id's
     first row is. Rows without an id are kept too, as rows that share one.
     """
-    taken = mixture(docs, doc_id, text, **options).groupBy(F.col("doc_id").alias("__id")).agg(
-        F.max(F.struct("taken", "size")).alias("__take")).where("__take.taken > 0")
-    whole = (F.col("__take.taken") / F.col("__take.size")).cast("int")
-    rest = (F.col("__take.taken") % F.col("__take.size")).cast("int")
+    take, left = unused(docs, "__take"), unused(docs, "__words")
+    taken = mixture(docs, doc_id, text, **options).groupBy(F.col("doc_id").alias("of")).agg(
+        F.max(F.struct("taken", "size")).alias(take)).where(f"{take}.taken > 0")
+    whole = (F.col(f"{take}.taken") / F.col(f"{take}.size")).cast("int")
+    rest = (F.col(f"{take}.taken") % F.col(f"{take}.size")).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), whole), F.array_repeat(rest, (rest > 0).cast("int")))
     words = F.regexp_extract_all(F.col(text), F.lit(f"[{BLANKS}]*+{_WORD}"), F.lit(0))
-    cut = F.when(F.col("__words") > 0, F.array_join(F.slice(words, F.lit(1), F.greatest(
-        F.col("__words"), F.lit(1))), "")).otherwise(F.col(text))
-    return docs.join(taken, F.col(doc_id).eqNullSafe(F.col("__id"))).withColumn("__words", F.explode(copies)).withColumn(
+    cut = F.when(F.col(left) > 0, F.array_join(F.slice(words, F.lit(1), F.greatest(
+        F.col(left), F.lit(1))), "")).otherwise(F.col(text))
+    return join_on_id(docs, taken, doc_id, "of").withColumn(left, F.explode(copies)).withColumn(
         text, cut).select(*[f"`{c}`" for c in docs.columns])

@@ -32,6 +32,8 @@ def shingles(text: bytes | None, words: int) -> np.ndarray:
 def pieces(batches: Iterable[pa.RecordBatch], column: int, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces whose texts hold about ``size`` bytes; a longer text is a piece of its own."""
     for batch in batches:
+        if not len(batch):
+            continue
         filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         cuts = np.flatnonzero(np.diff(filled // size)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(filled)], strict=True):

@@ -28,6 +28,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def join_on_id(left: DataFrame, right: DataFrame, left_id: str, right_id: str, how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` by ids, where null is an id like any other; ``right_id`` is left out."""
+    key = unused(left, "__id")
+    return left.join(right.withColumnRenamed(right_id, key), F.col(f"`{left_id}`").eqNullSafe(F.col(key)), how).drop(key)
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """The held-out fold of a document: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -14,10 +14,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pallium.llm.ngrams import code_points, ngram_buckets
 
@@ -149,21 +149,16 @@ def _logistic(offsets: np.ndarray, columns: np.ndarray, target: np.ndarray, rati
 def scored(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with a score from 0 to 1 in column ``score``; null and empty texts get the bias alone.
 
-    A column that already has this name is replaced.
+    A column that already has this name is replaced. Only texts go to Python, and only scores return.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [c for c in docs.columns if c != score]
-    at = names.index(text)
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([shared.value.score(t) for t in batch.column(at).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "score"])
+    @F.pandas_udf("double")
+    def rate(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for some in texts:
+            yield some.map(shared.value.score).astype(float)
 
-    # Numbered names on the way: any name that Parquet allows may come in.
-    rows = docs.drop(score).toDF(*(f"c{i}" for i in range(len(names))))
-    return rows.mapInArrow(rate, StructType([*rows.schema.fields, StructField("score", DoubleType())])).toDF(
-        *names, score)
+    return docs.select(*[f"`{c}`" for c in docs.columns if c != score], rate(F.col(f"`{text}`")).alias(score))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", limit: float = 0.5) -> DataFrame:
