@@ -37,26 +37,52 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+_WHOLE_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+
+
+def _digits(dtype: T.DataType) -> tuple[int, int] | None:
+    """Digits before and after the point that a type holds exactly; None for other types."""
+    if isinstance(dtype, T.DecimalType):
+        return dtype.precision - dtype.scale, dtype.scale
+    whole = _WHOLE_DIGITS.get(type(dtype))
+    return None if whole is None else (whole, 0)
+
+
+def _never_loses(source: T.DataType, target: T.DataType) -> bool:
+    """Whether every value of ``source`` has its own equal value in ``target``."""
+    held, room = _digits(source), _digits(target)
+    if held and room:
+        return held[0] <= room[0] and held[1] <= room[1]
+    return isinstance(source, T.DateType) and isinstance(target, _TEMPORAL)
+
+
 def aligned(c: Column, source: T.DataType, declared: DeclaredType) -> tuple[Column, T.DataType]:
-    """A value in the declared type's Spark type when the cast cannot lose it.
+    """A value in the declared type's Spark type if no value of its own type is lost that way."""
+    target = declared.spark_type
+    if target is None or source == target or not _never_loses(source, target):
+        return c, source
+    return c.cast(target), target
+
+
+def declared_text(c: Column, source: T.DataType, declared: DeclaredType) -> Column:
+    """Text that tells values apart, and is the same for equal values of one declared type.
 
-    Columns of one declared type may be stored with different Spark types; hashing
-    the declared form keeps their pseudonyms shared.
+    Columns of one declared type may be stored with different Spark types. A value
+    that the declared type can hold is written in that type; any other, such as 1.2
+    or 3000000000 declared ``int``, is written as it is stored.
     """
+    value, vtype = aligned(c, source, declared)
     target = declared.spark_type
-    if target is None or source == target:
-        return c, source
-    if isinstance(source, _NUMERIC) and isinstance(target, _NUMERIC):
-        return c.cast(target), target
-    if isinstance(source, _TEMPORAL) and isinstance(target, _TEMPORAL):
-        return c.cast(target), target
-    return c, source
+    alike = any(isinstance(source, kind) and isinstance(target, kind) for kind in (_NUMERIC, _TEMPORAL))
+    if vtype == target or not alike:
+        return canonical_text(value, vtype)
+    fitted = c.try_cast(target)
+    return F.when(fitted.try_cast(source) == c, canonical_text(fitted, target)).otherwise(canonical_text(c, source))
 
 
 def pseudonym(c: Column, source: T.DataType, declared: DeclaredType, salt: str) -> Column:
     """Keyed pseudonym of ``c``: equal in, equal out; NULL stays NULL."""
-    value, vtype = aligned(c, source, declared)
-    return replacement(declared, digest(salt, canonical_text(value, vtype)))
+    return replacement(declared, digest(salt, declared_text(c, source, declared)))
 
 
 def pseudonym_pairs(values: DataFrame, declared: DeclaredType, salt: str) -> DataFrame:
@@ -137,14 +163,15 @@ def apply_map(df: DataFrame, column: str, pairs: DataFrame, unmatched: str = "er
     without naming the value, ``"null"`` gives NULL, ``"leave_out"`` leaves the
     row out, ``"drop"`` leaves out such rows and NULL rows too (an inner join).
     The map must hold one pair per ``fromvalue``, so no row is multiplied.
-    ``small=True`` (a measured size) broadcasts the map; otherwise hot keys of
-    ``column`` are salted and Spark chooses the join.
+    ``small=True`` (a measured size) broadcasts the map; otherwise the rows of
+    NULL and hot keys are spread and Spark chooses the join.
     """
     if unmatched not in UNMATCHED_MODES:
         raise ValueError(f"unmatched must be one of {UNMATCHED_MODES}")
-    from pallium.operators.masking import Lookup, lookup_join
+    from pallium.operators.masking import DEAL, Lookup, dealt, hot_keys, lookup_join
     c = F.col(quote(column))
-    joined = lookup_join(df, df, column, Lookup(pairs, small), "__pallium_from", "__pallium_to")
+    base, hot = (df, []) if small else (df.select("*", dealt(df).alias(DEAL)), hot_keys(df, [column])[column])
+    joined = lookup_join(base, column, Lookup(pairs, small), "__pallium_from", "__pallium_to", hot)
     orphan = c.isNotNull() & F.col("__pallium_to").isNull()
     out = F.col("__pallium_to")
     if unmatched == "error":

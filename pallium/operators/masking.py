@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 from pallium.config import MaskSettings
 from pallium.functions.keyed import derive_salt, digest, quote, row_text
 from pallium.functions.replace import replacement
-from pallium.operators.maps import UNMATCHED_MODES, pseudonym
+from pallium.operators.maps import UNMATCHED_MODES, broadcast_limit, pseudonym
 from pallium.sources.policy import (DEFAULT, KEEP, PSEUDONYM, PSEUDONYM_PER_TABLE, RANDOM,
                                     SET_NULL, SHUFFLE, STABLE_SHUFFLE, Rule)
 from pallium.functions.declared import parse_declared
@@ -63,66 +63,88 @@ class MissingDefault(ValueError):
 class Lookup:
     """A map used for a lookup: ``fromvalue, tovalue``, and whether its size is known to be small.
 
-    ``small`` is True when the map was measured below the broadcast limit; any
-    other map is joined by a shuffle that spreads hot and NULL keys.
+    ``small`` is True when the map was measured below the broadcast limit, and
+    ``memory`` is then its size, about; any other map is joined by a shuffle that
+    spreads hot and NULL keys.
     """
 
     pairs: DataFrame
     small: bool | None = None
+    memory: int = 0
 
 
-# Keys holding more rows than half a join partition's share (but at least this
+# Keys that may hold more rows than half a join partition's share (but at least this
 # share of a table's rows) are treated as hot in lookups against maps too large to
-# broadcast; the sketch proposes at most 1/share keys.
+# broadcast; at most 1/share keys of a column can.
 HOT_KEY_SHARE = 1e-4
 # A hot key's rows are spread over this many join partitions.
 HOT_KEY_SPREAD = 32
+# Tells which of those partitions a row goes to.
+DEAL = "__pallium_deal"
 
 
-def hot_keys(df: DataFrame, column: str) -> list:
-    """Values of a column holding at least the hot share of its rows.
+def hot_keys(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """For each column, every value that may hold the hot share of the rows, and perhaps a few others.
 
-    A frequent-items pass proposes at most 1/share candidates without false
-    negatives; one grouped count over the column then keeps those truly above
-    the share. Only the bounded candidate list reaches the driver.
+    One pass over the table finds them for all columns. Hot keys of a stream aren't
+    known before its data.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(HOT_KEY_SHARE, 1.0 / (2 * partitions))
-    keys = df.select(F.col(quote(column)).alias("k"))
-    candidates = [v for v in keys.stat.freqItems(["k"], share).first()[0] if v is not None]
-    if not candidates:
-        return []
-    counted = (keys.groupBy(F.when(F.col("k").isin(candidates), F.col("k")).alias("k"))
-               .agg(F.count(F.lit(1)).alias("n")).collect())
-    total = sum(r.n for r in counted)
-    return [r.k for r in counted if r.k is not None and r.n >= share * total]
-
-
-def lookup_join(base: DataFrame, source: DataFrame, column: str, lookup: Lookup,
-                f_name: str, t_name: str) -> DataFrame:
+    if df.isStreaming or not columns:
+        return {c: [] for c in columns}
+    share = max(HOT_KEY_SHARE, 1.0 / (2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    keys = df.select(*[F.col(quote(c)).alias(f"k{i}") for i, c in enumerate(columns)])
+    found = keys.stat.freqItems(keys.columns, share).first()
+    return {c: [v for v in values if v is not None] for c, values in zip(columns, found, strict=True)}
+
+
+def dealt(df: DataFrame) -> Column:
+    """A number below HOT_KEY_SPREAD per row: by its place in its file, so that equal rows part too.
+
+    A task that runs again deals its rows alike. Rows that don't come straight from
+    files are dealt by their values.
+    """
+    if not df.isStreaming:
+        try:
+            df.select("_metadata.row_index")
+            return F.pmod(F.col("_metadata.row_index"), F.lit(HOT_KEY_SPREAD))
+        except AnalysisException:
+            pass
+    # Spark can't hash maps.
+    values = [F.col(quote(f.name)) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return F.pmod(F.xxhash64(*values), F.lit(HOT_KEY_SPREAD)) if values else F.lit(0)
+
+
+def lookup_join(base: DataFrame, column: str, lookup: Lookup, f_name: str, t_name: str, hot: Sequence = ()) -> DataFrame:
     """Left-join ``base`` to a map on ``column``, choosing the join by the map's size.
 
-    Small maps are broadcast. For all others, the rows of NULL keys and of hot keys
-    get a salt that spreads them over HOT_KEY_SPREAD partitions, and only the map
-    rows of hot keys are repeated per salt. The salt is a hash of the row's values,
-    so a task that runs again after a loss deals the same rows alike. Hot keys of a
-    stream aren't known before its data; its NULL keys are spread all the same.
+    Small maps are broadcast. For all others, the rows of NULL keys and of ``hot``
+    keys are spread over HOT_KEY_SPREAD partitions by column ``DEAL``, and only the
+    map rows of hot keys are repeated for each.
     """
     c = F.col(quote(column))
     side = lookup.pairs.select(F.col("fromvalue").alias(f_name), F.col("tovalue").alias(t_name))
     if lookup.small:
         return base.join(F.broadcast(side), c == F.col(f_name), "left")
-    hot = [] if base.isStreaming else hot_keys(source, column)
     row_salt, map_salt = f"{f_name}_row_salt", f"{f_name}_map_salt"
-    spread_over = F.pmod(F.xxhash64(*[F.col(quote(x)) for x in base.columns]), F.lit(HOT_KEY_SPREAD))
-    salted = base.withColumn(row_salt, F.when(c.isNull() | c.isin(hot), spread_over).otherwise(F.lit(0)))
+    salted = base.withColumn(row_salt, F.when(c.isNull() | c.isin(*hot), F.col(DEAL)).otherwise(F.lit(0)))
     spread_side = side.withColumn(map_salt, F.explode(
-        F.when(F.col(f_name).isin(hot), F.sequence(F.lit(0), F.lit(HOT_KEY_SPREAD - 1)))
+        F.when(F.col(f_name).isin(*hot), F.sequence(F.lit(0), F.lit(HOT_KEY_SPREAD - 1)))
         .otherwise(F.array(F.lit(0)))))
     return (salted.join(spread_side, (c == F.col(f_name)) & (F.col(row_salt) == F.col(map_salt)), "left")
             .drop(row_salt, map_salt))
 
 
+def within_broadcast_limit(lookups: dict[str, Lookup], limit: int) -> dict[str, Lookup]:
+    """The same lookups, of which only so many stay small that all of them fit ``limit`` together."""
+    out, taken = dict(lookups), 0
+    for column, lookup in sorted(lookups.items(), key=lambda x: x[1].memory):
+        if lookup.small:
+            taken += lookup.memory
+            if taken > limit:
+                out[column] = Lookup(lookup.pairs, False, lookup.memory)
+    return out
+
+
 class ShuffleSource(Protocol):
     def stable_shuffle(self, table: str, column: str) -> Lookup: ...
 
@@ -186,9 +208,9 @@ def _needs_row_id(rules: Sequence[Rule]) -> bool:
 
 
 def with_row_identity(df: DataFrame, columns: Sequence[str], row_key: Sequence[str],
-                      randomized: Sequence[str]) -> DataFrame:
+                      randomized: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
     """``columns`` of ``df`` and ``__pallium_row``, a text that tells its rows apart (see :func:`mask_table`)."""
-    wanted = [F.col(quote(c)) for c in columns]
+    wanted = [F.col(quote(c)) for c in columns] + list(more)
     if not row_key:
         try:
             return df.select(*wanted, F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
@@ -227,11 +249,24 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
         if r.anonymization == DEFAULT and r.default is None and catalog_default(fields[r.column]) is None:
             raise MissingDefault(f"rule {r.rule_no}: {table}.{r.column} has no default to apply")
 
-    base = df.select(*[F.col(quote(c)) for c in dict.fromkeys([r.column for r in kept] + list(carry))])
+    lookups = {}
+    for r in kept:
+        if r.anonymization in (SHUFFLE, STABLE_SHUFFLE):
+            if shuffles is None:
+                raise ValueError("shuffle rules need a ShuffleSource")
+            find = shuffles.stable_shuffle if r.anonymization == STABLE_SHUFFLE else shuffles.fresh_shuffle
+            lookups[r.column] = find(table, r.column)
+    lookups = within_broadcast_limit(lookups, broadcast_limit(df.sparkSession))
+    joined = [c for c, lookup in lookups.items() if not lookup.small]
+    hot = hot_keys(df, joined)
+
+    base = df.select(*[F.col(quote(c)) for c in dict.fromkeys([r.column for r in kept] + list(carry))],
+                     *([dealt(df).alias(DEAL)] if joined else []))
     row_id = F.col("__pallium_row")
     if _needs_row_id(kept):
-        base = with_row_identity(df, [c for c in base.columns], row_key or (),
-                                 [r.column for r in kept if r.anonymization == RANDOM])
+        base = with_row_identity(df, [c for c in base.columns if c != DEAL], row_key or (),
+                                 [r.column for r in kept if r.anonymization == RANDOM],
+                                 [dealt(df).alias(DEAL)] if joined else [])
     base = spread(base)
 
     outputs: list[Column] = []
@@ -257,12 +292,8 @@ def mask_table(df: DataFrame, table: str, rules: Sequence[Rule], settings: MaskS
         elif kind == PSEUDONYM_PER_TABLE:
             out = pseudonym(c, source_type, declared, derive_salt(settings.key, "scoped", table, r.column))
         elif kind in (SHUFFLE, STABLE_SHUFFLE):
-            if shuffles is None:
-                raise ValueError("shuffle rules need a ShuffleSource")
-            lookup = (shuffles.stable_shuffle(table, r.column) if kind == STABLE_SHUFFLE
-                      else shuffles.fresh_shuffle(table, r.column))
             f_name, t_name = f"__pallium_from_{i}", f"__pallium_to_{i}"
-            base = lookup_join(base, df, r.column, lookup, f_name, t_name)
+            base = lookup_join(base, r.column, lookups[r.column], f_name, t_name, hot.get(r.column, ()))
             orphan = c.isNotNull() & F.col(t_name).isNull()
             flags[r.column] = orphan
             out = F.col(t_name).cast(source_type)

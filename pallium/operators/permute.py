@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from pallium.functions.keyed import canonical_text, digest, draw, quote
 
 RANK_BUCKET_BITS = 16
+# Bytes that a pair takes in a broadcast table besides its texts.
+PAIR_OVERHEAD = 64
 
 
 def domain(df: DataFrame, column: str) -> DataFrame:
@@ -105,10 +107,23 @@ def permutation_map(values: DataFrame, salt: str, checkpoint: bool = True) -> Da
     Equal salt and equal domain give equal pairs. Without ``checkpoint``, both
     rankings compute the domain anew.
     """
-    classes = "class" in values.columns
     keyed = keyed_draws(values, salt)
-    if checkpoint:
-        keyed = keyed.checkpoint(eager=True)
+    return _paired(keyed.checkpoint(eager=True) if checkpoint else keyed, "class" in values.columns)
+
+
+def measured_permutation(values: DataFrame, salt: str) -> tuple[DataFrame, int]:
+    """The pairs of :func:`permutation_map` and the memory they take, about, counted on the stored domain."""
+    keyed = keyed_draws(values, salt).checkpoint(eager=True)
+    return _paired(keyed, "class" in values.columns), pair_memory(keyed, "_t", "_t")
+
+
+def pair_memory(pairs: DataFrame, source: str, target: str) -> int:
+    """Bytes that a broadcast of ``pairs`` takes, about, by its rows and the length of its texts."""
+    text = F.octet_length(source) + F.octet_length(target)
+    return int(pairs.agg(F.coalesce(F.sum(text + PAIR_OVERHEAD), F.lit(0))).first()[0])
+
+
+def _paired(keyed: DataFrame, classes: bool) -> DataFrame:
     source = _rank(keyed, "_hf", "_bf", classes).withColumnRenamed("value", "fromvalue")
     target = _rank(keyed, "_ht", "_bt", classes).withColumnRenamed("value", "tovalue")
     return source.join(target, ["_c", "rank"]).select("fromvalue", "tovalue")

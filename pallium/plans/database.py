@@ -36,7 +36,7 @@ from pallium.functions.declared import DeclaredType, parse_declared
 from pallium.functions.keyed import derive_salt
 from pallium.operators.maps import as_text_pairs, broadcast_limit, bulk_values, extend_map, typed_pairs
 from pallium.operators.masking import Lookup, MaskedTable, finish, mask_table
-from pallium.operators.permute import domain, domain_by_count, permutation_map
+from pallium.operators.permute import domain, domain_by_count, measured_permutation, pair_memory, permutation_map
 from pallium.plans.validate import check_policy
 from pallium.sources.links import ForeignKey, classify_links, parents, resolve_root, OK
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
@@ -188,8 +188,12 @@ class DatabaseMasker:
             values, batch = values.join(known, "value", "left_anti"), self.store.last_batch(name) + 1
         if batch == 1 or not values.isEmpty():
             self.store.append(name, as_text_pairs(permutation_map(values, salt)), batch)
-        typed = typed_pairs(self.store.read(name), dtype).select("fromvalue", "tovalue")
-        return Lookup(typed, self.store.size_bytes(name) <= broadcast_limit(self.spark))
+        stored, limit = self.store.read(name), broadcast_limit(self.spark)
+        # Compressed files above the limit need no count.
+        memory = self.store.size_bytes(name)
+        if memory <= limit:
+            memory = pair_memory(stored, "fromvalue", "tovalue")
+        return Lookup(typed_pairs(stored, dtype).select("fromvalue", "tovalue"), memory <= limit, memory)
 
     def prepare(self, tables: Sequence[str]) -> None:
         """Build or load, concurrently, every shuffle the given tables use."""
@@ -224,7 +228,8 @@ class DatabaseMasker:
                 salt = derive_salt(self.settings.key, "shuffle", self.settings.run_id, table, column, *dom)
                 values = (domain_by_count(self.tables[table], column) if (table, column) in self.keep_counts
                           else domain(self.tables[dom[0]], dom[1]))
-                self._fresh[(table, column)] = Lookup(permutation_map(values, salt), None)
+                pairs, memory = measured_permutation(values, salt)
+                self._fresh[(table, column)] = Lookup(pairs, memory <= broadcast_limit(self.spark), memory)
             return self._fresh[(table, column)]
 
     # -- masking and publishing -----------------------------------------------------

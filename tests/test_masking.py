@@ -240,10 +240,39 @@ def test_hot_key_lookup_is_salted_and_exact(spark, scratch):
         out = m.masked_frame("c")
         rows = out.collect()
         assert len(rows) == 6000 and len({r.row for r in rows}) == 6000
-        assert masking.hot_keys(child, "fk") == [7]
+        assert 7 in masking.hot_keys(child, ["fk"])["fk"]
         pairs = dict(m.stable_shuffle("c", "fk").pairs.collect())
         raw = {r.row: r.fk for r in child.collect()}
         assert all(r.fk == pairs[raw[r.row]] for r in rows)
     finally:
         spark.conf.unset("spark.pallium.broadcastMaxBytes")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_equal_rows_of_a_hot_key_part_and_maps_pass(spark, scratch):
+    # A table with nothing but its key: only a row's place can tell its copies apart.
+    from pallium.operators import masking
+    spark.range(4000).selectExpr("7L as k").write.parquet(f"{scratch}/narrow")
+    narrow = spark.read.parquet(f"{scratch}/narrow")
+    assert narrow.select(masking.dealt(narrow).alias("part")).distinct().count() == masking.HOT_KEY_SPREAD
+    spark.conf.set("spark.pallium.broadcastMaxBytes", "0")
+    try:
+        tagged = narrow.selectExpr("k", "map('a', 1) as tags")
+        m = masker(spark, {"t": tagged}, [rule("t", "k", "bigint", SHUFFLE), rule("t", "tags", "xml", KEEP)])
+        assert {(r.k, r.tags["a"]) for r in m.masked_frame("t").collect()} == {(7, 1)}
+    finally:
+        spark.conf.unset("spark.pallium.broadcastMaxBytes")
+
+
+def test_only_so_many_maps_are_broadcast_at_once():
+    from pallium.operators.masking import Lookup, within_broadcast_limit
+    found = within_broadcast_limit({"a": Lookup(None, True, 60), "b": Lookup(None, True, 30), "c": Lookup(None, False, 10)}, 80)
+    assert [found[c].small for c in "abc"] == [False, True, False]
+
+
+def test_pseudonyms_tell_apart_what_the_declared_type_cannot_hold(spark):
+    t = spark.createDataFrame([(1.2, 40000), (1.3, 40001), (5.0, 5)], "x double, y int")
+    out = finish(mask_table(t, "t", [rule("t", "x", "int", PSEUDONYM), rule("t", "y", "smallint", PSEUDONYM)], SETTINGS)).collect()
+    assert len({r.x for r in out}) == len({r.y for r in out}) == 3
+    whole = finish(mask_table(t, "t", [rule("t", "x", "int", PSEUDONYM), rule("t", "y", "int", PSEUDONYM)], SETTINGS)).collect()
+    assert whole[2].x == whole[2].y
