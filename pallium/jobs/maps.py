@@ -21,7 +21,6 @@ from pallium.operators.maps import (apply_map, as_text_pairs, bulk_pairs, bulk_v
 from pallium.operators.permute import domain, permutation_map
 from pallium.jobs.reports import union_all
 from pallium.plans.database import DatabaseMasker, global_salt, perm_salt, scoped_salt
-from pallium.sources import files
 from pallium.sources.links import links_from_table
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
 from pallium.sources.policy import STABLE_SHUFFLE, numbered, rule
@@ -216,34 +215,27 @@ def grow_stored_shuffles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rotate_masking_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move every stored map of policy ``standard`` to a new key and republish the masked copies.
+    """Move the live map store of policy ``standard`` to a new key and republish the masked copies.
 
-    The maps of the old key are compared with the new ones, then removed.
+    Maps that the store lacks are first built under the old key. The store goes
+    over to the new maps at once, when they and the copies are complete; then the
+    old ones are deleted. Per map: its pairs, whether the values are the same ones,
+    and how many got another replacement.
     """
-    settings = settings_from_session(spark)
-    folder = run_folder(spark, "rotate_masking_key")
-    old_store = MapStore(spark, f"{folder}/maps-old")
-    new_store = MapStore(spark, f"{folder}/maps")
-    tables = read_tables(spark, data_dir)
-    old, _ = database_masker(spark, data_dir, "rotate_masking_key", settings=settings,
-                             store=old_store, tables=tables)
+    old, folder = database_masker(spark, data_dir, "rotate_masking_key")
     names = old.build_maps()
-    new, _ = database_masker(spark, data_dir, "rotate_masking_key",
-                             settings=settings.with_key(rotated_key(settings, spark)),
-                             store=new_store, tables=tables)
-    new.build_maps()
+    new = old.rekeyed(rotated_key(old.settings, spark))
     new.publish_all(f"{folder}/out")
-    a = old_store.read_all(names).select("map_name", "fromvalue", F.col("tovalue").alias("old_to"))
-    b = new_store.read_all(names).select("map_name", "fromvalue", F.col("tovalue").alias("new_to"))
-    joined = a.join(b, ["map_name", "fromvalue"], "full_outer")
-    summary = joined.groupBy("map_name").agg(
+    a = old.store.read_all(names).select("map_name", "fromvalue", F.col("tovalue").alias("old_to"))
+    b = new.store.read_all(names).select("map_name", "fromvalue", F.col("tovalue").alias("new_to"))
+    summary = a.join(b, ["map_name", "fromvalue"], "full_outer").groupBy("map_name").agg(
         F.count(F.col("new_to")).alias("pairs"),
         (F.count_if(F.col("old_to").isNull() | F.col("new_to").isNull()) == 0).alias("same_from"),
-        F.count_if(F.col("old_to").isNotNull() & F.col("new_to").isNotNull()
-                   & (F.col("old_to") != F.col("new_to"))).alias("changed_pairs"))
+        F.count_if(F.col("old_to") != F.col("new_to")).alias("changed_pairs"))
     report = f"{folder}/report"
     summary.write.parquet(report)
-    files.remove_tree(spark, old_store.root)
+    new.store.go_live()
+    old.store.retire()
     return spark.read.parquet(report)
 
 

@@ -39,6 +39,7 @@ from pallium.operators.masking import Lookup, MaskedTable, finish, mask_table
 from pallium.operators.permute import domain, domain_by_count, measured_permutation, pair_memory, permutation_map
 from pallium.plans.validate import check_policy
 from pallium.sources.links import ForeignKey, classify_links, parents, resolve_root, OK
+from pallium.sources import files
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
 from pallium.sources.policy import PSEUDONYM, PSEUDONYM_PER_TABLE, SHUFFLE, STABLE_SHUFFLE, Rule
 
@@ -256,7 +257,7 @@ class DatabaseMasker:
         obs = Observation(f"published_{table}_{uuid.uuid4().hex[:8]}")
         out = finish(m, obs)
         path = f"{out_root.rstrip('/')}/{table}_masked"
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("errorifexists").parquet(files.made(path))
         seen = obs.get or {}
         left = int(seen.get("left_out") or 0)
         rows = int(seen.get("rows") or 0) - left
@@ -312,6 +313,44 @@ class DatabaseMasker:
         run_concurrently([lambda s=s: build(s) for s in specs])
         return [s.name for s in specs]
 
+    def values_of(self, spec: MapSpec) -> DataFrame:
+        """The values, in column ``value``, of every column that a map is built from."""
+        if spec.kind == "perm":
+            table, column = spec.columns[0]
+            return domain(self.tables[table], column)
+        return bulk_values([(self.tables[t], c) for t, c in spec.columns], spec.declared)
+
+    def salt_of(self, spec: MapSpec) -> str:
+        if spec.kind == "perm":
+            return perm_salt(self.settings.key, spec.columns[0])
+        if spec.kind == "global":
+            return global_salt(self.settings.key, spec.declared.text)
+        return scoped_salt(self.settings.key, *spec.columns[0])
+
+    def successor(self, settings: MaskSettings, tables: Mapping[str, DataFrame] | None = None) -> "DatabaseMasker":
+        """A masker with the same policy over the store's next generation, which is still empty."""
+        return DatabaseMasker(self.spark, tables or self.tables, self.rules, self.links, settings, self.store.successor(),
+                              resolve=self.resolve, unmatched=self.unmatched, row_keys=self.row_keys,
+                              keep_counts=self.keep_counts)
+
+    def rekeyed(self, key: str) -> "DatabaseMasker":
+        """A masker under a new key, with new maps for every value that this one's store maps.
+
+        Nothing changes for others until the new masker's store goes live.
+        """
+        new = self.successor(self.settings.with_key(key))
+
+        def redraw(spec: MapSpec) -> None:
+            dtype = self.values_of(spec).schema["value"].dataType
+            values = typed_pairs(self.store.read(spec.name), dtype).select(F.col("fromvalue").alias("value"))
+            if spec.kind == "perm":
+                new.store.append(spec.name, as_text_pairs(permutation_map(values, new.salt_of(spec))), 1)
+            else:
+                extend_map(new.store, spec.name, values, spec.declared, new.salt_of(spec), 1)
+
+        run_concurrently([lambda s=s: redraw(s) for s in self.needed_maps() if self.store.has(s.name)])
+        return new
+
     def duplicate_pairs(self, names: Sequence[str]) -> DataFrame:
         """Maps in which a fromvalue repeats, with the count of such values."""
         pairs = self.store.read_all(list(names))

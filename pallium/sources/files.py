@@ -7,8 +7,13 @@ write that readers must ignore.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+# Folders written by this process; nothing else is ever removed.
+_made: set[str] = set()
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,7 +53,26 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def remove_tree(spark: SparkSession, path: str) -> bool:
-    """Delete a folder the calling job created in this run."""
+def made(path: str) -> str:
+    """Remember that this run wrote the folder ``path``."""
+    _made.add(path.rstrip("/"))
+    return path
+
+
+def remove_made(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Delete those of the folders that this run wrote; returns the others, which are their owner's to delete."""
+    left = []
+    for path in paths:
+        if path.rstrip("/") in _made:
+            fs, p = _fs_path(spark, path)
+            fs.delete(p, True)
+            _made.discard(path.rstrip("/"))
+        else:
+            left.append(path)
+    return left
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file; of two jobs that try, one fails."""
     fs, p = _fs_path(spark, path)
-    return bool(fs.delete(p, True))
+    fs.create(p, False).close()

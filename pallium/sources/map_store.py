@@ -20,10 +20,18 @@ values not mapped yet; existing pairs are never rewritten. :meth:`MapStore.compa
 rewrites a map grown in many small attempts into one; the compacted attempt
 supersedes the attempts it covers, which stay on disk until removed by the
 store's owner. One writer per map at a time is assumed.
+
+All maps are replaced together, for a new key or to forget values, by a new
+generation of the store: :meth:`MapStore.successor` gives an empty store beside the
+live one, and :meth:`MapStore.go_live` makes it the live one by a single marker
+file. A job keeps to the generation that was live when it opened the store.
+:meth:`MapStore.retire` then deletes the maps left behind, as far as this run wrote
+them, and names the folders that are the owner's to delete.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 
@@ -32,6 +40,8 @@ from pyspark.sql import functions as F
 
 from pallium.sources import files
 
+log = logging.getLogger("pallium")
+
 PAIR_COLUMNS = ("fromvalue", "tovalue", "batch")
 
 
@@ -62,9 +72,41 @@ def _unescape(text: str) -> str:
 
 
 class MapStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, generation: int | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.base = root.rstrip("/")
+        if generation is None:
+            generation = max((int(f[5:]) for f in files.list_files(spark, self.base) if f.startswith("live=")), default=0)
+        self.generation = generation
+        # The first generation lies in the store's own folder.
+        self.root = f"{self.base}/generation={generation:06d}" if generation else self.base
+
+    def successor(self) -> "MapStore":
+        """An empty store to take this one's place; readers don't see it before :meth:`go_live`."""
+        taken = [int(f[11:]) for f in files.subfolders(self.spark, self.base) if f.startswith("generation=")]
+        return MapStore(self.spark, self.base, max([self.generation, *taken]) + 1)
+
+    def go_live(self) -> None:
+        """Make this generation the one that jobs find from now on."""
+        files.touch(self.spark, f"{self.base}/live={self.generation:06d}")
+
+    def retire(self) -> list[str]:
+        """Delete every map of this generation, superseded parts too; returns folders that other runs wrote."""
+        parts = []
+        for kind in ("perm", "global", "scoped"):
+            parts += self._parts(f"{self.root}/{kind}")
+        left = files.remove_made(self.spark, parts)
+        if left:
+            log.warning("%d folders of retired maps were written by other runs; the store's owner has to delete them", len(left))
+        return left
+
+    def _parts(self, folder: str) -> list[str]:
+        """Folders under ``folder`` that hold pairs."""
+        found = []
+        for sub in files.subfolders(self.spark, folder):
+            path = f"{folder}/{sub}"
+            found += [path] if sub.startswith(("attempt=", "covered-")) else self._parts(path)
+        return found
 
     def folder(self, name: str) -> str:
         kind, _, rest = name.partition(":")
@@ -107,8 +149,8 @@ class MapStore:
         run = uuid.uuid4().hex[:12]
         target = f"{self.folder(name)}/attempt={batch:06d}-compact-{run}"
         covered = self.spark.createDataFrame([(a.rpartition("/")[2],) for a in attempts], "value string")
-        covered.coalesce(1).write.text(f"{self.folder(name)}/covered-{run}")
-        self.spark.read.parquet(*attempts).select(*PAIR_COLUMNS).write.mode("errorifexists").parquet(target)
+        covered.coalesce(1).write.text(files.made(f"{self.folder(name)}/covered-{run}"))
+        self.spark.read.parquet(*attempts).select(*PAIR_COLUMNS).write.mode("errorifexists").parquet(files.made(target))
         return target
 
     def read(self, name: str) -> DataFrame | None:
@@ -123,7 +165,7 @@ class MapStore:
         target = f"{self.folder(name)}/attempt={batch:06d}-{uuid.uuid4().hex[:12]}"
         (pairs.select(F.col("fromvalue").cast("string"), F.col("tovalue").cast("string"),
                       F.lit(batch).cast("int").alias("batch"))
-         .write.mode("errorifexists").parquet(target))
+         .write.mode("errorifexists").parquet(files.made(target)))
         return target
 
     def size_bytes(self, name: str) -> int:

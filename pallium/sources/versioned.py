@@ -37,5 +37,5 @@ class VersionedTable:
         taken = [int(s.split("=", 1)[1]) for s in files.subfolders(self.spark, self.root)
                  if s.startswith("version=")]
         n = max(taken, default=0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/version={n:08d}")
+        df.write.mode("errorifexists").parquet(files.made(f"{self.root}/version={n:08d}"))
         return n
