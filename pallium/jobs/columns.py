@@ -17,11 +17,13 @@ from pallium.config import MaskSettings, settings_from_session
 from pallium.functions.declared import parse_declared
 from pallium.functions.keyed import quote
 from pallium.jobs.common import map_store_for, read_table, read_tables
+from pallium.jobs.reports import union_all
+from pallium.operators.collation import collated_pseudonym, collated_shuffle, shuffle_collated
 from pallium.operators.maps import apply_map, pseudonym
 from pallium.operators.masking import project_policy_columns
-from pallium.plans.database import DatabaseMasker, global_salt, scoped_salt
+from pallium.plans.database import DatabaseMasker, global_salt, perm_salt, scoped_salt
 from pallium.sources.links import links_from_table
-from pallium.sources.policy import (DEFAULT, KEEP, OMIT, RANDOM, SET_NULL, SHUFFLE,
+from pallium.sources.policy import (DEFAULT, KEEP, OMIT, PSEUDONYM_PER_TABLE, RANDOM, SET_NULL, SHUFFLE,
                                     STABLE_SHUFFLE, Rule, numbered, rule, rules_from_table)
 
 # Expected results of the deterministic column jobs, over the raw tables.
@@ -279,3 +281,24 @@ def policy_column_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_from_table(read_table(spark, data_dir, "mask_rules"), "standard")
     return project_policy_columns(read_table(spark, data_dir, "retail_store"), rules, "retail_store")
 
+
+def mask_collated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replacements of every text column that policy ``standard`` shuffles or gives per-column pseudonyms.
+
+    Texts that differ in case or trailing blanks alone count as one value, as in the
+    source database. One row per column and spelling.
+    """
+    key, parts = settings_from_session(spark).key, []
+    for r in rules_from_table(read_table(spark, data_dir, "mask_rules"), "standard"):
+        if r.declared.family != "string" or r.anonymization not in (SHUFFLE, STABLE_SHUFFLE, PSEUDONYM_PER_TABLE):
+            continue
+        c = F.col(quote(r.column))
+        values = read_table(spark, data_dir, r.table).where(c.isNotNull()).select(c.alias("value")).distinct()
+        spellings = values.select(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
+                                  F.col("value").alias("fromvalue"), F.col("value").alias("tovalue"))
+        if r.anonymization == PSEUDONYM_PER_TABLE:
+            parts.append(spellings.withColumn("tovalue", collated_pseudonym(
+                F.col("tovalue"), r.declared, scoped_salt(key, r.table, r.column))))
+        else:
+            parts.append(shuffle_collated(spellings, "tovalue", collated_shuffle(values, perm_salt(key, (r.table, r.column)))))
+    return union_all(parts)

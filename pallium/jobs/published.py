@@ -12,11 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pallium.config import MaskSettings
 from pallium.functions.keyed import derive_salt, quote
 from pallium.jobs.reports import union_all
+from pallium.operators.composite import ensure_tuple_shuffle, mask_tuples
 from pallium.operators.maps import as_text_pairs, typed_pairs
 from pallium.operators.permute import permutation_map
-from pallium.plans.database import DatabaseMasker, MapSpec, run_concurrently
+from pallium.plans.database import DatabaseMasker, MapSpec, perm_salt, run_concurrently
 from pallium.sources import files
 from pallium.sources.map_store import MapStore, perm_name
 
@@ -118,6 +120,28 @@ def forget(masker: DatabaseMasker, subjects: DataFrame, copies: str, key: str =
         "map_name string, pairs_before bigint, pairs_removed bigint, pairs_after bigint")
 
 
+def mask_composite_link(parent: DataFrame, parent_key: Sequence[str], child: DataFrame, child_key: Sequence[str],
+                        store: MapStore, name: str, settings: MaskSettings, copies: str) -> DataFrame:
+    """Write masked copies of a parent and a child that a key of several columns joins.
+
+    Both copies go through one stored shuffle of the parent's tuples, so every
+    masked tuple is one that the parent has. Returns each tuple of the parent with
+    its replacement (``masked_...``) and the child rows that hold it (``masked_rows``).
+    """
+    pairs = ensure_tuple_shuffle(store, perm_name(name, ",".join(parent_key)), parent, parent_key,
+                                 perm_salt(settings.key, (name, ",".join(parent_key))))
+    mask_tuples(parent, parent_key, pairs).write.parquet(files.made(f"{copies}/parent_masked"))
+    mask_tuples(child, child_key, pairs).write.parquet(files.made(f"{copies}/child_masked"))
+    held = parent.sparkSession.read.parquet(f"{copies}/child_masked").groupBy(
+        *[F.col(quote(c)).alias(f"masked_{p}") for c, p in zip(child_key, parent_key, strict=True)]).agg(
+            F.count(F.lit(1)).alias("masked_rows"))
+    both = parent.select(*map(quote, parent_key), *[F.col(quote(c)).alias(f"masked_{c}") for c in parent_key])
+    return mask_tuples(both, [f"masked_{c}" for c in parent_key], pairs).join(
+        held, [f"masked_{c}" for c in parent_key], "left").select(
+            *map(quote, parent_key), *[quote(f"masked_{c}") for c in parent_key],
+            F.coalesce("masked_rows", F.lit(0)).alias("masked_rows"))
+
+
 def catalog_name(table: str) -> str:
     """The name under which a masked table is saved, such as vw_hr_work_shift_Anonymized."""
     return f"vw_{table.replace('.', '_')}_Anonymized"

@@ -2,7 +2,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from pallium.jobs import feeds, views
+from pallium.jobs import deliveries, feeds, views
+from pallium.jobs.common import database_masker, read_tables
+from pallium.sources.map_store import MapStore, perm_name
 
 
 def land(df, path):
@@ -36,3 +38,25 @@ def test_upsert_keeps_latest_revision(spark, sf0001):
     latest = kept.groupBy("sales_order_id").agg(F.max("revision_number").alias("revision_number"))
     assert out.select("sales_order_id", "revision_number").exceptAll(latest).count() == 0
     assert orders.count() >= out.count()
+
+
+def test_feed_brings_orders_that_the_maps_have_never_seen(spark, sf0001, scratch):
+    tables = read_tables(spark, sf0001)
+    orders = tables["sales_order"]
+    early = F.col("extracted_at") < F.to_timestamp_ntz(F.lit("2022-01-01 00:00:00"))
+    store = MapStore(spark, f"{scratch}/maps")
+    snapshot, _ = database_masker(spark, sf0001, "snapshot", store=store, tables=tables | {"sales_order": orders.where(early)})
+    feeds.store_order_maps(snapshot)
+    name = perm_name("sales_order", "sales_order_id")
+    before = dict(store.read(name).select("fromvalue", "tovalue").collect())
+    land(orders.where(early), f"{scratch}/feed/1")
+    feeds.mask_growing_feed(spark, sf0001, store, f"{scratch}/feed", f"{scratch}/work")
+    land(orders.where(~early), f"{scratch}/feed/2")
+    for _ in range(2):
+        copy = feeds.mask_growing_feed(spark, sf0001, store, f"{scratch}/feed", f"{scratch}/work")
+    pairs = dict(store.read(name).select("fromvalue", "tovalue").collect())
+    assert before.items() < pairs.items() and len(pairs) == orders.select("sales_order_id").distinct().count()
+    kept = views.mask_sales_order_view(spark, sf0001).count()
+    found = deliveries.delivered(spark, copy)
+    assert found.count() == kept and found.select("load").distinct().count() == 2
+    assert deliveries.waiting(spark, f"{scratch}/work/waiting").count() == orders.count() - kept
