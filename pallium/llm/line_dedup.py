@@ -20,9 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallium.llm.cuckoo import CuckooFilter, key_words
+from pallium.llm.cuckoo import SLOTS, CuckooFilter, key_words
 from pallium.llm.tables import join_on_id, written
 
+#: Part of a filter's slots that may be taken before it is built anew.
+FULL = 0.9
+#: Lines that one group looks up, about.
+GROUP_LINES = 500_000
 COUNTS = "key binary, docs long"
 FILTERS = "shard int, buckets long, slots binary, stash binary"
 
@@ -49,8 +53,9 @@ class LineIndex:
     """Lines of the documents added so far.
 
     ``min_docs`` documents make a line repeated. ``shards`` filters share the
-    repeated lines; ``spread`` groups share the lookups in one filter, so that a
-    line held by a third of all documents doesn't meet in one task.
+    repeated lines; ``spread`` groups or more share the lookups in one filter, so that a
+    line held by a third of all documents doesn't meet in one task. Filters and the
+    number of groups grow with the lines.
     """
 
     counts: DataFrame
@@ -97,12 +102,22 @@ class LineIndex:
                                       F.sum(F.col("docs") + F.col("change")).alias("docs")))
         merged = written(merged, "line-counts")
         least = F.lit(self.min_docs)
-        crossed = merged.select(_shard(F.col("key"), self.shards).alias("shard"), "key",
-                                (F.col("docs") >= least).alias("enters")).where(
-            (F.col("docs") >= least) != (F.col("before") >= least))
+        keys = merged.select(_shard(F.col("key"), self.shards).alias("shard"), "key", (F.col("docs") >= least).alias("enters"),
+                             (F.col("before") >= least).alias("held"))
+        # A filter that its repeated lines would overfill is built anew from all of them, with room to grow.
+        outgrown = keys.where("enters").groupBy(F.col("shard").alias("of")).agg(F.count(F.lit(1)).alias("lines")).join(
+            self.filters.select("shard", "buckets"), F.col("of") == F.col("shard"), "left").select(
+                "of", (F.col("lines") > F.coalesce("buckets", F.lit(0)) * SLOTS * FULL).alias("anew"))
+        crossed = keys.join(F.broadcast(outgrown), F.col("shard") == F.col("of"), "left").withColumn(
+            "anew", F.coalesce("anew", F.lit(False))).where("enters <> held or (anew and enters)").select(
+                "shard", "key", "enters", "anew")
 
         def update(old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
             enters = key_words(new.key[new.enters]) if len(new) else np.empty((0, 2), np.uint64)
+            if len(new) and new.anew.iloc[0]:
+                held = CuckooFilter.sized_for(2 * len(enters))
+                held.add(enters)
+                return pd.DataFrame([(new.shard.iloc[0], *held.state())], columns=["shard", "buckets", "slots", "stash"])
             if len(old):
                 shard = old.shard.iloc[0]
                 held = CuckooFilter(int(old.buckets.iloc[0]), old.slots.iloc[0], old.stash.iloc[0])
@@ -120,7 +135,8 @@ class LineIndex:
 
     def repeated_lines(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """(id, key) of the lines of ``docs`` that at least ``min_docs`` added documents hold."""
-        spread = self.spread
+        known = self.counts.agg(F.sum("docs")).first()[0] or 0
+        spread = max(self.spread, -(-known // (self.shards * GROUP_LINES)))
         lines = self.lines(docs, doc_id, text)
         asked = lines.select("id", "key", _shard(F.col("key"), self.shards).alias("shard"),
                              F.pmod(F.xxhash64("id"), F.lit(spread)).cast("int").alias("part"))

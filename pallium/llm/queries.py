@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pallium.config import run_folder
-from pallium.llm import language_id, lm_scoring, toxicity
+from pallium.llm import language_id, lm_scoring, secret_scan, toxicity
 from pallium.llm.decontamination import contamination
 from pallium.llm.jaccard_join import near_copies
 from pallium.llm.line_dedup import LineIndex
 from pallium.llm.minhash_dedup import near_duplicates
 from pallium.llm.mixing import mixture
-from pallium.llm.tables import id_fold, read
+from pallium.llm.tables import id_fold, read, written
 from pallium.llm.token_records import record_digests, write_token_records
 from pallium.llm.vector_search import nearest, scaled_to_integers
 
@@ -91,6 +91,17 @@ def sketched_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read(spark, folder, "documents"), words=4, percent=80)
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every candidate secret in the corpus, learned from the findings in four fifths of it.
+
+    Findings are labelled by their exact format, since no table lists judged ones.
+    """
+    docs = read(spark, folder, "documents")
+    found = written(secret_scan.candidates(docs, secret_scan.dictionary(docs)), "secret-candidates")
+    forest = secret_scan.train(secret_scan.labelled(found.where(id_fold(F.col("doc_id"), 5) != 0)))
+    return secret_scan.judged(found, forest)
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a language model trained on the same corpus."""
     docs = read(spark, folder, "documents")

@@ -105,16 +105,35 @@ def candidates(docs: DataFrame, words: list[str], doc_id: str = "doc_id", text:
     return rows.mapInArrow(find, f"doc_id {id_type}, start long, value string, before string, features array<double>")
 
 
-def train(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> RandomForestClassificationModel:
-    """A forest from labelled ``findings`` (candidates with a ``label`` of 0 or 1)."""
+def labelled(found: DataFrame) -> DataFrame:
+    """Candidates with the ``label`` that an exact format check gives them, in any case.
+
+    A cloud key id is known by its own letters, a password or token by the
+    assignment in front of it; all others are false positives.
+    """
+    return found.withColumn("label", (F.col("value").rlike("^AKIA[0-9A-Z]{16}$")
+                                      | F.col("before").rlike('(?i)(password=|token = ")$')).cast("int"))
+
+
+def train(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> RandomForestClassificationModel | float:
+    """A forest from labelled ``findings`` (candidates with a ``label`` of 0 or 1).
+
+    If all labels are the same, or there are none, it is the share of secrets alone.
+    """
+    shares = [r.label for r in findings.where("label is not null").select("label").distinct().collect()]
+    if len(shares) < 2:
+        return float(sum(shares))
     some = findings.where("label is not null").orderBy(F.xxhash64("doc_id", "start")).limit(max_findings)
     rows = some.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=0).fit(rows)
 
 
-def judged(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+def judged(found: DataFrame, forest: RandomForestClassificationModel | float) -> DataFrame:
     """(doc_id, start, length, value_sha256, score, secret) of every candidate; values stay out of the report."""
     rows = found.select("doc_id", "start", "value", array_to_vector("features").alias("features"))
-    scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    if isinstance(forest, float):
+        scored = rows.withColumn("score", F.lit(forest))
+    else:
+        scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "start", F.length("value").alias("length"), F.sha2(F.col("value").cast("binary"), 256).alias(
         "value_sha256"), "score", (F.col("score") >= 0.5).alias("secret"))
