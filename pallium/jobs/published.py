@@ -101,14 +101,19 @@ def forget(masker: DatabaseMasker, subjects: DataFrame, copies: str, key: str =
         held = new.values_of(spec).distinct().select(F.col("value").alias("fromvalue"))
         kept = as_text_pairs(held.select("fromvalue", F.col("fromvalue").alias("tovalue"))).select("fromvalue")
         stay = pairs.join(kept, "fromvalue", "left_semi")
-        before, after = pairs.count(), stay.count()
-        if spec.kind == "perm" and after < before:
+        before = pairs.count()
+        if spec.kind != "perm":
+            # Counted where they were written, so that the pairs are sought once.
+            new.store.append(spec.name, stay, masker.store.last_batch(spec.name))
+            return spec.name, before, new.store.read(spec.name).count()
+        after = stay.count()
+        if after < before:
             # A salt of its own: the former draw over fewer values would tell where the gap was.
             salt = derive_salt(masker.settings.key, "redrawn", new.store.generation, *spec.columns[0])
             values = typed_pairs(stay, dtype).select(F.col("fromvalue").alias("value"))
             new.store.append(spec.name, as_text_pairs(permutation_map(values, salt)), 1)
         else:
-            new.store.append(spec.name, stay, masker.store.last_batch(spec.name))
+            new.store.append(spec.name, pairs, masker.store.last_batch(spec.name))
         return spec.name, before, after
 
     counts = run_concurrently([lambda s=s: clean(s) for s in specs])
