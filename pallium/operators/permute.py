@@ -57,7 +57,7 @@ def _bucket(h: Column) -> Column:
 def _rank(keyed: DataFrame, h: str, bucket: str, classes: bool = False) -> DataFrame:
     """``value, _c, rank``: ranks 0..n-1 within each class ``_c`` in the order of draw ``h``.
 
-    Ties are broken by the value's text. Without classes, the offsets table has at
+    Ties are broken by the value. Without classes, the offsets table has at
     most 2**RANK_BUCKET_BITS rows and is broadcast; with classes its size follows
     the data and Spark's size checks pick the join.
     """
@@ -66,21 +66,23 @@ def _rank(keyed: DataFrame, h: str, bucket: str, classes: bool = False) -> DataF
     if not classes:
         running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_c", "_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_c", bucket).orderBy(h, "_t")
-    ranked = keyed.select("value", "_c", F.col(bucket).alias("_b"), F.row_number().over(within).alias("_rn"))
-    side = offsets if classes else F.broadcast(offsets)
-    return (ranked.join(side, ["_c", "_b"])
-            .select("value", "_c", (F.col("_offset") + F.col("_rn") - F.lit(1)).alias("rank")))
+    # Only what orders the values moves with them.
+    own = ["_c"] if classes else []
+    within = Window.partitionBy(*own, "_b").orderBy(h, "value")
+    ranked = keyed.select("value", *own, h, F.col(bucket).alias("_b")).withColumn("_rn", F.row_number().over(within))
+    side = offsets if classes else F.broadcast(offsets.drop("_c"))
+    return (ranked.join(side, [*own, "_b"])
+            .select("value", *own, (F.col("_offset") + F.col("_rn") - F.lit(1)).alias("rank")))
 
 
 def keyed_draws(values: DataFrame, salt: str) -> DataFrame:
-    """The domain with its class, its text and two independent keyed draws, ``from`` and ``to``."""
+    """The domain with its class and two independent keyed draws, ``from`` and ``to``."""
     dtype = values.schema["value"].dataType
     text = canonical_text(F.col("value"), dtype)
     h_from = draw(digest(salt + "from", text))
     h_to = draw(digest(salt + "to", text))
     cls = F.col("class").cast("long") if "class" in values.columns else F.lit(0).cast("long")
-    return values.select("value", cls.alias("_c"), text.alias("_t"), h_from.alias("_hf"), h_to.alias("_ht")) \
+    return values.select("value", cls.alias("_c"), h_from.alias("_hf"), h_to.alias("_ht")) \
         .select("*", _bucket(F.col("_hf")).alias("_bf"), _bucket(F.col("_ht")).alias("_bt"))
 
 
@@ -88,12 +90,12 @@ def keyed_rank(values: DataFrame, salt: str) -> DataFrame:
     """Rank the distinct values of column ``value`` in the keyed random order of ``salt``.
 
     Returns ``value, rank`` with ranks 0 .. n-1, equal to a global sort by the
-    keyed draw (ties broken by the value's text), without a single-partition sort.
+    keyed draw (ties broken by the value), without a single-partition sort.
     """
     dtype = values.schema["value"].dataType
     text = canonical_text(F.col("value"), dtype)
     h = draw(digest(salt, text))
-    keyed = values.select("value", F.lit(0).cast("long").alias("_c"), text.alias("_t"), h.alias("_h")) \
+    keyed = values.select("value", F.lit(0).cast("long").alias("_c"), h.alias("_h")) \
         .withColumn("_bk", _bucket(F.col("_h")))
     return _rank(keyed, "_h", "_bk").select("value", "rank")
 
@@ -114,7 +116,8 @@ def permutation_map(values: DataFrame, salt: str, checkpoint: bool = True) -> Da
 def measured_permutation(values: DataFrame, salt: str) -> tuple[DataFrame, int]:
     """The pairs of :func:`permutation_map` and the memory they take, about, counted on the stored domain."""
     keyed = keyed_draws(values, salt).checkpoint(eager=True)
-    return _paired(keyed, "class" in values.columns), pair_memory(keyed, "_t", "_t")
+    text = canonical_text(F.col("value"), values.schema["value"].dataType).alias("text")
+    return _paired(keyed, "class" in values.columns), pair_memory(keyed.select(text), "text", "text")
 
 
 def pair_memory(pairs: DataFrame, source: str, target: str) -> int:
@@ -126,4 +129,4 @@ def pair_memory(pairs: DataFrame, source: str, target: str) -> int:
 def _paired(keyed: DataFrame, classes: bool) -> DataFrame:
     source = _rank(keyed, "_hf", "_bf", classes).withColumnRenamed("value", "fromvalue")
     target = _rank(keyed, "_ht", "_bt", classes).withColumnRenamed("value", "tovalue")
-    return source.join(target, ["_c", "rank"]).select("fromvalue", "tovalue")
+    return source.join(target, ["_c", "rank"] if classes else "rank").select("fromvalue", "tovalue")

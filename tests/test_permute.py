@@ -65,3 +65,9 @@ def test_checkpointed_and_recomputed_domains_agree(spark):
     a = dict(permutation_map(domain(df, "v"), "s", checkpoint=True).collect())
     b = dict(permutation_map(domain(df, "v"), "s", checkpoint=False).collect())
     assert a == b
+
+
+def test_only_values_and_draws_move_when_a_domain_is_ranked(spark):
+    plan = permutation_map(spark.range(9).select(F.col("id").alias("value")), "s", checkpoint=False)._jdf.queryExecution()
+    windows = [line for line in plan.optimizedPlan().toString().splitlines() if "row_number()" in line]
+    assert len(windows) == 2 and all("value#" in line and "_t#" not in line and "_c#" not in line for line in windows)
