@@ -54,9 +54,10 @@ def store_text(c: Column, dtype: T.DataType) -> Column:
     strings as they are.
     """
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.when(c.isNull(), F.lit(None).cast("string")).when(
-            F.date_format(c, "SSSSSS") == "000000", F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        ).otherwise(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        # The cast leaves out a fraction's last zeros, which the padding brings back.
+        text = c.cast("string")
+        point = F.instr(text, ".")
+        return F.when(point > 0, F.rpad(text, point + F.lit(6), F.lit("0"))).otherwise(text)
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(c))
     return canonical_text(c, dtype)

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pallium.functions.declared import parse_declared
+from pallium.functions.keyed import store_text
 from pallium.operators.maps import apply_map, bulk_pairs, extend_map, typed_pairs
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
 
@@ -121,3 +123,12 @@ def test_scoped_map_of_a_table_with_a_schema_keeps_its_full_name(spark, scratch)
     extend_map(store, name, values, parse_declared("nvarchar(15)"), "salt", 1)
     assert store.names() == [name] and store.read(name).count() == 1
     assert [(r.tablename, r.columnname) for r in store.read_scoped().collect()] == [("HumanResources.Shift", "StartTime")]
+
+
+def test_stored_timestamps_keep_six_digits_of_a_fraction(spark):
+    """Written from the plain cast, which takes a fraction of the time of a formatted date."""
+    texts = ["2020-01-02 03:04:05", "2020-01-02 03:04:05.120000", "2020-01-02 03:04:05.000001", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    out = df.select(store_text(F.col("t"), df.schema["t"].dataType).alias("t"))
+    assert [r.t for r in out.collect()] == texts
+    assert "date_format" not in out._jdf.queryExecution().analyzed().toString()
