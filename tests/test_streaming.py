@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from pallium.jobs import deliveries, feeds, views
 from pallium.jobs.common import database_masker, read_tables
+from pallium.operators.upsert import merge_into
 from pallium.sources.map_store import MapStore, perm_name
+from pallium.sources.versioned import VersionedTable
 
 
 def land(df, path):
@@ -60,3 +62,15 @@ def test_feed_brings_orders_that_the_maps_have_never_seen(spark, sf0001, scratch
     found = deliveries.delivered(spark, copy)
     assert found.count() == kept and found.select("load").distinct().count() == 2
     assert deliveries.waiting(spark, f"{scratch}/work/waiting").count() == orders.count() - kept
+
+
+def test_batch_without_news_leaves_the_replica_unwritten(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "id int, version int, text string")
+
+    target = VersionedTable(spark, f"{tmp_path}/replica")
+    first = merge_into(target, batch((1, 1, "a"), (2, 2, "b"), (None, 1, "n")), "id", "version")
+    assert merge_into(target, batch((1, 1, "other"), (2, 1, "old"), (None, 1, "n")), "id", "version") == first
+    assert target.versions() == [first]
+    assert merge_into(target, batch((1, 2, "new"), (3, 1, "c")), "id", "version") > first
+    assert {tuple(r) for r in target.current().collect()} == {(1, 2, "new"), (2, 2, "b"), (3, 1, "c"), (None, 1, "n")}
