@@ -56,12 +56,12 @@ SHORT_TEXT = 36
 def _short_text(d: Column, n: int) -> Column:
     """``n`` characters, three per 60-bit draw (20 bits each), twelve per SHA-256 block."""
     blocks = [d] + [F.sha2(F.concat(d, F.lit(f":{j}")), 256) for j in range(1, math.ceil(n / 12))]
-    alphabet = F.lit(STRING_ALPHABET)
+    alphabet = F.array(*map(F.lit, STRING_ALPHABET))
     chars = []
     for i in range(n):
         b, within = divmod(i, 12)
         value = F.shiftright(draw(blocks[b], within // 3), 20 * (within % 3)) % F.lit(1 << 20)
-        chars.append(F.substring(alphabet, (value % F.lit(len(STRING_ALPHABET)) + 1).cast("int"), 1))
+        chars.append(F.get(alphabet, (value % F.lit(len(STRING_ALPHABET))).cast("int")))
     return F.concat(*chars)
 
 
@@ -89,8 +89,20 @@ def _random_text(d: Column, n: int) -> Column:
 
 
 def replacement(declared: DeclaredType, d: Column) -> Column:
-    """A value of ``declared`` drawn from digest ``d``, typed as its Spark type; NULL for a NULL digest."""
-    return F.when(d.isNotNull(), _value(declared, d))
+    """A value of ``declared`` drawn from digest ``d``, typed as its Spark type; NULL for a NULL digest.
+
+    Most recipes give NULL for a NULL digest by themselves. They stay free of a
+    condition, since Spark computes a digest that is used many times only once
+    outside of conditions.
+    """
+    value = _value(declared, d)
+    return F.when(d.isNotNull(), value) if _needs_guard(declared) else value
+
+
+def _needs_guard(declared: DeclaredType) -> bool:
+    """Whether a recipe would make a value of a NULL digest."""
+    long = declared.family in ("string", "binary") and declared.length > SHORT_TEXT
+    return long or declared.family in ("float", "time")
 
 
 def _value(declared: DeclaredType, d: Column) -> Column:

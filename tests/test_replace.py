@@ -82,3 +82,15 @@ def test_null_digest_gives_null(spark):
 def test_same_salt_same_values_other_salt_new_values(spark):
     assert draws(spark, "int", salt="a") == draws(spark, "int", salt="a")
     assert draws(spark, "int", salt="a") != draws(spark, "int", salt="b")
+
+
+def test_short_text_computes_its_digest_outside_of_conditions(spark):
+    """Spark computes a repeated digest once only outside of conditions; NULL still gives NULL for every type."""
+    d = F.sha2(F.col("x"), 256)
+    kinds = ["nvarchar(15)", "nvarchar(50)", "uniqueidentifier", "money", "datetime", "date", "time(7)", "float", "bit", "int",
+             "varbinary(8)", "varbinary(max)", "hierarchyid"]
+    df = spark.createDataFrame([(None,), ("a",)], "x string").select(
+        *[replacement(parse_declared(k), d).alias(f"c{i}") for i, k in enumerate(kinds)])
+    empty, full = sorted(df.collect(), key=lambda r: r.c0 is not None)
+    assert all(v is None for v in empty) and all(v is not None for v in full)
+    assert "CASE WHEN" not in df.select("c0")._jdf.queryExecution().optimizedPlan().toString()
