@@ -14,9 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallium.functions.keyed import quote
 from pallium.jobs.reports import union_all
-from pallium.operators.masking import finish, unmatched_rows
+from pallium.operators.masking import finish
 from pallium.plans.database import DatabaseMasker
 from pallium.sources import files
 
@@ -60,11 +59,9 @@ def deliver(masker: DatabaseMasker, table: str, load: int, copy: str, quarantine
     if load in _loads(spark, copy):
         return
     masker.prepare([table])
-    columns = masker.tables[table].columns
-    # Masked apart, each row is known by its place in its own file, also if another one is equal.
-    parts = [masker.mask(table, df, carry=columns)
-             for df in (masker.tables[table], waiting(spark, quarantine, load)) if df is not None]
+    rows = [df for df in (masker.tables[table], waiting(spark, quarantine, load)) if df is not None]
     if load not in _loads(spark, quarantine):
-        _write(union_all([unmatched_rows(m, columns).select(*map(quote, columns)) for m in parts]), quarantine, load)
-    _write(union_all([finish(m) for m in parts]), copy, load)
+        _write(union_all([masker.without_parent(table, df) for df in rows]), quarantine, load)
+    # Masked apart, each row is known by its place in its own file, also if another one is equal.
+    _write(union_all([finish(masker.mask(table, df)) for df in rows]), copy, load)
     files.remove_made(spark, [path for n, path in _loads(spark, quarantine).items() if n < load])

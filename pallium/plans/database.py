@@ -35,7 +35,7 @@ from pallium.config import MaskSettings, protect_salts
 from pallium.functions.declared import DeclaredType, parse_declared
 from pallium.functions.keyed import derive_salt
 from pallium.operators.maps import as_text_pairs, broadcast_limit, bulk_values, extend_map, typed_pairs
-from pallium.operators.masking import Lookup, MaskedTable, finish, mask_table
+from pallium.operators.masking import Lookup, MaskedTable, finish, mask_table, unmatched_rows
 from pallium.operators.permute import domain, domain_by_count, measured_permutation, pair_memory, permutation_map
 from pallium.plans.validate import check_policy
 from pallium.sources.links import ForeignKey, classify_links, parents, resolve_root, OK
@@ -240,6 +240,17 @@ class DatabaseMasker:
         return mask_table(source, table, self.rules_of(table), self.settings, self, self.unmatched,
                           self.row_keys.get(table), carry)
 
+    def without_parent(self, table: str, df: DataFrame) -> DataFrame:
+        """The rows of ``df``, as they are, that have a key which its parent's map lacks.
+
+        A column with a stored shuffle of its own values isn't looked up: the map
+        got all of them when it was prepared.
+        """
+        rules = [r for r in self.rules_of(table) if r.anonymization == SHUFFLE or (
+            r.anonymization == STABLE_SHUFFLE and self.domain_of(table, r.column) != (table, r.column))]
+        found = mask_table(df, table, rules, self.settings, self, self.unmatched, carry=df.columns)
+        return df.where(F.lit(False)) if found is None else unmatched_rows(found, df.columns).drop("reason")
+
     def masked_frame(self, table: str) -> DataFrame | None:
         m = self.mask(table)
         return None if m is None else finish(m)

@@ -158,3 +158,13 @@ def test_unmasked_totals_equal_those_of_the_originals(spark, sf0001):
         spark.read.parquet(f"{sf0001}/{name}.parquet").createOrReplaceTempView(name)
     found = feeds.unmask_store_revenue(spark, sf0001)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, spark.sql(feeds.STORE_REVENUE_SQL).collect()))
+
+
+def test_rows_without_parent_are_found_by_their_parents_maps_alone(spark, tables, scratch):
+    own = masker(spark, tables, f"{scratch}/maps")
+    own.prepare(["orders"])
+    found = own.without_parent("orders", tables["orders"])
+    assert found.columns == tables["orders"].columns
+    assert {r.seller for r in found.collect()} == {999}
+    # Sellers and shops are looked up, order numbers aren't.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
