@@ -3,10 +3,10 @@
 :func:`latest_versions` combines the stored replica with a new batch: per key,
 the row with the highest version wins, and on a tie the stored row is kept, so
 an older or repeated version never replaces what is stored and nothing is ever
-deleted. It is one aggregation (``max_by`` over a struct), so each key is
-reduced map-side before the shuffle. A batch without a new key or a higher version,
-such as one that runs again, leaves the replica as it is: only keys and versions
-are compared, and nothing is rewritten.
+deleted. Few keys come twice, so rows move to their key's partition first and
+are sorted and aggregated (``max_by`` over a struct) only there. A batch without
+a new key or a higher version, such as one that runs again, leaves the replica
+as it is: only keys and versions are compared, and nothing is rewritten.
 """
 
 from __future__ import annotations
@@ -14,20 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pallium.functions.keyed import quote, row_text
+from pallium.functions.keyed import quote
 from pallium.sources.versioned import VersionedTable
 
 
 def latest_versions(stored: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
     columns = batch.columns
-    fields = [(f.name, f.dataType) for f in batch.schema.fields]
+    # Spark can't hash maps.
+    hashable = [F.col(quote(f.name)).cast("string") if "map<" in f.dataType.simpleString() else F.col(quote(f.name))
+                for f in batch.schema.fields]
     incoming = batch.withColumn("__stored", F.lit(0))
     both = incoming if stored is None else stored.select(*columns).withColumn("__stored", F.lit(1)) \
         .unionByName(incoming)
     # A stored row is the only one of its key, so just new rows need a tie-breaker.
     order = F.struct(F.col(quote(version)), F.col("__stored"),
-                     F.when(F.col("__stored") == 0, F.sha2(row_text(fields), 256)))
-    best = both.groupBy(F.col(quote(key)).alias("__key")).agg(
+                     F.when(F.col("__stored") == 0, F.xxhash64(*hashable)))
+    best = both.repartition(F.col(quote(key))).groupBy(F.col(quote(key)).alias("__key")).agg(
         F.max_by(F.struct(*[F.col(quote(c)) for c in columns]), order).alias("__row"))
     return best.select("__row.*")
 

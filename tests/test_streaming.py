@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pallium.jobs import deliveries, feeds, views
 from pallium.jobs.common import database_masker, read_tables
-from pallium.operators.upsert import merge_into
+from pallium.operators.upsert import latest_versions, merge_into
 from pallium.sources.map_store import MapStore, perm_name
 from pallium.sources.versioned import VersionedTable
 
@@ -74,3 +74,12 @@ def test_batch_without_news_leaves_the_replica_unwritten(spark, tmp_path):
     assert target.versions() == [first]
     assert merge_into(target, batch((1, 2, "new"), (3, 1, "c")), "id", "version") > first
     assert {tuple(r) for r in target.current().collect()} == {(1, 2, "new"), (2, 2, "b"), (3, 1, "c"), (None, 1, "n")}
+
+
+def test_merging_moves_and_sorts_rows_once(spark):
+    stored = spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], "id int, version int, text string")
+    batch = spark.createDataFrame([(1, 2, "new"), (1, 2, "new"), (2, 2, "late"), (3, 1, "c")], stored.schema)
+    merged = latest_versions(stored, batch, "id", "version")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Exchange ") == 1
+    assert sorted(map(tuple, merged.collect())) == [(1, 2, "new"), (2, 2, "b"), (3, 1, "c")]
