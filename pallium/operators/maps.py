@@ -151,6 +151,15 @@ def extend_map(store: MapStore, name: str, values: DataFrame, declared: Declared
     return batch
 
 
+def redrawn_pairs(pairs: DataFrame, source: T.DataType, declared: DeclaredType, salt: str) -> DataFrame:
+    """The text pairs of a stored pseudonym map with the replacements that another salt gives.
+
+    Its values are distinct already, so none has to move.
+    """
+    new = pseudonym(_from_text(F.col("fromvalue"), source), source, declared, salt)
+    return pairs.select("fromvalue", store_text(new, declared.spark_type or source).alias("tovalue"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.pallium.broadcastMaxBytes", str(DEFAULT_BROADCAST_MAX_BYTES)))
 

@@ -113,6 +113,12 @@ def permutation_map(values: DataFrame, salt: str, checkpoint: bool = True) -> Da
     return _paired(keyed.checkpoint(eager=True) if checkpoint else keyed, "class" in values.columns)
 
 
+def permutation_of_new(values: DataFrame, salt: str) -> DataFrame | None:
+    """The pairs of :func:`permutation_map`, or None without values, which are sought only once."""
+    keyed = keyed_draws(values, salt).checkpoint(eager=True)
+    return None if keyed.isEmpty() else _paired(keyed, "class" in values.columns)
+
+
 def measured_permutation(values: DataFrame, salt: str) -> tuple[DataFrame, int]:
     """The pairs of :func:`permutation_map` and the memory they take, about, counted on the stored domain."""
     keyed = keyed_draws(values, salt).checkpoint(eager=True)

@@ -34,9 +34,10 @@ from pyspark.sql import functions as F
 from pallium.config import MaskSettings, protect_salts
 from pallium.functions.declared import DeclaredType, parse_declared
 from pallium.functions.keyed import derive_salt
-from pallium.operators.maps import as_text_pairs, broadcast_limit, bulk_values, extend_map, typed_pairs
+from pallium.operators.maps import as_text_pairs, broadcast_limit, bulk_values, extend_map, redrawn_pairs, typed_pairs
 from pallium.operators.masking import Lookup, MaskedTable, finish, mask_table, unmatched_rows
-from pallium.operators.permute import domain, domain_by_count, measured_permutation, pair_memory, permutation_map
+from pallium.operators.permute import (domain, domain_by_count, measured_permutation, pair_memory, permutation_map,
+                                       permutation_of_new)
 from pallium.plans.validate import check_policy
 from pallium.sources.links import ForeignKey, classify_links, parents, resolve_root, OK
 from pallium.sources import files
@@ -187,8 +188,13 @@ class DatabaseMasker:
         if self.store.has(name):
             known = typed_pairs(self.store.read(name), dtype).select(F.col("fromvalue").alias("value"))
             values, batch = values.join(known, "value", "left_anti"), self.store.last_batch(name) + 1
-        if batch == 1 or not values.isEmpty():
-            self.store.append(name, as_text_pairs(permutation_map(values, salt)), batch)
+        pairs = permutation_map(values, salt) if batch == 1 else permutation_of_new(values, salt)
+        if pairs is not None:
+            self.store.append(name, as_text_pairs(pairs), batch)
+        return self._stored_perm(dom)
+
+    def _stored_perm(self, dom: tuple[str, str]) -> Lookup:
+        name, dtype = perm_name(*dom), self.schemas[dom[0]][dom[1]].dataType
         stored, limit = self.store.read(name), broadcast_limit(self.spark)
         # Compressed files above the limit need no count.
         memory = self.store.size_bytes(name)
@@ -353,11 +359,16 @@ class DatabaseMasker:
 
         def redraw(spec: MapSpec) -> None:
             dtype = self.values_of(spec).schema["value"].dataType
-            values = typed_pairs(self.store.read(spec.name), dtype).select(F.col("fromvalue").alias("value"))
-            if spec.kind == "perm":
-                new.store.append(spec.name, as_text_pairs(permutation_map(values, new.salt_of(spec))), 1)
-            else:
-                extend_map(new.store, spec.name, values, spec.declared, new.salt_of(spec), 1)
+            stored, salt = self.store.read(spec.name), new.salt_of(spec)
+            if spec.kind != "perm":
+                new.store.append(spec.name, redrawn_pairs(stored, dtype, spec.declared, salt), 1)
+                return
+            values = typed_pairs(stored, dtype).select(F.col("fromvalue").alias("value"))
+            new.store.append(spec.name, as_text_pairs(permutation_map(values, salt)), 1)
+            dom = spec.columns[0]
+            if dom in self._stable:
+                # This masker's map has every value of the tables, so the new one needn't seek more.
+                new._stable[dom] = new._stored_perm(dom)
 
         run_concurrently([lambda s=s: redraw(s) for s in self.needed_maps() if self.store.has(s.name)])
         return new

@@ -71,6 +71,23 @@ def test_rekeying_moves_store_and_copy(spark, tables, scratch):
     assert sorted(before.total) == sorted(after.total)
 
 
+def test_new_key_redraws_stored_maps_without_reading_the_tables(spark, tables, scratch, monkeypatch):
+    old = masker(spark, tables, f"{scratch}/maps")
+    old.build_maps()
+    new = old.rekeyed("key b")
+
+    def unread(*_):
+        raise AssertionError("the domain was sought again")
+
+    monkeypatch.setattr("pallium.plans.database.domain", unread)
+    new.prepare(["people", "shops", "orders"])
+    monkeypatch.undo()
+    fresh = DatabaseMasker(spark, tables, RULES, LINKS, SETTINGS.with_key("key b"), MapStore(spark, f"{scratch}/fresh"))
+    fresh.build_maps()
+    for name in ("scoped:people.name", "perm:people.id"):
+        assert set(new.store.read(name).collect()) == set(fresh.store.read(name).collect())
+
+
 def test_forgotten_people_leave_every_file_of_the_store(spark, tables, scratch):
     m = masker(spark, tables, f"{scratch}/maps")
     m.build_maps()
