@@ -87,10 +87,19 @@ def pseudonym(c: Column, source: T.DataType, declared: DeclaredType, salt: str)
 
 def pseudonym_pairs(values: DataFrame, declared: DeclaredType, salt: str) -> DataFrame:
     """``fromvalue, tovalue`` for the distinct non-null values of column ``value``."""
+    return _with_pseudonyms(values.where(F.col("value").isNotNull()).distinct(), declared, salt)
+
+
+def _with_pseudonyms(values: DataFrame, declared: DeclaredType, salt: str) -> DataFrame:
+    """``fromvalue, tovalue`` for each row of column ``value``.
+
+    The digest is a column of its own: right after a ``distinct``, Spark would
+    otherwise compute it anew for every part of a replacement drawn from it.
+    """
     src = values.schema["value"].dataType
-    dom = values.where(F.col("value").isNotNull()).distinct()
-    return dom.select(F.col("value").alias("fromvalue"),
-                      pseudonym(F.col("value"), src, declared, salt).alias("tovalue"))
+    text = declared_text(F.col("value"), src, declared)
+    return (values.select(F.col("value").alias("fromvalue"), digest(salt, text).alias("_digest"))
+            .select("fromvalue", replacement(declared, F.col("_digest")).alias("tovalue")))
 
 
 def bulk_values(frames: Sequence[tuple[DataFrame, str]], declared: DeclaredType) -> DataFrame:
@@ -137,14 +146,12 @@ def extend_map(store: MapStore, name: str, values: DataFrame, declared: Declared
     same batch, adds nothing. Returns the batch number written.
     """
     src = values.schema["value"].dataType
-    fresh = values.where(F.col("value").isNotNull()).distinct() \
-        .withColumn("_text", store_text(F.col("value"), src))
+    fresh = values.where(F.col("value").isNotNull()).distinct()
     existing = store.read(name)
     if existing is not None:
-        fresh = fresh.join(existing.select(F.col("fromvalue").alias("_text")), "_text", "left_anti")
-    out_type = declared.spark_type or src
-    pairs = fresh.select(F.col("_text").alias("fromvalue"),
-                         store_text(pseudonym(F.col("value"), src, declared, salt), out_type).alias("tovalue"))
+        known = existing.select(F.col("fromvalue").alias("_text"))
+        fresh = fresh.join(known, store_text(F.col("value"), src) == F.col("_text"), "left_anti")
+    pairs = as_text_pairs(_with_pseudonyms(fresh, declared, salt))
     if batch is None:
         batch = store.last_batch(name) + 1
     store.append(name, pairs, batch)

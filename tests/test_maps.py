@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from pallium.functions.declared import parse_declared
 from pallium.functions.keyed import store_text
-from pallium.operators.maps import apply_map, bulk_pairs, extend_map, typed_pairs
+from pallium.operators.maps import apply_map, bulk_pairs, extend_map, pseudonym, typed_pairs
 from pallium.sources.map_store import MapStore, global_name, perm_name, scoped_name
 
 
@@ -132,3 +132,18 @@ def test_stored_timestamps_keep_six_digits_of_a_fraction(spark):
     out = df.select(store_text(F.col("t"), df.schema["t"].dataType).alias("t"))
     assert [r.t for r in out.collect()] == texts
     assert "date_format" not in out._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("column,type_text", [("day", "datetime"), ("account", "nvarchar(15)")])
+def test_map_computes_one_digest_per_value(spark, scratch, monkeypatch, column, type_text):
+    """Right after a distinct, Spark computes a repeated expression as often as it is written."""
+    declared, store, written = parse_declared(type_text), MapStore(spark, f"{scratch}/maps"), []
+    rows = spark.range(40).selectExpr("timestamp_ntz '2024-01-01 00:00:00.5' + make_dt_interval(id % 20) as day",
+                                      "concat('account ', id % 20) as account")
+    monkeypatch.setattr(store, "append", lambda name, pairs, batch: written.append(pairs))
+    extend_map(store, "scoped:t.c", rows.select(F.col(column).alias("value")), declared, "one-salt:")
+    pairs, source = written[0], rows.schema[column].dataType
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("one-salt:") == 1
+    plain = rows.select(store_text(F.col(column), source),
+                        store_text(pseudonym(F.col(column), source, declared, "one-salt:"), declared.spark_type))
+    assert sorted(pairs.collect()) == sorted(set(plain.collect())) and pairs.count() == 20
